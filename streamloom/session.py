@@ -28,7 +28,8 @@ SESSION_DEFAULTS = {
 def build_session(master: str = "local[*]", app_name: str = "streamloom", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**SESSION_DEFAULTS, "spark.ui.enabled": "false", **conf}.items():
+    defaults = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**SESSION_DEFAULTS, **defaults, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     prepare(spark)

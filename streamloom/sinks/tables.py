@@ -14,12 +14,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamloom.specs import TableSpec, children_of, write_order
 
 log = logging.getLogger("streamloom.sinks")
 
-BATCH_COL = "batch_id"
+BATCH_COL = "write_batch"
 SETUP_BATCH = -1
 
 
@@ -42,13 +43,12 @@ class ParquetTables:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def setup(self, spark: SparkSession, specs: Mapping[str, TableSpec], extra: Mapping[str, object] | None = None) -> None:
-        """Create each table (an empty, typed batch) so it can be read before data arrives."""
-        for name, spec in specs.items():
-            schema = spec.schema()
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.path(name)}/{BATCH_COL}={SETUP_BATCH}")
-        for name, schema in (extra or {}).items():
-            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.path(name)}/{BATCH_COL}={SETUP_BATCH}")
+    def setup(self, spark: SparkSession, schemas: Mapping[str, StructType | str]) -> None:
+        """Create each table as an empty, typed batch so it can be read before
+        data arrives. Existing tables are left as they are."""
+        for name, schema in schemas.items():
+            empty = spark.createDataFrame([], schema)
+            empty.write.mode("ignore").parquet(f"{self.path(name)}/{BATCH_COL}={SETUP_BATCH}")
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Replace the rows this batch wrote to ``table`` before, if any."""

@@ -116,3 +116,19 @@ def stage_topic(
         df = df.where(keep).drop("_cut")
     laid_out = df.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
     topic_publish(laid_out, folder, max_records_per_file)
+
+
+def stage_topic_in_time_order(spark: SparkSession, table_path: str, folder: str, chunks: int) -> None:
+    """Publish a stored topic in ``chunks`` consecutive broker-time slices, one
+    after the other, so a file-by-file stream reads them in time order."""
+    df = read_topic(spark, table_path).withColumn("_t", F.unix_micros("timestamp").cast("double"))
+    probs = [i / chunks for i in range(1, chunks)]
+    bounds = df.approxQuantile("_t", probs, 0.0) if probs else []
+    edges = [None] + bounds + [None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col("_t") >= lo)
+        if hi is not None:
+            part = part.where(F.col("_t") < hi)
+        topic_publish(part.drop("_t").coalesce(1), folder)
