@@ -35,7 +35,7 @@ WEATHER_TABLES = list(WEATHER_SPECS)
 class Run:
     """One run of one job: its topic folder, tables and checkpoint, all new."""
 
-    def __init__(self, spark: SparkSession, job: str):
+    def __init__(self, spark: SparkSession, job: str, tables: bool = True):
         session.prepare(spark)
         self.spark = spark
         self.job = job
@@ -43,7 +43,8 @@ class Run:
         self.topic = f"{self.root}/topic"
         self.checkpoint = f"{self.root}/checkpoint"
         self.tables = ParquetTables(f"{self.root}/tables")
-        self._setup()
+        if tables:
+            self._setup()
 
     def _setup(self) -> None:
         empty = self.spark.createDataFrame([], BROKER_SCHEMA)
@@ -256,7 +257,7 @@ def _merge_state(spark: SparkSession, data_dir: str, job: str, rows_of, key: str
                  track: str | None, chunks: int) -> DataFrame:
     """Merge a topic into a keyed latest-state table, one micro-batch at a time."""
     from streamloom.plans.retail import VERSION_ORDER
-    run = Run(spark, job)
+    run = Run(spark, job, tables=False)
     stage_topic_in_time_order(spark, table_path(data_dir, TOPIC_OF[job]), run.topic, chunks)
     empty = rows_of(spark.createDataFrame([], BROKER_SCHEMA)).where(F.col(key).isNotNull())
     state = SnapshotState(run.tables, "state", key)
@@ -285,3 +286,101 @@ def products_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = _merge_state(spark, data_dir, "products", product_rows, "product_id", values, "price", 4)
     return cur.select("product_id", *[F.col(f"latest.{v}").alias(v) for v in values],
                       F.col("changes").alias("price_changes"))
+
+
+# ---------------------------------------------------------------- streaming aggregations
+
+WATERMARK_DELAY = "100 days"  # longer than the data's span: no message is dropped as late
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+
+
+def _weather_events(spark: SparkSession, data_dir: str) -> tuple[Run, DataFrame]:
+    from streamloom.plans.weather import decode_weather
+    run = Run(spark, "weather", tables=False).publish(data_dir, 3000)
+    d = decode_weather(topic_source(spark, run.topic, max_per_trigger=1))
+    events = d.where("parse_status != 'malformed' AND doc.location.name IS NOT NULL "
+                     "AND doc.location.localtime_epoch IS NOT NULL").select(
+        F.col("doc.location.name").alias("city"),
+        F.timestamp_seconds(F.col("doc.location.localtime_epoch")).alias("event_time"),
+        F.col("doc.current.temperature").alias("temperature"))
+    return run, events
+
+
+def stream_city_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tumbling one-hour windows of observation time per city, as a stream."""
+    from streamloom.streaming.aggregations import merge_updates, update_writer, windowed_counts
+    run, events = _weather_events(spark, data_dir)
+    agg = windowed_counts(events, ["city"], "event_time", "1 hour", WATERMARK_DELAY,
+                          [F.count(F.lit(1)).alias("observations"), F.avg("temperature").alias("avg_temp")])
+    q = (agg.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "windows"))
+            .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    _drain(q)
+    return merge_updates(spark, run.tables, "windows", ["city", "window_start"]).select(
+        "city", "window_start", "window_end", "observations", "avg_temp")
+
+
+def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session windows per city over observation time (gap under two hours), as a stream."""
+    from streamloom.streaming.aggregations import latest_complete, replace_writer, session_counts
+    run, events = _weather_events(spark, data_dir)
+    sessions = session_counts(events, "city", "event_time", "2 hours", WATERMARK_DELAY)
+    q = (sessions.writeStream.outputMode("complete").foreachBatch(replace_writer(run.tables, "sessions"))
+                 .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    _drain(q)
+    return latest_complete(spark, run.tables, "sessions")
+
+
+def stream_sales_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per hour of publication time on the sales topic, as a stream."""
+    from streamloom.plans.retail import sale_rows
+    from streamloom.streaming.aggregations import merge_updates, update_writer, windowed_counts
+    run = Run(spark, "sales", tables=False).publish(data_dir, 5000)
+    rows = sale_rows(topic_source(spark, run.topic, max_per_trigger=1))
+    agg = windowed_counts(rows, [], "broker_ts", "1 hour", WATERMARK_DELAY, [
+        F.count(F.lit(1)).alias("messages"), F.sum("price").alias("revenue"),
+        F.size(F.collect_set("sale_id")).cast("bigint").alias("distinct_sales")])
+    q = (agg.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "hourly"))
+            .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    _drain(q)
+    return merge_updates(spark, run.tables, "hourly", ["window_start"]).select(
+        "window_start", "window_end", "messages", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        "distinct_sales")
+
+
+def stream_sales_with_late_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream-stream join of sales with product records arriving in any order."""
+    from streamloom.plans.retail import product_rows, sale_rows
+    sales_run = Run(spark, "sales", tables=False).publish(data_dir, 5000)
+    prod_run = Run(spark, "products", tables=False).publish(data_dir, 500)
+    s = sale_rows(topic_source(spark, sales_run.topic, max_per_trigger=1)).select(
+        F.col("msg_id").alias("sale_msg_id"), "sale_id", "product_id")
+    p = product_rows(topic_source(spark, prod_run.topic, max_per_trigger=1)).select(
+        F.col("msg_id").alias("product_msg_id"), "product_id", F.col("price").alias("list_price"))
+    # No time bound: unmatched sales stay in the join state until their product arrives.
+    joined = s.join(p, "product_id", "inner").select("sale_msg_id", "sale_id", "product_id", "product_msg_id",
+                                                     "list_price")
+    out = f"{sales_run.root}/joined"
+    q = (joined.writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", sales_run.checkpoint).trigger(availableNow=True).start(out))
+    _drain(q)
+    return spark.read.schema(joined.schema).parquet(out)
+
+
+def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming removal of resent weather payloads, state bounded by a broker-time watermark."""
+    from streamloom.functions.json import envelope_decode
+    from streamloom.streaming.aggregations import earliest_per_payload, update_writer
+    run = Run(spark, "weather", tables=False).publish(data_dir, 3000)
+    m = topic_source(spark, run.topic, max_per_trigger=1).where("value IS NOT NULL AND length(value) > 0")
+    env = envelope_decode(m).withColumn("value_hash", F.sha2(F.col("value").cast("binary"), 256))
+    best = earliest_per_payload(env.select("value_hash", "msg_id", "broker_ts", "partition", "offset", "value"),
+                                WATERMARK_DELAY)
+    q = (best.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "dedup"))
+             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    _drain(q)
+    raw = spark.read.parquet(run.tables.path("dedup"))
+    first = F.min_by(F.struct("msg_id", "broker_ts", "value"), F.struct("broker_ts", "partition", "offset"))
+    return raw.groupBy("value_hash").agg(first.alias("_f")).select("_f.msg_id", "_f.broker_ts", "_f.value")
