@@ -338,3 +338,41 @@ def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.where(late_p | late_c).select(
         "msg_id", "sale_id", "product_first_ts", "customer_first_ts",
         F.floor(wait / F.lit(1000000)).cast("bigint").alias("wait_seconds"))
+
+
+def sales_vs_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales per customer city beside that city's daily weather."""
+    from streamloom.plans.weather import weather_by_city_day
+    daily = sales_view(spark, data_dir).groupBy("city", F.col("sale_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(28,2)").alias("revenue"))
+    wx = weather_by_city_day(spark, data_dir).select(F.col("name").alias("city"), "day", "avg_temp", "observations")
+    return daily.join(wx, ["city", "day"], "inner").select("city", "day", "sales", "revenue", "avg_temp", "observations")
+
+
+def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each customer's (city, country, email) as versions arrive.
+
+    A message starts a version when its tracked values differ (NULL-safe) from
+    the previous message of the same id; identical resends start nothing.
+    """
+    rows = customers(spark, data_dir).where(F.col("customer_id").isNotNull())
+    w = Window.partitionBy("customer_id").orderBy(*VERSION_ORDER)
+    tracked = F.struct("city", "country", "email")
+    starts = rows.withColumn("_prev", F.lag(tracked).over(w)).where(
+        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(tracked))
+    wv = Window.partitionBy("customer_id").orderBy(*VERSION_ORDER)
+    return starts.select(
+        "customer_id", F.col("broker_ts").alias("valid_from"), F.lead("broker_ts").over(wv).alias("valid_to"),
+        "city", "country", "email", F.lead("broker_ts").over(wv).isNull().alias("is_current"))
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked through shared e-mail addresses (trimmed, lower-cased),
+    grouped into connected components; the cluster id is the smallest id as text."""
+    from streamloom.operators.graph import bipartite_components
+    rows = customers(spark, data_dir).where("customer_id IS NOT NULL AND email IS NOT NULL")
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
+    edges = rows.select("customer_id", email.alias("email_key")).distinct()
+    labels = bipartite_components(edges, "customer_id", "email_key")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select("customer_id", F.col("component").alias("cluster_id"), "cluster_size")

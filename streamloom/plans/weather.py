@@ -25,6 +25,18 @@ from streamloom.operators.normalize import Part, split_document
 from streamloom.operators.views import weather_view as join_weather_view
 from streamloom.plans.common import topic
 
+# Reference SQL (DuckDB) for duplicate_weather_documents.
+DUPLICATE_WEATHER_DOCUMENTS_SQL = """
+SELECT sha256(value) AS value_hash,
+       arg_min(topic || ':' || "partition" || ':' || "offset", [epoch_us("timestamp"), "partition", "offset"]) AS first_msg_id,
+       count(*) AS copies,
+       CAST(floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000) AS BIGINT) AS spread_seconds
+FROM weather_topic
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
 UNHEALTHY_PM2_5 = 35.4  # US EPA 24-hour pm2.5 breakpoint above which air is unhealthy for sensitive groups
 
 
