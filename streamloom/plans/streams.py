@@ -326,7 +326,7 @@ def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session windows per city over observation time (gap under two hours), as a stream."""
     from streamloom.streaming.aggregations import latest_complete, replace_writer, session_counts
     run, events = _weather_events(spark, data_dir)
-    sessions = session_counts(events, "city", "event_time", "2 hours", WATERMARK_DELAY)
+    sessions = session_counts(events, "city", "event_time", 2 * 3600, WATERMARK_DELAY)
     q = (sessions.writeStream.outputMode("complete").foreachBatch(replace_writer(run.tables, "sessions"))
                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
     _drain(q)

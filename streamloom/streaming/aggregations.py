@@ -36,13 +36,19 @@ def windowed_counts(events: DataFrame, keys: Sequence[str], time_col: str, durat
                .drop("window"))
 
 
-def session_counts(events: DataFrame, key: str, time_col: str, gap: str, delay: str) -> DataFrame:
-    """Session windows per key: events less than ``gap`` apart share a session."""
-    sw = F.session_window(time_col, gap)
+def session_counts(events: DataFrame, key: str, time_col: str, gap_seconds: int, delay: str) -> DataFrame:
+    """Session windows per key: events strictly less than ``gap_seconds`` apart share a session,
+    whose window is [first event, last event + gap).
+
+    Spark merges two events exactly one gap apart; a gap one microsecond
+    shorter makes the boundary strict, and the microsecond is added back to
+    the window end.
+    """
+    sw = F.session_window(time_col, f"{gap_seconds * 1_000_000 - 1} microseconds")
     return (events.withWatermark(time_col, delay).groupBy(key, sw.alias("session"))
                   .agg(F.count(F.lit(1)).alias("events"))
                   .select(key, F.col("session.start").alias("session_start"),
-                          F.col("session.end").alias("session_end"), "events"))
+                          (F.col("session.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "events"))
 
 
 def update_writer(tables: ParquetTables, table: str):
