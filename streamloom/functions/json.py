@@ -79,7 +79,10 @@ def json_decode(df: DataFrame, schema: StructType, value: str = "value", into: s
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType())])
     parsed = F.from_json(F.col(value), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    staged = df.withColumn("_parsed", parsed)
+    # The one-element explode is a barrier for the optimizer: filters on decoded
+    # fields stay above it instead of being pushed down by inlining from_json
+    # into every predicate, so each payload is parsed exactly once.
+    staged = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
     status = parse_status(F.col(value), F.col("_parsed"))
     staged = staged.withColumn("parse_status", status)
     fields = [f.name for f in schema.fields]

@@ -261,7 +261,7 @@ def _merge_state(spark: SparkSession, data_dir: str, job: str, rows_of, key: str
     stage_topic_in_time_order(spark, table_path(data_dir, TOPIC_OF[job]), run.topic, chunks)
     empty = rows_of(spark.createDataFrame([], BROKER_SCHEMA)).where(F.col(key).isNotNull())
     state = SnapshotState(run.tables, "state", key)
-    run.tables.setup(spark, {"state": summarize_segment(empty, key, VERSION_ORDER, values, track=track).schema})
+    run.tables.create(spark, "state", summarize_segment(empty, key, VERSION_ORDER, values, track=track).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = rows_of(batch).where(F.col(key).isNotNull())
@@ -297,10 +297,10 @@ def _drain(query) -> None:
     query.awaitTermination()
 
 
-def _weather_events(spark: SparkSession, data_dir: str) -> tuple[Run, DataFrame]:
+def _weather_events(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> tuple[Run, DataFrame]:
     from streamloom.plans.weather import decode_weather
     run = Run(spark, "weather", tables=False).publish(data_dir, 3000)
-    d = decode_weather(topic_source(spark, run.topic, max_per_trigger=1))
+    d = decode_weather(topic_source(spark, run.topic, max_per_trigger=files_per_batch))
     events = d.where("parse_status != 'malformed' AND doc.location.name IS NOT NULL "
                      "AND doc.location.localtime_epoch IS NOT NULL").select(
         F.col("doc.location.name").alias("city"),

@@ -93,6 +93,12 @@ def weather_rejects_of(messages: DataFrame) -> DataFrame:
                .select("msg_id", "reason", F.col("value").alias("payload"), "broker_ts"))
 
 
+def rejects_of_decoded(decoded: DataFrame) -> DataFrame:
+    """The same rejects from an already decoded frame: only malformed rows are looked at again."""
+    bad = decoded.where(F.col("parse_status") == "malformed")
+    return bad.select("msg_id", reject_reason("value").alias("reason"), F.col("value").alias("payload"), "broker_ts")
+
+
 def weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic(spark, data_dir, "weather_topic")
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 from streamloom.specs import TableSpec, children_of, write_order
 
@@ -39,23 +40,32 @@ class ParquetTables:
     """A set of tables stored as Parquet folders under ``root``."""
 
     root: str
+    schemas: dict = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def setup(self, spark: SparkSession, schemas: Mapping[str, StructType | str]) -> None:
-        """Create each table as an empty, typed batch so it can be read before
-        data arrives. Existing tables are left as they are."""
+        """Declare the tables' schemas, so a table no batch has written to yet
+        reads as empty rather than missing."""
         for name, schema in schemas.items():
-            empty = spark.createDataFrame([], schema)
-            empty.write.mode("ignore").parquet(f"{self.path(name)}/{BATCH_COL}={SETUP_BATCH}")
+            self.schemas[name] = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def create(self, spark: SparkSession, table: str, schema: StructType | str) -> None:
+        """Write an empty, typed batch so the folder exists before any data."""
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.path(table)}/{BATCH_COL}={SETUP_BATCH}")
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Replace the rows this batch wrote to ``table`` before, if any."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COL}={batch_id}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.path(table)).drop(BATCH_COL)
+        try:
+            return spark.read.parquet(self.path(table)).drop(BATCH_COL)
+        except AnalysisException:
+            if table in self.schemas:
+                return spark.createDataFrame([], self.schemas[table])
+            raise
 
 
 @dataclass

@@ -101,8 +101,8 @@ def stage_topic(
 ) -> None:
     """Publish a stored topic table into a Parquet topic folder a stream can read.
 
-    Rows are laid out by (partition, offset), so each file holds a contiguous
-    offset range. ``phase="first"`` publishes, in each partition, the offsets up
+    Rows are sorted by (partition, offset) within each write task, so a file
+    holds increasing offsets. ``phase="first"`` publishes, in each partition, the offsets up
     to ``fraction`` of its range; ``phase="rest"`` publishes the remainder, so a
     topic can be delivered in two steps, as when a job stops mid-topic.
     """
@@ -114,8 +114,9 @@ def stage_topic(
         df = df.join(F.broadcast(cuts), "partition")
         keep = F.col("offset") <= F.col("_cut") if phase == "first" else F.col("offset") > F.col("_cut")
         df = df.where(keep).drop("_cut")
-    laid_out = df.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
-    topic_publish(laid_out, folder, max_records_per_file)
+    # A local sort only: files keep offset order within each topic partition
+    # without a shuffle of the whole topic.
+    topic_publish(df.sortWithinPartitions("partition", "offset"), folder, max_records_per_file)
 
 
 def stage_topic_in_time_order(spark: SparkSession, table_path: str, folder: str, chunks: int) -> None:

@@ -18,7 +18,7 @@ from streamloom.domains import WEATHER_SPECS
 from streamloom.functions.keys import key_fallback
 from streamloom.functions.json import envelope_decode
 from streamloom.plans.retail import customer_rows, malformed_rows, product_rows, sale_rows
-from streamloom.plans.weather import decode_weather, split_weather, weather_rejects_of
+from streamloom.plans.weather import decode_weather, rejects_of_decoded, split_weather
 from streamloom.sinks.tables import multi_table_write
 from streamloom.streaming.runner import AUDIT_TABLE, batch_audit
 
@@ -70,7 +70,7 @@ def weather_handler(sink, on_error: str = "raise") -> Callable[[DataFrame, int],
         try:
             n, audit = batch_audit(decoded.select("msg_id", "parse_status"), batch_id, "weather")
             if n > 0:
-                sink.write(weather_rejects_of(batch), REJECTS, batch_id)
+                sink.write(rejects_of_decoded(decoded), REJECTS, batch_id)
                 multi_table_write(split_weather(decoded), WEATHER_SPECS, sink, batch_id, on_error)
             # The audit record is written last: it marks the batch as complete.
             sink.write(audit, AUDIT_TABLE, batch_id)
