@@ -85,7 +85,7 @@ class JdbcTables:
         for name, spec in specs.items():
             empty = spark.createDataFrame([], spec.schema())
             writer = empty.write.format("jdbc").options(**self.options).option("dbtable", name)
-            types = ", ".join(filter(None, ['"msg_id" VARCHAR(200)', spec.jdbc_column_types()]))
+            types = ", ".join(filter(None, ["`msg_id` VARCHAR(200)", spec.jdbc_column_types()]))
             if types:
                 writer = writer.option("createTableColumnTypes", types)
             writer.mode("overwrite" if reset else "ignore").save()

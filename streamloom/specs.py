@@ -60,11 +60,12 @@ class TableSpec:
         return StructType([StructField(c.name, _parse_datatype_string(c.dtype), not c.required) for c in cols])
 
     def jdbc_column_types(self) -> str:
-        """``createTableColumnTypes`` text: VARCHAR(n) for limited text columns."""
+        """``createTableColumnTypes`` text: VARCHAR(n) for required text columns
+        with a limit (other text columns keep the dialect's default text type)."""
         parts = []
         for c in self.columns:
-            if c.dtype == "string" and c.max_length:
-                parts.append(f'"{c.name}" VARCHAR({c.max_length})')
+            if c.dtype == "string" and c.max_length and c.required:
+                parts.append(f"`{c.name}` VARCHAR({c.max_length})")
         return ", ".join(parts)
 
 
