@@ -128,6 +128,12 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("msg_id", "partition", "offset", "broker_ts", "parse_status", *cols.values(), epa)
 
 
+def weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat weather observations: one row per well-formed message with its place,
+    time, conditions, sun times and pollutant readings, for ad-hoc analysis."""
+    return observations(spark, data_dir).drop("partition", "offset", "parse_status", "us_epa_index")
+
+
 # ---------------------------------------------------------------- per-table queries
 
 def _table(name: str):
