@@ -349,21 +349,25 @@ def sales_vs_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.join(wx, ["city", "day"], "inner").select("city", "day", "sales", "revenue", "avg_temp", "observations")
 
 
-def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_change_history(spark: SparkSession, data_dir: str, bucket_seconds: int = 86400) -> DataFrame:
     """Validity intervals of each customer's (city, country, email) as versions arrive.
 
     A message starts a version when its tracked values differ (NULL-safe) from
-    the previous message of the same id; identical resends start nothing.
+    the previous message of the same id; identical resends start nothing. The
+    previous message is found per (id, day) with a carry from earlier days
+    (``previous_row``), so one very active id does not sort in one task.
     """
+    from streamloom.operators.sequences import previous_row
     rows = customers(spark, data_dir).where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy(*VERSION_ORDER)
+    bucket = F.floor(F.unix_micros("broker_ts") / F.lit(bucket_seconds * 1_000_000))
+    with_prev = previous_row(rows, ["customer_id"], VERSION_ORDER, bucket, ["city", "country", "email"])
     tracked = F.struct("city", "country", "email")
-    starts = rows.withColumn("_prev", F.lag(tracked).over(w)).where(
-        F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(tracked))
+    starts = with_prev.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(tracked))
+    # Versions are few per id (one per change), so ordering them per id is cheap.
     wv = Window.partitionBy("customer_id").orderBy(*VERSION_ORDER)
-    return starts.select(
-        "customer_id", F.col("broker_ts").alias("valid_from"), F.lead("broker_ts").over(wv).alias("valid_to"),
-        "city", "country", "email", F.lead("broker_ts").over(wv).isNull().alias("is_current"))
+    nxt = F.lead("broker_ts").over(wv)
+    return starts.select("customer_id", F.col("broker_ts").alias("valid_from"), nxt.alias("valid_to"),
+                         "city", "country", "email", nxt.isNull().alias("is_current"))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -245,19 +245,22 @@ def hourly_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("pm2_5") > UNHEALTHY_PM2_5, 1)).alias("over_35"))
 
 
-def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pollution_episodes(spark: SparkSession, data_dir: str, bucket_seconds: int = 86400) -> DataFrame:
     """Maximal runs of consecutive unhealthy pm2.5 readings per city.
 
-    Gaps and islands: a running count of healthy readings labels each run; the
-    window sorts one row per (city, observation time) after deduplication.
+    A reading belongs to the run that follows the city's last healthy reading
+    before it, so runs are keyed by that reading's time. It is found per
+    (city, day) with a carry from earlier days (``last_marked_at_or_before``):
+    a city holding most of the readings is still spread over many tasks.
     """
+    from streamloom.operators.sequences import last_marked_at_or_before
     d = _dedupe(observations(spark, data_dir), ["pm2_5"]).where(F.col("pm2_5").isNotNull())
     bad = F.col("pm2_5") > UNHEALTHY_PM2_5
-    w = Window.partitionBy("name").orderBy("localtime_epoch").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = d.withColumn("_bad", bad).withColumn("_run", F.sum(F.when(bad, 0).otherwise(1)).over(w))
-    return (labelled.where("_bad").groupBy("name", "_run").agg(
+    bucket = F.floor(F.col("localtime_epoch") / F.lit(bucket_seconds))
+    marked = last_marked_at_or_before(d, ["name"], "localtime_epoch", bucket, ~bad, "_after")
+    return (marked.where(bad).groupBy("name", "_after").agg(
         F.min("localtime_epoch").alias("start_epoch"), F.max("localtime_epoch").alias("end_epoch"),
-        F.count(F.lit(1)).alias("readings"), F.max("pm2_5").alias("peak_pm2_5")).drop("_run"))
+        F.count(F.lit(1)).alias("readings"), F.max("pm2_5").alias("peak_pm2_5")).drop("_after"))
 
 
 def daylight_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,3 +183,23 @@ def test_current_state_matches_batch(spark, sf001):
         exp[pid] = sum(1 for a, b in zip(prices, prices[1:]) if not (a == b or (pd.isna(a) and pd.isna(b))))
     got = {r.product_id: r.price_changes for r in streams.products_current_state(spark, sf001).collect()}
     assert got == exp
+
+
+def test_pollution_episodes_match_python(spark, sf001):
+    kept = weather.dedupe_weather_observations(spark, sf001).select("city", "localtime_epoch", "msg_id").collect()
+    pm = {r.msg_id: r.pm2_5 for r in weather.observations(spark, sf001).select("msg_id", "pm2_5").collect()}
+    per = defaultdict(list)
+    for r in kept:
+        if pm[r.msg_id] is not None:
+            per[r.city].append((r.localtime_epoch, pm[r.msg_id]))
+    exp = set()
+    for city, seq in per.items():
+        run = []
+        for t, v in sorted(seq) + [(None, 0.0)]:
+            if t is not None and v > weather.UNHEALTHY_PM2_5:
+                run.append((t, v))
+            elif run:
+                exp.add((city, run[0][0], run[-1][0], len(run), max(x[1] for x in run)))
+                run = []
+    got = {tuple(r) for r in weather.pollution_episodes(spark, sf001, bucket_seconds=3600).collect()}
+    assert got == exp
