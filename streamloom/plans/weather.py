@@ -174,13 +174,21 @@ def weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_weather_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row of the six tables checked against its declared column types."""
-    out = None
-    for name, df in weather_tables(spark, data_dir).items():
-        checked = C.check_rules(df, WEATHER_SPECS[name].rules)
-        part = checked.select(F.lit(name).alias("table_name"), "msg_id", "accepted", "reason")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Each row of the six tables checked against its declared column types.
+
+    The rules of all six tables are evaluated on one wide row per message (the
+    fields they read have distinct names), then spread into one verdict per
+    table: one parse of each payload instead of six.
+    """
+    d = well_formed(decode_weather(weather_messages(spark, data_dir)))
+    fields = {}
+    for part in weather_parts():
+        fields.update({n: c for n, c in part.fields.items()})
+    wide = d.select("msg_id", *[c.alias(n) for n, c in fields.items()])
+    verdicts = [F.struct(F.lit(name).alias("table_name"), C.first_failing(spec.rules).alias("reason"))
+                for name, spec in WEATHER_SPECS.items()]
+    out = wide.select("msg_id", F.explode(F.array(*verdicts)).alias("v"))
+    return out.select("v.table_name", "msg_id", F.col("v.reason").isNull().alias("accepted"), "v.reason")
 
 
 def cascade_delete_astro(spark: SparkSession, data_dir: str) -> DataFrame:
