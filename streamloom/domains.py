@@ -101,7 +101,7 @@ PRODUCTS = TableSpec(
     "products",
     (
         Col("product_id", "string", True, 50), Col("product_name", "string", True, 255),
-        Col("category", "string", False, 100), Col("price", "decimal(18,2)"), Col("cost", "decimal(18,2)"),
+        Col("category", "string", False, 100), Col("price", "decimal(10,2)"), Col("cost", "decimal(10,2)"),
     ),
     primary_key=("product_id",),
     rules=(
@@ -120,7 +120,7 @@ SALES = TableSpec(
     (
         Col("id", "string", True), Col("sale_id", "string", True, 50), Col("product_id", "string", True, 50),
         Col("customer_id", "string", True, 255), Col("quantity", "int"), Col("sale_date", "date", True),
-        Col("price", "decimal(18,2)"),
+        Col("price", "decimal(10,2)"),
     ),
     primary_key=("sale_id",),
     rules=(

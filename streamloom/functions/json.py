@@ -98,3 +98,30 @@ def json_encode(fields: Sequence[str], out: str = "json") -> Column:
     """One JSON object per row over ``fields`` in that order; NULLs written as
     explicit ``null``, never omitted; non-ASCII text kept."""
     return F.to_json(F.struct(*[F.col(f) for f in fields]), {"ignoreNullFields": "false"}).alias(out)
+
+
+def json_decode_nested(df: DataFrame, schema: StructType, value: str = "value", into: str = "doc") -> DataFrame:
+    """Decode a nested document (structs, string arrays, hyphenated field names)
+    into one struct column ``into``, with ``parse_status``."""
+    return json_decode(df, schema, value, into=into)
+
+
+def struct_flatten(df: DataFrame, path: str, drop: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Lift the fields of struct column ``path`` to top-level columns, leaving out
+    ``drop``; ``keep`` names other columns to carry along."""
+    fields = [f for f in df.select(f"{path}.*").columns if f not in set(drop)]
+    return df.select(*keep, *[F.col(path)[f].alias(f) for f in fields])
+
+
+def to_messages(df: DataFrame, fields: Sequence[str], key: str | Column | None = None,
+                keep: Sequence[str] = ()) -> DataFrame:
+    """Rows as keyed JSON messages: ``key`` is a column's text, a constant
+    (``F.lit(...)``) or absent (NULL); ``value`` is one JSON object with
+    explicit nulls. ``keep`` names columns to carry along (such as the source line)."""
+    if key is None:
+        k = F.lit(None).cast("string")
+    elif isinstance(key, str):
+        k = F.col(key).cast("string")
+    else:
+        k = key.cast("string")
+    return df.select(*keep, k.alias("key"), json_encode(fields, "value"))

@@ -8,7 +8,7 @@ and filters on keys can still be pushed down (unlike ``uuid()``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,3 +35,14 @@ def key_fallback(key: Column | str, role: str, identity: Column | str = "msg_id"
     """The message key as text, or a generated key when it is NULL. An empty key stays ''."""
     k = F.col(key) if isinstance(key, str) else key
     return F.coalesce(k.cast("string"), surrogate_key(role, identity))
+
+
+def row_identity(messages: DataFrame, namespace: str | None = None) -> DataFrame:
+    """Add ``msg_id``, the identity every row derived from a message shares.
+
+    ``namespace`` prefixes it, for topics that were recreated and reuse offsets.
+    """
+    ident = msg_id()
+    if namespace:
+        ident = F.concat_ws("/", F.lit(namespace), ident)
+    return messages.withColumn("msg_id", ident)

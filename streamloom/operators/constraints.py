@@ -157,3 +157,34 @@ def cascade_delete(
         else:
             surviving[name] = df
     return surviving, deleted
+
+
+def conform_types(df: DataFrame, spec: TableSpec, overflow_reason: str = "overflow",
+                  length_reason: str = "too_long") -> DataFrame:
+    """Narrow ``df`` to the spec's declared columns and types.
+
+    Decimal columns are rounded half up to their scale; a value that does not
+    fit the precision is rejected (``overflow``) rather than stored as NULL.
+    Text over a column's character limit is rejected (``too_long``). Columns
+    not in the spec are kept as they are (bookkeeping travels along). Adds
+    ``accepted`` and ``reason``; a value too large for its column is NULL in
+    the narrowed column, so keep the payload with rejected rows.
+    """
+    from pyspark.sql.types import DecimalType, _parse_datatype_string
+    over = F.lit(False)
+    casts = {}
+    for c in spec.columns:
+        if c.name not in df.columns:
+            continue
+        dtype = _parse_datatype_string(c.dtype)
+        if isinstance(dtype, DecimalType):
+            narrowed = F.round(F.col(c.name), dtype.scale).try_cast(dtype)
+            over = over | (F.col(c.name).isNotNull() & narrowed.isNull())
+            casts[c.name] = narrowed
+    long_text = F.lit(False)
+    for c in spec.columns:
+        if c.max_length and c.name in df.columns:
+            long_text = long_text | F.coalesce(F.char_length(c.name) > c.max_length, F.lit(False))
+    reason = F.when(over, F.lit(overflow_reason)).when(long_text, F.lit(length_reason))
+    out = df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return out.withColumns(casts)

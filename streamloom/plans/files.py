@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom import session
-from streamloom.functions.json import json_encode
+from streamloom.functions.json import json_encode, to_messages
 from streamloom.plans.common import table
 from streamloom.sources.csv_files import parse_csv_lines
 from streamloom.sources.topics import topic_publish
@@ -43,7 +43,7 @@ def encode_sales_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_file_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed JSON message per data line of both files, duplicates kept."""
     rows = sale_file_rows(table(spark, data_dir, "sale_csv_rows"), raw=True)
-    return rows.select("file", "line_no", F.col("raw_sale_id").alias("key"), json_encode(SALE_FILE_FIELDS, "value"))
+    return to_messages(rows, SALE_FILE_FIELDS, key="raw_sale_id", keep=["file", "line_no"])
 
 
 def publish_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:

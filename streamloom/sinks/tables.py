@@ -96,7 +96,11 @@ class JdbcTables:
         The stored keys are read once and the new rows materialised before the
         append, because the append changes the table being read.
         """
-        stored = self._reader(df.sparkSession, table).load().select(self.key)
+        try:
+            stored = self._reader(df.sparkSession, table).load().select(self.key)
+        except Exception:  # the table does not exist yet: the append creates it
+            df.write.format("jdbc").options(**self.options).option("dbtable", table).mode("append").save()
+            return
         fresh = df.join(stored, self.key, "left_anti").checkpoint(eager=True)
         fresh.write.format("jdbc").options(**self.options).option("dbtable", table).mode("append").save()
 
@@ -141,3 +145,18 @@ def multi_table_write(
                         blocked.add(child)
                         stack.append(child)
     return outcomes
+
+
+def jdbc_append(df: DataFrame, options: Mapping[str, str], table: str, key: str = "msg_id") -> None:
+    """Append to a JDBC table (created if absent), skipping rows whose ``key`` is
+    already stored so a replay appends nothing."""
+    JdbcTables(dict(options), key=key).write(df, table, 0)
+
+
+def table_setup(spark: SparkSession, specs: Mapping[str, TableSpec], sink, reset: bool = False) -> None:
+    """Create the target tables of ``specs`` in a sink. ``reset`` (JDBC only)
+    drops and recreates them; Parquet tables are never removed by the library."""
+    if isinstance(sink, JdbcTables):
+        sink.setup(spark, specs, reset=reset)
+    else:
+        sink.setup(spark, {name: spec.schema() for name, spec in specs.items()})

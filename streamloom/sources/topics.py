@@ -133,3 +133,12 @@ def stage_topic_in_time_order(spark: SparkSession, table_path: str, folder: str,
         if hi is not None:
             part = part.where(F.col("_t") < hi)
         topic_publish(part.drop("_t").coalesce(1), folder)
+
+
+def concat_sources(*dfs: DataFrame) -> DataFrame:
+    """Several sources of the same records as one, duplicates kept; columns are
+    matched by name and a column missing from one source is NULL there."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -61,3 +61,10 @@ def batch_audit(batch: DataFrame, batch_id: int, job: str, preview: int = 20) ->
     audit = batch.sparkSession.createDataFrame([(job, batch_id, rows, rows > 0, sample)], AUDIT_SCHEMA)
     log.info("%s batch %s: %s rows", job, batch_id, rows)
     return rows, audit
+
+
+def checkpoint_resume(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Restart a pipeline from its checkpoint: batches already committed are not
+    run again, an uncommitted batch is re-run with the same offsets, and only
+    messages after it are new. Processes what is available, then stops."""
+    return run_available(stream, handler, checkpoint)

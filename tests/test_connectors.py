@@ -113,3 +113,28 @@ def test_ingest_transforms_have_no_shuffle_or_python(spark, sf001):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in text and "Python" not in text and "ArrowEval" not in text
+
+
+def test_conform_types_rounds_and_rejects(spark):
+    from streamloom.domains import PRODUCTS
+    from streamloom.operators.constraints import conform_types
+    df = spark.createDataFrame([("1", "a", "c", 1.005, 1.0), ("2", "b", "c", 123456789.1, 1.0), ("x" * 51, "c", "c", 1.0, 1.0)],
+                               "product_id string, product_name string, category string, price double, cost double")
+    df = df.withColumns({"price": df.price.cast("decimal(18,3)"), "cost": df.cost.cast("decimal(18,2)")})
+    got = [(r.price, r.reason) for r in conform_types(df, PRODUCTS).orderBy("product_name").collect()]
+    from decimal import Decimal
+    assert got == [(Decimal("1.01"), None), (None, "overflow"), (Decimal("1.00"), "too_long")]
+
+
+def test_messages_and_struct_helpers(spark):
+    from streamloom.functions.json import struct_flatten, to_messages
+    from streamloom.sources.topics import concat_sources
+    df = spark.createDataFrame([(1, None)], "a int, b string")
+    keyed = to_messages(df, ["a", "b"], key="a").first()
+    assert (keyed.key, keyed.value) == ("1", '{"a":1,"b":null}')
+    assert to_messages(df, ["a"], key=F.lit("weather")).first().key == "weather"
+    assert to_messages(df, ["a"]).first().key is None
+    nested = spark.createDataFrame([(1, (2, 3))], "id int, s struct<x: int, y: int>")
+    assert struct_flatten(nested, "s", drop=["y"], keep=["id"]).columns == ["id", "x"]
+    both = concat_sources(spark.createDataFrame([(1,)], "a int"), spark.createDataFrame([(1, "z")], "a int, c string"))
+    assert sorted(both.collect(), key=repr) == sorted([(1, None), (1, "z")], key=repr)
