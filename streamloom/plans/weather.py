@@ -37,6 +37,85 @@ GROUP BY value
 HAVING count(*) >= 2
 """
 
+# Reference SQL (DuckDB): one row per well-formed weather message with the fields
+# the reports read, typed as the decoder types them (integers only from JSON
+# integers, pollutants only from decimal-number text). Used as the first CTE of
+# the report SQL below.
+WEATHER_OBSERVATIONS_SQL = """
+WITH raw AS (
+    SELECT topic || ':' || "partition" || ':' || "offset" AS msg_id, "partition", "offset", "timestamp" AS ts,
+           CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
+    FROM (SELECT *, decode(value) AS v FROM weather_topic)
+), obs AS (
+    SELECT msg_id, "partition", "offset", ts,
+           json_extract_string(j, '$.location.name') AS name,
+           try_strptime(json_extract_string(j, '$.location.localtime'), '%Y-%m-%d %-H:%M') AS lt,
+           CASE WHEN json_type(j, '$.location.localtime_epoch') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.location.localtime_epoch') AS BIGINT) END AS localtime_epoch,
+           CASE WHEN json_type(j, '$.current.temperature') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.current.temperature') AS INTEGER) END AS temperature,
+           CASE WHEN json_type(j, '$.current.humidity') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.current.humidity') AS INTEGER) END AS humidity,
+           CASE WHEN json_type(j, '$.current.wind_speed') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.current.wind_speed') AS INTEGER) END AS wind_speed,
+           json_extract_string(j, '$.current.wind_dir') AS wind_dir,
+           CASE WHEN regexp_full_match(json_extract_string(j, '$.current.air_quality.pm2_5'),
+                                       '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+                THEN TRY_CAST(trim(json_extract_string(j, '$.current.air_quality.pm2_5')) AS DOUBLE) END AS pm2_5
+    FROM raw
+    WHERE j IS NOT NULL
+)
+"""
+
+# Reference SQL (DuckDB) for weather_by_city_day.
+WEATHER_BY_CITY_DAY_SQL = WEATHER_OBSERVATIONS_SQL + """
+SELECT name, CAST(lt AS DATE) AS day, count(*) AS observations, avg(temperature) AS avg_temp,
+       min(temperature) AS min_temp, max(temperature) AS max_temp, avg(humidity) AS avg_humidity,
+       max(pm2_5) AS max_pm2_5
+FROM obs
+WHERE name IS NOT NULL AND lt IS NOT NULL
+GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB) for late_weather_messages.
+LATE_WEATHER_MESSAGES_SQL = WEATHER_OBSERVATIONS_SQL + """
+SELECT name AS city, count(*) AS messages, count(*) FILTER (WHERE lag > 600) AS late,
+       CAST(count(*) FILTER (WHERE lag > 600) AS DOUBLE) / count(*) AS late_share, max(lag) AS max_lag_seconds
+FROM (SELECT name, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) - localtime_epoch AS lag
+      FROM obs WHERE name IS NOT NULL AND localtime_epoch IS NOT NULL) t
+GROUP BY 1
+"""
+
+# Reference SQL (DuckDB) for dedupe_weather_observations.
+DEDUPE_WEATHER_OBSERVATIONS_SQL = WEATHER_OBSERVATIONS_SQL + """
+SELECT name AS city, localtime_epoch, k.m AS msg_id, copies, k.t AS temperature, k.h AS humidity
+FROM (
+    SELECT name, localtime_epoch, count(*) AS copies,
+           arg_min({'m': msg_id, 't': temperature, 'h': humidity}, [epoch_us(ts), "partition", "offset"]) AS k
+    FROM obs WHERE name IS NOT NULL AND localtime_epoch IS NOT NULL
+    GROUP BY 1, 2
+) t
+"""
+
+# Reference SQL (DuckDB) for city_latest_observation.
+CITY_LATEST_OBSERVATION_SQL = WEATHER_OBSERVATIONS_SQL + """
+SELECT name, k.e AS localtime_epoch, k.m AS msg_id, k.t AS temperature, k.h AS humidity, k.w AS wind_speed,
+       k.p AS pm2_5
+FROM (
+    SELECT name, arg_max({'e': localtime_epoch, 'm': msg_id, 't': temperature, 'h': humidity, 'w': wind_speed,
+                          'p': pm2_5}, [localtime_epoch, "partition", "offset"]) AS k
+    FROM obs WHERE name IS NOT NULL AND localtime_epoch IS NOT NULL
+    GROUP BY 1
+) t
+"""
+
+# Reference SQL (DuckDB) for wind_direction_counts.
+WIND_DIRECTION_COUNTS_SQL = WEATHER_OBSERVATIONS_SQL + """
+SELECT name, wind_dir, count(*) AS observations, avg(wind_speed) AS avg_speed
+FROM obs WHERE name IS NOT NULL AND wind_dir IS NOT NULL
+GROUP BY 1, 2
+"""
+
 UNHEALTHY_PM2_5 = 35.4  # US EPA 24-hour pm2.5 breakpoint above which air is unhealthy for sensitive groups
 
 

@@ -49,6 +49,12 @@ def _norm(rows):
     (fetches.fetch_response_outcomes, fetches.FETCH_RESPONSE_OUTCOMES_SQL),
     (fetches.fetch_success_rate_by_city_day, fetches.FETCH_SUCCESS_RATE_BY_CITY_DAY_SQL),
     (weather.duplicate_weather_documents, weather.DUPLICATE_WEATHER_DOCUMENTS_SQL),
+    (weather.weather_by_city_day, weather.WEATHER_BY_CITY_DAY_SQL),
+    (weather.late_weather_messages, weather.LATE_WEATHER_MESSAGES_SQL),
+    (weather.dedupe_weather_observations, weather.DEDUPE_WEATHER_OBSERVATIONS_SQL),
+    (weather.city_latest_observation, weather.CITY_LATEST_OBSERVATION_SQL),
+    (weather.wind_direction_counts, weather.WIND_DIRECTION_COUNTS_SQL),
+    (archive.archive_station_daily, archive.ARCHIVE_STATION_DAILY_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, fn, sql):
     assert _norm(fn(spark, sf001).collect()) == _norm(duck.sql(sql).fetchall())
