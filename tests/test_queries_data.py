@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from streamloom.plans import archive, fetches, files, retail, weather
+from streamloom.plans import archive, fetches, files, retail, retail_sql, weather
 
 
 def _pdf(sf001, name):
@@ -55,6 +55,23 @@ def _norm(rows):
     (weather.city_latest_observation, weather.CITY_LATEST_OBSERVATION_SQL),
     (weather.wind_direction_counts, weather.WIND_DIRECTION_COUNTS_SQL),
     (archive.archive_station_daily, archive.ARCHIVE_STATION_DAILY_SQL),
+    (retail.check_customer_rules, retail_sql.CHECK_CUSTOMER_RULES_SQL),
+    (retail.check_product_rules, retail_sql.CHECK_PRODUCT_RULES_SQL),
+    (retail.check_sale_rules, retail_sql.CHECK_SALE_RULES_SQL),
+    (retail.customer_key_check, retail_sql.CUSTOMER_KEY_CHECK_SQL),
+    (retail.customer_email_unique, retail_sql.CUSTOMER_EMAIL_UNIQUE_SQL),
+    (retail.sale_orphans, retail_sql.SALE_ORPHANS_SQL),
+    (retail.sales_view, retail_sql.SALES_VIEW_SQL),
+    (retail.top_products_by_revenue, retail_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
+    (retail.top_customers_by_spend, retail_sql.TOP_CUSTOMERS_BY_SPEND_SQL),
+    (retail.margin_by_product, retail_sql.MARGIN_BY_PRODUCT_SQL),
+    (retail.sale_price_deviation, retail_sql.SALE_PRICE_DEVIATION_SQL),
+    (retail.rolling_7day_product_sales, retail_sql.ROLLING_7DAY_PRODUCT_SALES_SQL),
+    (retail.customer_cohort_retention, retail_sql.CUSTOMER_COHORT_RETENTION_SQL),
+    (retail.late_parent_sales, retail_sql.LATE_PARENT_SALES_SQL),
+    (retail.conform_retail_types, retail_sql.CONFORM_RETAIL_TYPES_SQL),
+    (retail.cascade_delete_product, retail_sql.CASCADE_DELETE_PRODUCT_SQL),
+    (retail.customer_change_history, retail_sql.CUSTOMER_CHANGE_HISTORY_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, fn, sql):
     assert _norm(fn(spark, sf001).collect()) == _norm(duck.sql(sql).fetchall())
