@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A plain decimal number, optionally signed, with an optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # 12-hour clock text: one- or two-digit hour, minutes, AM/PM in any case.
-CLOCK_12H = r"^\s*(0?[1-9]|1[0-2]):[0-5]\d\s*[AaPp][Mm]\s*$"
+CLOCK_12H = r"^\s*(0?[1-9]|1[0-2]):[0-5]\d\s+[AaPp][Mm]\s*$"
 
 
 def _c(col: Column | str) -> Column:

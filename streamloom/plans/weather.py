@@ -379,8 +379,8 @@ def weather_condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_anomalies(spark: SparkSession, data_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Observations at least ``z_limit`` standard deviations from their city's mean
     for that local hour of day."""
-    o = observations(spark, data_dir).where("temperature IS NOT NULL AND localtime IS NOT NULL")
-    d = _dedupe(o, ["temperature", "localtime"]).withColumn("_h", F.hour("localtime"))
+    d = _dedupe(observations(spark, data_dir), ["temperature", "localtime"])
+    d = d.where("temperature IS NOT NULL AND localtime IS NOT NULL").withColumn("_h", F.hour("localtime"))
     stats = d.groupBy("name", "_h").agg(F.avg("temperature").alias("mean_temp"),
                                         F.stddev_pop("temperature").alias("_sd"), F.count(F.lit(1)).alias("_n"))
     j = d.join(stats, ["name", "_h"]).where((F.col("_n") > 1) & (F.col("_sd") > 0))

@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from streamloom.plans import archive, fetches, files, retail, retail_sql, weather
+from streamloom.plans import archive, fetches, files, retail, retail_sql, weather, weather_sql
 
 
 def _pdf(sf001, name):
@@ -33,6 +33,8 @@ def duck(sf001):
 
 def _norm(rows):
     def n(v):
+        if isinstance(v, (list, tuple)):
+            return tuple(n(x) for x in v)
         if isinstance(v, float):
             return round(v, 6)
         if isinstance(v, Decimal):
@@ -72,6 +74,20 @@ def _norm(rows):
     (retail.conform_retail_types, retail_sql.CONFORM_RETAIL_TYPES_SQL),
     (retail.cascade_delete_product, retail_sql.CASCADE_DELETE_PRODUCT_SQL),
     (retail.customer_change_history, retail_sql.CUSTOMER_CHANGE_HISTORY_SQL),
+    (weather.ingest_weather_request, weather_sql.INGEST_WEATHER_REQUEST_SQL),
+    (weather.ingest_weather_location, weather_sql.INGEST_WEATHER_LOCATION_SQL),
+    (weather.ingest_weather_astro, weather_sql.INGEST_WEATHER_ASTRO_SQL),
+    (weather.ingest_weather_air_quality, weather_sql.INGEST_WEATHER_AIR_QUALITY_SQL),
+    (weather.ingest_weather_current, weather_sql.INGEST_WEATHER_CURRENT_SQL),
+    (weather.ingest_weather_datas, weather_sql.INGEST_WEATHER_DATAS_SQL),
+    (weather.weather_view, weather_sql.WEATHER_VIEW_SQL),
+    (weather.weather_rejects, weather_sql.WEATHER_REJECTS_SQL),
+    (weather.hourly_air_quality, weather_sql.HOURLY_AIR_QUALITY_SQL),
+    (weather.pollution_episodes, weather_sql.POLLUTION_EPISODES_SQL),
+    (weather.daylight_by_city_day, weather_sql.DAYLIGHT_BY_CITY_DAY_SQL),
+    (weather.temperature_anomalies, weather_sql.TEMPERATURE_ANOMALIES_SQL),
+    (weather.weather_condition_counts, weather_sql.WEATHER_CONDITION_COUNTS_SQL),
+    (weather.cascade_delete_astro, weather_sql.CASCADE_DELETE_ASTRO_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, fn, sql):
     assert _norm(fn(spark, sf001).collect()) == _norm(duck.sql(sql).fetchall())
