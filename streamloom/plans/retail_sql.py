@@ -279,3 +279,43 @@ SELECT customer_id, ts AS valid_from,
        lead(ts) OVER (PARTITION BY customer_id ORDER BY ts, "partition", "offset") IS NULL AS is_current
 FROM starts
 """
+
+SALES_BY_CATEGORY_MONTH_SQL = RETAIL_ROWS_SQL + """
+SELECT category, month, sales, revenue,
+       CASE WHEN n > 0 THEN CAST(CAST(sign(revenue) * ((2 * CAST(abs(revenue) * 100 AS HUGEINT) + n) // (2 * n))
+                                      AS DECIMAL(38, 2)) * 0.01 AS DECIMAL(18, 2)) END AS avg_price,
+       min_price, max_price
+FROM (SELECT category, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS sales,
+             sum(price) AS revenue, count(price) AS n, min(price) AS min_price, max(price) AS max_price
+      FROM sales_view GROUP BY 1, 2) t
+"""
+
+APPROX_HEAVY_HITTER_PRODUCTS_SQL = RETAIL_ROWS_SQL + """
+SELECT product_id, count(*) AS approx_count FROM sales WHERE product_id IS NOT NULL
+GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales WHERE product_id IS NOT NULL)
+"""
+
+REJECTS_BY_REASON_SQL = RETAIL_ROWS_SQL + """
+SELECT table_name, reason, count(*) AS rejected FROM (
+    SELECT 'customers' AS table_name, reason FROM checked_customers WHERE reason IS NOT NULL
+    UNION ALL SELECT 'products', reason FROM checked_products WHERE reason IS NOT NULL
+    UNION ALL SELECT 'sales', reason FROM checked_sales WHERE reason IS NOT NULL
+    UNION ALL SELECT 'customers', 'duplicate_key' FROM (
+        SELECT msg_id, first_value(msg_id) OVER (PARTITION BY customer_id ORDER BY "partition", "offset") AS f
+        FROM customers WHERE customer_id IS NOT NULL) k WHERE msg_id <> f
+    UNION ALL SELECT 'customers', 'duplicate_email' FROM (
+        SELECT msg_id, first_value(msg_id) OVER (PARTITION BY email ORDER BY "partition", "offset") AS f
+        FROM customers WHERE email IS NOT NULL) e WHERE msg_id <> f
+    UNION ALL SELECT 'sales', CASE WHEN p.product_id IS NULL THEN 'missing_product' ELSE 'missing_customer' END
+        FROM sales s
+        LEFT JOIN (SELECT DISTINCT product_id FROM products WHERE product_id IS NOT NULL) p ON s.product_id = p.product_id
+        LEFT JOIN (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL) c
+               ON s.customer_id = c.customer_id
+        WHERE p.product_id IS NULL OR c.customer_id IS NULL
+    UNION ALL SELECT 'customers', 'malformed' FROM cm WHERE j IS NULL
+    UNION ALL SELECT 'products', 'malformed' FROM pm WHERE j IS NULL
+    UNION ALL SELECT 'sales', 'malformed' FROM sm WHERE j IS NULL
+) t
+GROUP BY 1, 2
+"""

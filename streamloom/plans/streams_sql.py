@@ -81,3 +81,11 @@ SELECT k.m AS msg_id, k.ts AS broker_ts, decode(value) AS value FROM (
     GROUP BY value
 ) t
 """
+
+SALES_VS_WEATHER_DAILY_SQL = RETAIL_ROWS_SQL + ", " + WEATHER_CTES + """
+, wd AS (SELECT name, CAST(localtime AS DATE) AS day, avg(temperature) AS avg_temp, count(*) AS observations
+         FROM w WHERE name IS NOT NULL AND localtime IS NOT NULL GROUP BY 1, 2)
+, sd AS (SELECT city, sale_date AS day, count(*) AS sales, sum(price) AS revenue FROM sales_view GROUP BY 1, 2)
+SELECT sd.city, sd.day, sd.sales, sd.revenue, wd.avg_temp, wd.observations
+FROM sd JOIN wd ON sd.city = wd.name AND sd.day = wd.day
+"""

@@ -201,3 +201,76 @@ FROM (
 ) x
 GROUP BY 1
 """
+
+
+def _mismatch_conditions(schema, prefix: str = "$") -> list[str]:
+    """SQL conditions, one per declared leaf or struct, true when the JSON value
+    is present, not null, and of a kind the decoder cannot read into the type."""
+    from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
+    out = []
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}" if "-" not in f.name else f'{prefix}."{f.name}"'
+        kind = f"json_type(j, '{path}')"
+        if isinstance(f.dataType, StructType):
+            out.append(f"{kind} NOT IN ('OBJECT', 'NULL')")
+            out.extend(_mismatch_conditions(f.dataType, path))
+        elif isinstance(f.dataType, (IntegerType, LongType)):
+            t = "INTEGER" if isinstance(f.dataType, IntegerType) else "BIGINT"
+            out.append(f"({kind} <> 'NULL' AND NOT coalesce({kind} IN ('UBIGINT', 'BIGINT') "
+                       f"AND TRY_CAST(json_extract(j, '{path}') AS {t}) IS NOT NULL, false))")
+        elif isinstance(f.dataType, ArrayType):
+            out.append(f"{kind} NOT IN ('ARRAY', 'NULL')")
+    return out
+
+
+def _decode_status_sql() -> str:
+    from streamloom.domains import WEATHER_DOCUMENT
+    partial = " OR ".join(f"coalesce({c}, false)" for c in _mismatch_conditions(WEATHER_DOCUMENT))
+    return f"""
+WITH raw AS (
+    SELECT topic || ':' || "partition" || ':' || "offset" AS msg_id, "timestamp" AS broker_ts,
+           CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
+    FROM (SELECT *, decode(value) AS v FROM weather_topic)
+)
+SELECT msg_id, broker_ts,
+       CASE WHEN j IS NULL THEN 'malformed' WHEN {partial} THEN 'partial' ELSE 'ok' END AS parse_status,
+       {_text('$.location.name')} AS city, {_int('$.location.localtime_epoch', 'BIGINT')} AS localtime_epoch,
+       {_int('$.current.temperature')} AS temperature, {_int('$.current.precip')} AS precip,
+       {_int('$.current.humidity')} AS humidity, {_text('$.current.air_quality.pm2_5')} AS pm2_5,
+       {_text('$.current.astro.moon_phase')} AS moon_phase
+FROM raw
+"""
+
+
+DECODE_WEATHER_DOCUMENTS_SQL = _decode_status_sql()
+
+_NUMBER = "'\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'"
+
+CONFORM_WEATHER_TYPES_SQL = "WITH " + WEATHER_CTES + f"""
+SELECT table_name, msg_id, reason IS NULL AS accepted, reason FROM (
+    SELECT 'request' AS table_name, msg_id, CAST(NULL AS VARCHAR) AS reason FROM w
+    UNION ALL
+    SELECT 'datas', msg_id, NULL FROM w
+    UNION ALL
+    SELECT 'location', msg_id,
+           CASE WHEN abs(round(TRY_CAST(lat AS DECIMAL(38, 12)), 6)) >= 10000
+                     OR abs(round(TRY_CAST(lon AS DECIMAL(38, 12)), 6)) >= 10000
+                     OR (regexp_full_match(lat, {_NUMBER}) AND TRY_CAST(lat AS DECIMAL(38, 12)) IS NULL)
+                     OR (regexp_full_match(lon, {_NUMBER}) AND TRY_CAST(lon AS DECIMAL(38, 12)) IS NULL)
+                THEN 'overflow'
+                WHEN (lat IS NOT NULL AND TRY_CAST(lat AS DOUBLE) IS NULL)
+                     OR (lon IS NOT NULL AND TRY_CAST(lon AS DOUBLE) IS NULL) THEN 'not_numeric'
+                WHEN length(name) > 255 OR length(country) > 255 THEN 'too_long' END
+    FROM w
+    UNION ALL
+    SELECT 'current_air_quality', msg_id,
+           CASE WHEN {" OR ".join(f"abs(round({p}, 2)) >= 100000000" for p in _POLLUTANTS)} THEN 'overflow' END
+    FROM w
+    UNION ALL
+    SELECT 'current_astro', msg_id,
+           CASE WHEN abs(moon_illumination) >= 1000 THEN 'overflow' WHEN length(moon_phase) > 50 THEN 'too_long' END
+    FROM w
+    UNION ALL
+    SELECT 'current', msg_id, CASE WHEN length(wind_dir) > 10 THEN 'too_long' END FROM w
+) t
+"""

@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from streamloom.plans import archive, fetches, files, retail, retail_sql, weather, weather_sql
+from streamloom.plans import archive, fetches, files, retail, retail_sql, streams_sql, weather, weather_sql
 
 
 def _pdf(sf001, name):
@@ -88,6 +88,13 @@ def _norm(rows):
     (weather.temperature_anomalies, weather_sql.TEMPERATURE_ANOMALIES_SQL),
     (weather.weather_condition_counts, weather_sql.WEATHER_CONDITION_COUNTS_SQL),
     (weather.cascade_delete_astro, weather_sql.CASCADE_DELETE_ASTRO_SQL),
+    (weather.decode_weather_documents, weather_sql.DECODE_WEATHER_DOCUMENTS_SQL),
+    (weather.conform_weather_types, weather_sql.CONFORM_WEATHER_TYPES_SQL),
+    (retail.sales_by_category_month, retail_sql.SALES_BY_CATEGORY_MONTH_SQL),
+    (retail.approx_heavy_hitter_products, retail_sql.APPROX_HEAVY_HITTER_PRODUCTS_SQL),
+    (retail.rejects_by_reason, retail_sql.REJECTS_BY_REASON_SQL),
+    (retail.sales_vs_weather_daily, streams_sql.SALES_VS_WEATHER_DAILY_SQL),
+    (fetches.publish_weather_responses, fetches.PUBLISH_WEATHER_RESPONSES_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, duck, fn, sql):
     assert _norm(fn(spark, sf001).collect()) == _norm(duck.sql(sql).fetchall())
