@@ -319,3 +319,27 @@ SELECT table_name, reason, count(*) AS rejected FROM (
 ) t
 GROUP BY 1, 2
 """
+
+PRODUCT_DIMENSION_SQL = RETAIL_ROWS_SQL + """
+SELECT product_id, product_name, category, price, cost FROM latest_products
+"""
+
+CUSTOMER_DIMENSION_SQL = RETAIL_ROWS_SQL + """
+SELECT customer_id, customer_name, age, gender, email, city, country FROM latest_customers
+"""
+
+# Connected components by transitive closure over shared addresses: exact and
+# simple, and quadratic in a group's size, which is fine for a reference answer.
+CUSTOMER_IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE" + RETAIL_ROWS_SQL.replace("WITH", "", 1) + """
+, edges AS (
+    SELECT DISTINCT customer_id AS id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e
+    FROM customers WHERE customer_id IS NOT NULL AND email IS NOT NULL
+), pairs AS (
+    SELECT DISTINCT a.id AS a, b.id AS b FROM edges a JOIN edges b ON a.e = b.e
+), reach(a, b) AS (
+    SELECT a, b FROM pairs
+    UNION
+    SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a
+)
+SELECT a AS customer_id, min(b) AS cluster_id, count(DISTINCT b) AS cluster_size FROM reach GROUP BY a
+"""

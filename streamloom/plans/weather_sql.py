@@ -274,3 +274,10 @@ SELECT table_name, msg_id, reason IS NULL AS accepted, reason FROM (
     SELECT 'current', msg_id, CASE WHEN length(wind_dir) > 10 THEN 'too_long' END FROM w
 ) t
 """
+
+WEATHER_OBSERVATIONS_SQL = "WITH " + WEATHER_CTES + """
+SELECT msg_id, ts AS broker_ts, name, country, localtime, localtime_epoch, temperature, humidity, wind_speed,
+       wind_dir, precip, feelslike, observation_time, weather_descriptions, sunrise, sunset, moon_phase,
+       co, no2, o3, so2, pm2_5, pm10
+FROM w
+"""
