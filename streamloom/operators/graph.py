@@ -1,12 +1,17 @@
-"""Connected components of a bipartite graph, by iterated minimum labels.
+"""Connected components of a bipartite graph, by minimum labels with pointer jumping.
 
-Every left node starts labelled with its own id. One round gives each right
-node the smallest label among its left neighbours, then each left node the
-smallest label among its right neighbours. Labels only decrease, and a round
-that changes none ends the loop: every node then carries the smallest left id
-of its component. Rounds are joins and grouped minimums (combined per task
-before the shuffle, so a right node shared by a huge number of left nodes is
-cheap); the labels are checkpointed each round to keep the plan short.
+Every left node starts labelled with its own id. A round (1) gives each right
+node the smallest label among its left neighbours and each left node the
+smallest label among its right neighbours, then (2) replaces every label by
+the label of the node it names ("pointer jumping"), which halves the length of
+label chains, so a long chain of shared values needs a logarithmic number of
+rounds rather than one per link. Labels only decrease and always name a node of
+the same component; a round that changes none ends the loop, and every node
+then carries the smallest left id of its component.
+
+Rounds are joins and grouped minimums (combined per task before the shuffle,
+so a right node shared by a huge number of left nodes is cheap); labels are
+checkpointed each round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -24,9 +29,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     labels = edges.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
     while True:
         right_min = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("_r"))
-        fresh = edges.join(right_min, right).groupBy(left).agg(F.min("_r").alias("component")).checkpoint()
-        changed = fresh.join(labels.withColumnRenamed("component", "_old"), left).where(
+        spread = edges.join(right_min, right).groupBy(left).agg(F.min("_r").alias("_s"))
+        hop = spread.select(F.col(left).alias("_via"), F.col("_s").alias("_hop"))
+        jumped = (spread.join(hop, spread["_s"] == hop["_via"], "left")
+                        .select(left, F.least("_s", F.coalesce("_hop", "_s")).alias("component"))
+                        .checkpoint())
+        changed = jumped.join(labels.withColumnRenamed("component", "_old"), left).where(
             F.col("component") < F.col("_old")).count()
-        labels = fresh
+        labels = jumped
         if changed == 0:
             return labels

@@ -43,3 +43,14 @@ def test_last_marked_matches_python(spark):
                 last = t
             exp[(k, t)] = last
     assert got == exp
+
+
+def test_components_of_a_long_chain(spark):
+    from streamloom.operators.graph import bipartite_components
+    # made-up ids linked in one long chain through shared values, plus a separate pair
+    edges = [(f"c{i:03d}", f"e{i}") for i in range(60)] + [(f"c{i + 1:03d}", f"e{i}") for i in range(60)]
+    edges += [("z1", "x"), ("z2", "x")]
+    df = spark.createDataFrame(edges, "id string, v string")
+    got = {r.id: r.component for r in bipartite_components(df, "id", "v").collect()}
+    assert set(got.values()) == {"c000", "z1"}
+    assert sum(1 for v in got.values() if v == "c000") == 61
