@@ -86,15 +86,20 @@ class InterruptedSink:
     writes of that batch, so a recovery can be rehearsed on real data."""
 
     def __init__(self, inner: ParquetTables, batch_id: int, after: int, count_tables: set[str]):
+        import threading
         self.inner, self.batch_id, self.after, self.count_tables = inner, batch_id, after, count_tables
-        self.done = 0
+        self.started = 0
+        self.lock = threading.Lock()
 
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
-        if batch_id == self.batch_id and table in self.count_tables and self.done >= self.after:
-            raise OSError(f"simulated storage outage writing {table} in batch {batch_id}")
-        self.inner.write(df, table, batch_id)
+        # Writes of one level run concurrently: a write's turn is taken when it starts.
         if batch_id == self.batch_id and table in self.count_tables:
-            self.done += 1
+            with self.lock:
+                turn = self.started
+                self.started += 1
+            if turn >= self.after:
+                raise OSError(f"simulated storage outage writing {table} in batch {batch_id}")
+        self.inner.write(df, table, batch_id)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self.inner.read(spark, table)

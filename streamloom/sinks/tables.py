@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from streamloom.specs import TableSpec, children_of, write_order
+from streamloom.specs import TableSpec, children_of, write_levels
 
 log = logging.getLogger("streamloom.sinks")
 
@@ -114,36 +114,54 @@ def multi_table_write(
     sink,
     batch_id: int,
     on_error: str = "raise",
+    parallel: int = 4,
 ) -> list[dict]:
     """Write several tables derived from one batch, parents before children.
 
-    ``on_error="raise"`` stops at the first failure and raises
+    Tables are written level by level in foreign-key order; the tables of one
+    level do not refer to each other and are written as concurrent Spark jobs
+    (up to ``parallel``), so a bridge table is always written last.
+    ``on_error="raise"`` stops after the first level with a failure and raises
     ``TableWriteError`` so the batch is not committed. ``"continue"`` records
     the failure, skips every table that depends on the failed one, and goes on.
     Returns one outcome record per table.
     """
-    order = [t for t in write_order({n: specs[n] for n in tables})]
+    from concurrent.futures import ThreadPoolExecutor
+
+    levels = write_levels({n: specs[n] for n in tables})
     blocked: set[str] = set()
-    outcomes = []
-    for name in order:
-        if name in blocked:
-            outcomes.append({"table": name, "batch_id": batch_id, "status": "skipped"})
-            continue
+    outcomes: list[dict] = []
+
+    def write_one(name: str):
         try:
             sink.write(tables[name], name, batch_id)
-            outcomes.append({"table": name, "batch_id": batch_id, "status": "written"})
-        except Exception as exc:  # one table's failure is reported, never swallowed silently
-            log.error("batch %s: write to %s failed: %s", batch_id, name, exc)
-            if on_error == "raise":
+            return name, None
+        except Exception as exc:  # reported below, never swallowed silently
+            return name, exc
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for level in levels:
+            todo = [n for n in level if n not in blocked]
+            outcomes += [{"table": n, "batch_id": batch_id, "status": "skipped"} for n in level if n in blocked]
+            failed = []
+            for name, exc in pool.map(write_one, todo):
+                if exc is None:
+                    outcomes.append({"table": name, "batch_id": batch_id, "status": "written"})
+                    continue
+                log.error("batch %s: write to %s failed: %s", batch_id, name, exc)
+                outcomes.append({"table": name, "batch_id": batch_id, "status": "failed", "error": str(exc)})
+                failed.append((name, exc))
+            if failed and on_error == "raise":
+                name, exc = failed[0]
                 raise TableWriteError(name, batch_id, exc) from exc
-            outcomes.append({"table": name, "batch_id": batch_id, "status": "failed", "error": str(exc)})
-            stack = [name]
-            while stack:
-                parent = stack.pop()
-                for child, _ in children_of(specs, parent):
-                    if child in tables and child not in blocked:
-                        blocked.add(child)
-                        stack.append(child)
+            for name, _ in failed:
+                stack = [name]
+                while stack:
+                    parent = stack.pop()
+                    for child, _ in children_of(specs, parent):
+                        if child in tables and child not in blocked:
+                            blocked.add(child)
+                            stack.append(child)
     return outcomes
 
 

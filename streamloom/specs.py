@@ -83,6 +83,19 @@ def write_order(specs: Mapping[str, TableSpec]) -> list[str]:
     return done
 
 
+def write_levels(specs: Mapping[str, TableSpec]) -> list[list[str]]:
+    """Tables grouped by depth in the foreign-key graph: every table's parents
+    are in earlier groups, so the tables of one group can be written together."""
+    depth: dict[str, int] = {}
+    for name in write_order(specs):
+        parents = [fk.parent for fk in specs[name].foreign_keys if fk.parent in specs and fk.parent != name]
+        depth[name] = 1 + max((depth[p] for p in parents), default=-1)
+    levels: list[list[str]] = [[] for _ in range(max(depth.values(), default=-1) + 1)]
+    for name in write_order(specs):
+        levels[depth[name]].append(name)
+    return levels
+
+
 def children_of(specs: Mapping[str, TableSpec], parent: str) -> Iterable[tuple[str, ForeignKey]]:
     """(child table, foreign key) pairs that refer to ``parent``."""
     for name, spec in specs.items():
