@@ -296,13 +296,13 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, revenue, average, minimum and maximum sale amount by category and month."""
-    v = sales_view(spark, data_dir)
-    agg = v.groupBy("category", F.trunc("sale_date", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue"), F.count("price").alias("_n"),
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
-    avg = F.round(F.col("revenue") / F.col("_n"), 2)
-    return agg.select("category", "month", "sales", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
-                      F.when(F.col("_n") > 0, avg).cast("decimal(18,2)").alias("avg_price"),
+    from streamloom.operators.views import summarize
+    agg = summarize(sales_view(spark, data_dir), ["category"], {"price": ["sum", "count", "min", "max"]},
+                    time_col="sale_date", grain="month", bucket_name="month")
+    avg = F.round(F.col("sum_price") / F.col("count_price"), 2)
+    return agg.select("category", "month", F.col("rows").alias("sales"),
+                      F.col("sum_price").cast("decimal(28,2)").alias("revenue"),
+                      F.when(F.col("count_price") > 0, avg).cast("decimal(18,2)").alias("avg_price"),
                       F.col("min_price").cast("decimal(18,2)"), F.col("max_price").cast("decimal(18,2)"))
 
 

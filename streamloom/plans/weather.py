@@ -296,11 +296,13 @@ def dedupe_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weather_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation count and temperature, humidity and pm2.5 statistics per city and local day."""
+    from streamloom.operators.views import summarize
     o = observations(spark, data_dir).where("name IS NOT NULL AND localtime IS NOT NULL")
-    return o.groupBy("name", F.to_date("localtime").alias("day")).agg(
-        F.count(F.lit(1)).alias("observations"), F.avg("temperature").alias("avg_temp"),
-        F.min("temperature").alias("min_temp"), F.max("temperature").alias("max_temp"),
-        F.avg("humidity").alias("avg_humidity"), F.max("pm2_5").alias("max_pm2_5"))
+    s = summarize(o, ["name"], {"temperature": ["avg", "min", "max"], "humidity": ["avg"], "pm2_5": ["max"]},
+                  time_col="localtime", grain="day", bucket_name="day")
+    return s.select("name", "day", F.col("rows").alias("observations"), F.col("avg_temperature").alias("avg_temp"),
+                    F.col("min_temperature").alias("min_temp"), F.col("max_temperature").alias("max_temp"),
+                    F.col("avg_humidity"), F.col("max_pm2_5"))
 
 
 def city_latest_observation(spark: SparkSession, data_dir: str) -> DataFrame:

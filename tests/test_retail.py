@@ -115,3 +115,9 @@ def test_latest_per_key_by_broker_time(spark):
     latest = {r.product_id: r.price for r in
               C.latest_per_key(rows, ["product_id"], ["broker_ts", "partition", "offset"], ["price"]).collect()}
     assert latest == {"1": Decimal("2.00"), "2": Decimal("3.00")}
+
+
+def test_not_null_rules_from_spec(spark):
+    rows = sale_rows(messages(spark, SALE_VALUES + ['{"sale_id": 9, "product_id": null, "customer_id": 1}']))
+    got = {r.msg_id: r.reason for r in C.check_not_null(rows, SALES).collect()}
+    assert got["t:0:5"] == "null_product_id" and got["t:0:1"] == "null_sale_date" and got["t:0:0"] is None
