@@ -211,7 +211,7 @@ DATAS = TableSpec(
                   ForeignKey("current_id", "current", "current_id")),
 )
 
-# Listed in the order the reference job emits them; write order comes from the foreign keys.
+# Listed in the order the weather split emits them; write order comes from the foreign keys.
 WEATHER_SPECS = {
     "request": REQUEST, "location": LOCATION, "current": CURRENT,
     "current_air_quality": CURRENT_AIR_QUALITY, "current_astro": CURRENT_ASTRO, "datas": DATAS,
