@@ -36,12 +36,25 @@ class TopicSource:
     options: dict[str, str] = field(default_factory=dict)
 
 
+def kafka_options(source: TopicSource, starting: str = "earliest", max_per_trigger: int | None = None,
+                  streaming: bool = True) -> dict[str, str]:
+    """Options for Spark's Kafka source: the caller's connection options, the
+    starting offsets and, for streams, the per-trigger message bound."""
+    opts = {"startingOffsets": starting, **source.options}
+    if streaming and max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    missing = {"kafka.bootstrap.servers"} - set(opts)
+    if missing or not ({"subscribe", "subscribePattern", "assign"} & set(opts)):
+        raise ValueError("a Kafka topic needs kafka.bootstrap.servers and one of subscribe, subscribePattern, assign")
+    return opts
+
+
 def read_topic(spark: SparkSession, source: TopicSource | str) -> DataFrame:
     """Batch read of a whole topic in broker shape."""
     src = TopicSource(source) if isinstance(source, str) else source
     if src.format == "kafka":
-        reader = spark.read.format("kafka").option("startingOffsets", "earliest")
-        return reader.options(**src.options).load().select(*BROKER_SCHEMA.fieldNames())
+        reader = spark.read.format("kafka").options(**kafka_options(src, streaming=False))
+        return reader.load().select(*BROKER_SCHEMA.fieldNames())
     return spark.read.schema(BROKER_SCHEMA).parquet(src.path)
 
 
@@ -58,9 +71,7 @@ def topic_source(
     """
     src = TopicSource(source) if isinstance(source, str) else source
     if src.format == "kafka":
-        reader = spark.readStream.format("kafka").option("startingOffsets", starting).options(**src.options)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        reader = spark.readStream.format("kafka").options(**kafka_options(src, starting, max_per_trigger))
         return reader.load().select(*BROKER_SCHEMA.fieldNames())
     reader = spark.readStream.schema(BROKER_SCHEMA)
     if max_per_trigger:

@@ -138,3 +138,15 @@ def test_messages_and_struct_helpers(spark):
     assert struct_flatten(nested, "s", drop=["y"], keep=["id"]).columns == ["id", "x"]
     both = concat_sources(spark.createDataFrame([(1,)], "a int"), spark.createDataFrame([(1, "z")], "a int, c string"))
     assert sorted(both.collect(), key=repr) == sorted([(1, None), (1, "z")], key=repr)
+
+
+def test_kafka_options_are_built_and_checked():
+    # No broker or Kafka connector is available here: only the options are checked.
+    from streamloom.sources.topics import TopicSource, kafka_options
+    src = TopicSource(format="kafka", options={"kafka.bootstrap.servers": "broker:9092", "subscribe": "weather-topic"})
+    assert kafka_options(src, max_per_trigger=500) == {
+        "startingOffsets": "earliest", "kafka.bootstrap.servers": "broker:9092", "subscribe": "weather-topic",
+        "maxOffsetsPerTrigger": "500"}
+    assert "maxOffsetsPerTrigger" not in kafka_options(src, max_per_trigger=500, streaming=False)
+    with pytest.raises(ValueError):
+        kafka_options(TopicSource(format="kafka", options={"subscribe": "t"}))
