@@ -77,17 +77,62 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rules
 
+def load_with_quarantine(checked: DataFrame, table: str, verdict: list[str], job: str) -> DataFrame:
+    """Load checked rows: accepted ones into ``table``, rejected ones with their
+    reason and the whole row as JSON (``payload``) into ``quarantine``, so they
+    can be corrected and resubmitted. Returns the ``verdict`` columns of both,
+    read back from what was written."""
+    from streamloom import session
+    from streamloom.sinks.tables import ParquetTables
+    spark = checked.sparkSession
+    tables = ParquetTables(session.run_dir(spark, job) + "/tables")
+    row_cols = [c for c in checked.columns if c not in ("accepted", "reason")]
+    checked = checked.persist()
+    try:
+        tables.write(checked.where("accepted"), table, 0)
+        rejected = checked.where("NOT accepted").withColumn("payload", F.to_json(F.struct(*row_cols)))
+        tables.write(rejected, "quarantine", 0)
+    finally:
+        checked.unpersist()
+    written = tables.read(spark, table).select(*verdict)
+    return written.unionByName(tables.read(spark, "quarantine").select(*verdict))
+
+
+def checked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_predicates(customers(spark, data_dir), CUSTOMERS)
+
+
+def checked_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_predicates(products(spark, data_dir), PRODUCTS)
+
+
+def checked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.check_predicates(sales(spark, data_dir), SALES)
+
+
+def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with ``product_found``, ``customer_found`` and the first missing reference."""
+    return C.check_foreign_keys(sales(spark, data_dir), [
+        ("product_id", products(spark, data_dir), "product_id", "missing_product"),
+        ("customer_id", customers(spark, data_dir), "customer_id", "missing_customer"),
+    ]).withColumnsRenamed({"product_id_found": "product_found", "customer_id_found": "customer_found"})
+
+
 def check_customer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared customers rules; the first failing rule is the reason."""
-    return C.check_predicates(customers(spark, data_dir), CUSTOMERS).select("msg_id", "customer_id", "accepted", "reason")
+    """Declared customers rules; the first failing rule is the reason. Accepted
+    rows load, rejected rows go to quarantine."""
+    return load_with_quarantine(checked_customers(spark, data_dir), "customers",
+                                ["msg_id", "customer_id", "accepted", "reason"], "customer_rules")
 
 
 def check_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_predicates(products(spark, data_dir), PRODUCTS).select("msg_id", "product_id", "accepted", "reason")
+    return load_with_quarantine(checked_products(spark, data_dir), "products",
+                                ["msg_id", "product_id", "accepted", "reason"], "product_rules")
 
 
 def check_sale_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_predicates(sales(spark, data_dir), SALES).select("msg_id", "sale_id", "accepted", "reason")
+    return load_with_quarantine(checked_sales(spark, data_dir), "sales",
+                                ["msg_id", "sale_id", "accepted", "reason"], "sale_rules")
 
 
 def customer_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +148,10 @@ def customer_email_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's product and customer reference checked against the whole topics."""
-    checked = C.check_foreign_keys(sales(spark, data_dir), [
-        ("product_id", products(spark, data_dir), "product_id", "missing_product"),
-        ("customer_id", customers(spark, data_dir), "customer_id", "missing_customer"),
-    ])
-    return checked.select("msg_id", "sale_id", "product_id_found", "customer_id_found", "reason") \
-        .withColumnsRenamed({"product_id_found": "product_found", "customer_id_found": "customer_found"})
+    """Each sale's product and customer reference checked against the whole topics;
+    orphans are kept with their payload in quarantine for resubmission."""
+    return load_with_quarantine(orphan_check(spark, data_dir), "sales", ["msg_id", "sale_id", "product_found", "customer_found", "reason"],
+                                "sale_orphans")
 
 
 def conform_retail_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,12 +212,12 @@ def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.where(~F.col("accepted")).select(F.lit(table_name).alias("table_name"), "reason")
 
     parts = [
-        rejected(check_customer_rules(spark, data_dir), "customers"),
-        rejected(check_product_rules(spark, data_dir), "products"),
-        rejected(check_sale_rules(spark, data_dir), "sales"),
+        rejected(checked_customers(spark, data_dir), "customers"),
+        rejected(checked_products(spark, data_dir), "products"),
+        rejected(checked_sales(spark, data_dir), "sales"),
         rejected(customer_key_check(spark, data_dir), "customers"),
         rejected(customer_email_unique(spark, data_dir), "customers"),
-        rejected(sale_orphans(spark, data_dir), "sales"),
+        rejected(orphan_check(spark, data_dir), "sales"),
     ]
     for name, t in (("customers", "customer_topic"), ("products", "product_topic"), ("sales", "sale_topic")):
         parts.append(malformed_rows(topic(spark, data_dir, t), name).select("table_name", "reason"))
