@@ -367,12 +367,12 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str, support: fl
     return counts.where(F.col("approx_count") >= n * F.lit(support))
 
 
-def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales published before their product or customer, and the wait for the parent."""
-    s = sales(spark, data_dir)
-    pf = products(spark, data_dir).groupBy("product_id").agg(F.min("broker_ts").alias("product_first_ts"))
-    cf = customers(spark, data_dir).groupBy("customer_id").agg(F.min("broker_ts").alias("customer_first_ts"))
-    j = s.join(pf, "product_id", "left").join(cf, "customer_id", "left")
+def late_parents(sales_rows: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+    """Sales published before their product or customer record, with the parents'
+    first broker times and the wait in whole seconds."""
+    pf = product_rows.groupBy("product_id").agg(F.min("broker_ts").alias("product_first_ts"))
+    cf = customer_rows.groupBy("customer_id").agg(F.min("broker_ts").alias("customer_first_ts"))
+    j = sales_rows.join(pf, "product_id", "left").join(cf, "customer_id", "left")
     late_p = F.coalesce(F.col("product_first_ts") > F.col("broker_ts"), F.lit(False))
     late_c = F.coalesce(F.col("customer_first_ts") > F.col("broker_ts"), F.lit(False))
     parent_ts = F.greatest("product_first_ts", "customer_first_ts")
@@ -382,6 +382,56 @@ def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.floor(wait / F.lit(1000000)).cast("bigint").alias("wait_seconds"))
 
 
+def parked_load(spark: SparkSession, data_dir: str, chunks: int = 3):
+    """Load sales, products and customers as one stream in broker-time order,
+    holding each sale in ``parked`` until both its parents have arrived.
+    Returns the tables: ``sales`` (with ``parked_at``/``loaded_at`` batch ids),
+    ``parked`` (one snapshot per batch), ``product_keys``, ``customer_keys``."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from streamloom import session
+    from streamloom.plans.common import table_path
+    from streamloom.sinks.tables import ParquetTables
+    from streamloom.sources.topics import BROKER_SCHEMA, stage_topics_in_time_order, topic_source
+    from streamloom.streaming.jobs import parking_handler
+    from streamloom.streaming.runner import run_available
+    session.prepare(spark)
+    root = session.run_dir(spark, "parked_load")
+    tables = ParquetTables(root + "/tables")
+    empty = spark.createDataFrame([], BROKER_SCHEMA)
+    parked_schema = sale_rows(empty).withColumn("parked_at", F.lit(0).cast("bigint")).schema
+    tables.create(spark, "parked", parked_schema)
+    tables.setup(spark, {"sales": StructType(parked_schema.fields + [StructField("loaded_at", LongType())]),
+                         "product_keys": "product_id string, broker_ts timestamp",
+                         "customer_keys": "customer_id string, broker_ts timestamp"})
+    paths = [table_path(data_dir, t) for t in ("sale_topic", "product_topic", "customer_topic")]
+    stage_topics_in_time_order(spark, paths, root + "/topic", chunks)
+    run_available(topic_source(spark, root + "/topic", max_per_trigger=1),
+                  parking_handler(tables, sale_rows, product_rows, customer_rows), root + "/checkpoint")
+    return tables
+
+
+def still_parked(spark: SparkSession, tables) -> DataFrame:
+    """Sales held in the last ``parked`` snapshot (earlier snapshots are history)."""
+    snaps = spark.read.parquet(tables.path("parked"))
+    last = snaps.agg(F.max("write_batch")).first()[0]
+    return snaps.where(F.col("write_batch") == last).drop("write_batch")
+
+
+def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that arrived before their product or customer record, and how long
+    they waited.
+
+    The three topics are loaded as one stream in broker-time order (``parked_load``):
+    sales whose parents are not there yet are held and loaded once both have
+    arrived. The waits are computed from what that load stored: every sale it
+    saw and the broker times of the parent records it saw.
+    """
+    tables = parked_load(spark, data_dir)
+    seen = tables.read(spark, "sales").drop("loaded_at").unionByName(still_parked(spark, tables))
+    return late_parents(seen, tables.read(spark, "product_keys"), tables.read(spark, "customer_keys"))
+
+
 def sales_vs_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per customer city beside that city's daily weather."""
     from streamloom.plans.weather import weather_by_city_day

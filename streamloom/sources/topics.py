@@ -133,7 +133,15 @@ def stage_topic(
 def stage_topic_in_time_order(spark: SparkSession, table_path: str, folder: str, chunks: int) -> None:
     """Publish a stored topic in ``chunks`` consecutive broker-time slices, one
     after the other, so a file-by-file stream reads them in time order."""
-    df = read_topic(spark, table_path).withColumn("_t", F.unix_micros("timestamp").cast("double"))
+    stage_topics_in_time_order(spark, [table_path], folder, chunks)
+
+
+def stage_topics_in_time_order(spark: SparkSession, table_paths: list[str], folder: str, chunks: int) -> None:
+    """Publish several stored topics together in ``chunks`` consecutive
+    broker-time slices, one after the other, so a file-by-file stream reads
+    their messages interleaved in time order."""
+    df = concat_sources(*[read_topic(spark, p) for p in table_paths])
+    df = df.withColumn("_t", F.unix_micros("timestamp").cast("double"))
     probs = [i / chunks for i in range(1, chunks)]
     bounds = df.approxQuantile("_t", probs, 0.0) if probs else []
     edges = [None] + bounds + [None]

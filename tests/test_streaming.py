@@ -168,3 +168,16 @@ def test_current_state_merge(spark, small_dir):
     state = {r.customer_id: r for r in streams.customers_current_state(spark, small_dir).collect()}
     assert len(state) == 15
     assert state["0"].versions == 3 and state["0"].city == "C2"
+
+
+def test_parked_sales_load_once_their_parents_arrive(spark, small_dir):
+    from streamloom.plans import retail
+    tables = retail.parked_load(spark, small_dir, chunks=3)
+    loaded = tables.read(spark, "sales").collect()
+    parked = retail.still_parked(spark, tables).collect()
+    # every sale is either loaded exactly once or still waiting; product 3 never arrives
+    assert len(loaded) + len(parked) == 30 and len({r.msg_id for r in loaded}) == len(loaded)
+    assert {r.product_id for r in parked} == {"3"}
+    assert any(r.loaded_at > r.parked_at for r in loaded)  # some sales waited for a later batch
+    late = retail.late_parent_sales(spark, small_dir).collect()
+    assert late and all(r.wait_seconds > 0 for r in late)
