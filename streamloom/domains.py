@@ -90,7 +90,7 @@ CUSTOMERS = TableSpec(
         Rule("null_key", "customer_id IS NULL"),
         Rule("null_name", "customer_name IS NULL"),
         Rule("age_negative", "age < 0"),
-        Rule("bad_gender", "gender NOT IN ('Male', 'Female', 'Other')"),
+        Rule("bad_gender", "gender NOT IN (" + ", ".join(f"'{g}'" for g in GENDERS) + ")"),
         Rule("too_long", "char_length(customer_id) > 255 OR char_length(customer_name) > 255 OR "
              "char_length(email) > 255 OR char_length(city) > 255 OR char_length(country) > 255 OR "
              "char_length(gender) > 10"),
