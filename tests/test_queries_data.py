@@ -249,3 +249,43 @@ def test_pollution_episodes_match_python(spark, sf001):
                 run = []
     got = {tuple(r) for r in weather.pollution_episodes(spark, sf001, bucket_seconds=3600).collect()}
     assert got == exp
+
+
+def test_publish_sales_files_matches_typed_rows(spark, sf001):
+    typed = {(r.file, r.line_no): r for r in files.read_sale_csv(spark, sf001).collect()}
+    msgs = files.publish_sales_files(spark, sf001).collect()
+    assert len(msgs) == len(typed)
+    for m in msgs:
+        row, doc = typed[(m.file, m.line_no)], json.loads(m.value)
+        assert list(doc) == files.SALE_FILE_FIELDS
+        assert doc["sale_id"] == row.sale_id and doc["quantity"] == row.quantity and doc["channel"] == row.channel
+        assert (doc["price"] is None and row.price is None) or Decimal(str(doc["price"])) == row.price
+        if row.sale_id is not None:
+            assert m.key == str(row.sale_id)
+
+
+def test_batch_audit_counts_every_message(spark, sf001):
+    from streamloom.plans import streams
+    audit = streams.batch_audit(spark, sf001).collect()
+    per_job = defaultdict(int)
+    for r in audit:
+        per_job[r.job] += r.rows
+        assert r.written == (r.rows > 0) and r.preview_rows == min(r.rows, 20) and r.rows <= 1000
+    sizes = {"sales": "sale_topic", "customers": "customer_topic", "products": "product_topic",
+             "raw_archive": "archive_topic"}
+    assert dict(per_job) == {job: len(_pdf(sf001, t)) for job, t in sizes.items()}
+
+
+def test_http_sweep_records_one_outcome_per_city(spark, sf001):
+    rows = fetches.http_fetch_weather(spark, sf001).collect()
+    assert len(rows) == len(_pdf(sf001, "watch_cities"))
+    assert all((r.status is None) == (r.error is not None) for r in rows)
+
+
+def test_city_clusters_and_forecast_shapes(spark, sf001):
+    from streamloom.plans import models
+    clusters = models.kmeans_city_climate(spark, sf001, k=4).collect()
+    assert len({r.name for r in clusters}) == len(clusters) and {r.cluster for r in clusters} <= set(range(4))
+    fc = models.forecast_daily_revenue(spark, sf001).collect()
+    per = Counter(r.category for r in fc)
+    assert per and set(per.values()) == {7} and all(r.forecast_revenue >= 0 for r in fc)
