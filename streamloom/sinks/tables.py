@@ -77,32 +77,61 @@ class JdbcTables:
     specs: Mapping[str, TableSpec] = field(default_factory=dict)
     key: str = "msg_id"
 
+    @staticmethod
+    def quoted(table: str) -> str:
+        """Table names are quoted: some (``current``) are reserved words in SQL."""
+        return '"' + table.replace('"', '""') + '"'
+
     def _reader(self, spark: SparkSession, table: str):
-        return spark.read.format("jdbc").options(**self.options).option("dbtable", table)
+        return spark.read.format("jdbc").options(**self.options).option("dbtable", self.quoted(table))
 
     def setup(self, spark: SparkSession, specs: Mapping[str, TableSpec], reset: bool = False) -> None:
         """Create the tables from their specs; ``reset`` drops and recreates them."""
         for name, spec in specs.items():
             empty = spark.createDataFrame([], spec.schema())
-            writer = empty.write.format("jdbc").options(**self.options).option("dbtable", name)
+            writer = empty.write.format("jdbc").options(**self.options).option("dbtable", self.quoted(name))
             types = ", ".join(filter(None, ["`msg_id` VARCHAR(200)", spec.jdbc_column_types()]))
             if types:
                 writer = writer.option("createTableColumnTypes", types)
             writer.mode("overwrite" if reset else "ignore").save()
 
+    @staticmethod
+    def portable(df: DataFrame) -> DataFrame:
+        """Arrays, maps and structs as JSON text, timestamps without zone as
+        timestamps: types every JDBC dialect can store."""
+        from pyspark.sql.types import ArrayType, MapType, TimestampNTZType
+        cols = []
+        for f in df.schema.fields:
+            if isinstance(f.dataType, (ArrayType, MapType, StructType)):
+                cols.append(F.to_json(F.col(f.name)).alias(f.name))
+            elif isinstance(f.dataType, TimestampNTZType):
+                cols.append(F.col(f.name).cast("timestamp").alias(f.name))
+            else:
+                cols.append(F.col(f.name))
+        return df.select(*cols)
+
+    def _append(self, df: DataFrame, table: str) -> None:
+        df.write.format("jdbc").options(**self.options).option("dbtable", self.quoted(table)).mode("append").save()
+
     def write(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Append rows whose key is not stored yet, so a replay adds nothing.
 
         The stored keys are read once and the new rows materialised before the
         append, because the append changes the table being read.
         """
+        df = self.portable(df)
         try:
             stored = self._reader(df.sparkSession, table).load().select(self.key)
-        except Exception:  # the table does not exist yet: the append creates it
-            df.write.format("jdbc").options(**self.options).option("dbtable", table).mode("append").save()
+        except AnalysisException:
+            stored = None
+        except Exception as exc:  # the database reports a missing table in its own words
+            if "not exist" not in str(exc).lower():
+                raise
+            stored = None
+        if stored is None:  # the table does not exist yet: the append creates it
+            self._append(df, table)
             return
-        fresh = df.join(stored, self.key, "left_anti").checkpoint(eager=True)
-        fresh.write.format("jdbc").options(**self.options).option("dbtable", table).mode("append").save()
+        self._append(df.join(stored, self.key, "left_anti").checkpoint(eager=True), table)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self._reader(spark, table).load()

@@ -150,3 +150,27 @@ def test_kafka_options_are_built_and_checked():
     assert "maxOffsetsPerTrigger" not in kafka_options(src, max_per_trigger=500, streaming=False)
     with pytest.raises(ValueError):
         kafka_options(TopicSource(format="kafka", options={"subscribe": "t"}))
+
+
+def test_weather_job_into_derby_survives_a_replay(spark):
+    import json
+
+    from streamloom.sources.topics import topic_publish, topic_source
+    from streamloom.streaming.jobs import weather_handler
+    from streamloom.streaming.runner import run_available
+    from tests.conftest import messages
+    from tests.test_weather import DOC
+
+    root = tempfile.mkdtemp(prefix="wxjdbc-")
+    docs = [json.dumps(DOC), json.dumps(DOC), "[1]", json.dumps(dict(DOC, current=None))]
+    topic_publish(messages(spark, docs, topic="weather-topic"), root + "/topic")
+    opts = {"url": f"jdbc:derby:{root}/db;create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    sink = JdbcTables(opts)
+    run_available(topic_source(spark, root + "/topic"), weather_handler(sink), root + "/ck1")
+    # a second run with a fresh checkpoint replays every batch: keyed appends add nothing
+    run_available(topic_source(spark, root + "/topic"), weather_handler(sink), root + "/ck2")
+    counts = {t: sink.read(spark, t).count() for t in WEATHER_SPECS}
+    assert counts == {t: 3 for t in WEATHER_SPECS}
+    assert sink.read(spark, "rejects").count() == 1
+    icons = sink.read(spark, "current").where("weather_icons IS NOT NULL").first().weather_icons
+    assert json.loads(icons) == ["i.png"]
