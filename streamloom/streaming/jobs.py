@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamloom.domains import WEATHER_SPECS
+from streamloom.specs import Col, TableSpec
 from streamloom.functions.keys import key_fallback
 from streamloom.functions.json import envelope_decode
 from streamloom.plans.retail import customer_rows, malformed_rows, product_rows, sale_rows
@@ -23,6 +24,8 @@ from streamloom.sinks.tables import multi_table_write
 from streamloom.streaming.runner import AUDIT_TABLE, batch_audit
 
 REJECTS = "rejects"
+# The quarantine of malformed messages: no keys, no links to other tables.
+REJECTS_SPEC = TableSpec("rejects", (Col("reason", "string"), Col("payload", "string"), Col("broker_ts", "timestamp")))
 
 
 def raw_rows(messages: DataFrame) -> DataFrame:
@@ -70,8 +73,9 @@ def weather_handler(sink, on_error: str = "raise") -> Callable[[DataFrame, int],
         try:
             n, audit = batch_audit(decoded.select("msg_id", "parse_status"), batch_id, "weather")
             if n > 0:
-                sink.write(rejects_of_decoded(decoded), REJECTS, batch_id)
-                multi_table_write(split_weather(decoded), WEATHER_SPECS, sink, batch_id, on_error)
+                # Rejects have no links, so they are written with the first level of tables.
+                tables = {**split_weather(decoded), REJECTS: rejects_of_decoded(decoded)}
+                multi_table_write(tables, {**WEATHER_SPECS, REJECTS: REJECTS_SPEC}, sink, batch_id, on_error)
             # The audit record is written last: it marks the batch as complete.
             sink.write(audit, AUDIT_TABLE, batch_id)
         finally:
