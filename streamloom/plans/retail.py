@@ -206,25 +206,41 @@ def _delete_report(before: dict, after: dict) -> DataFrame:
                       "rows_after")
 
 
+def _rule_and_malformed_reasons(messages: DataFrame, schema, spec, table_name: str, prepare=None) -> DataFrame:
+    """One decode of a topic: ``malformed`` for messages that are not one JSON
+    object, else the first failing declared rule (NULL when none)."""
+    d = decode_messages(messages, schema)
+    if prepare is not None:
+        d = prepare(d)
+    reason = F.when(F.col("parse_status") == "malformed", F.lit("malformed")).otherwise(C.first_failing(spec.rules))
+    return d.select(F.lit(table_name).alias("table_name"), reason.alias("reason"))
+
+
 def rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each rule rejected, per table, across the retail loads."""
+    """How many rows each rule rejected, per table, across the retail loads.
+
+    Declared rules and malformed messages come from one decode per topic; the
+    key, e-mail and foreign-key checks add their own rejections.
+    """
+    def sale_types(d: DataFrame) -> DataFrame:
+        return d.withColumn("sale_date", parse_date("sale_date"))
+
     def rejected(df: DataFrame, table_name: str) -> DataFrame:
         return df.where(~F.col("accepted")).select(F.lit(table_name).alias("table_name"), "reason")
 
     parts = [
-        rejected(checked_customers(spark, data_dir), "customers"),
-        rejected(checked_products(spark, data_dir), "products"),
-        rejected(checked_sales(spark, data_dir), "sales"),
+        _rule_and_malformed_reasons(topic(spark, data_dir, "customer_topic"), CUSTOMER_RECORD, CUSTOMERS, "customers"),
+        _rule_and_malformed_reasons(topic(spark, data_dir, "product_topic"), PRODUCT_RECORD, PRODUCTS, "products"),
+        _rule_and_malformed_reasons(topic(spark, data_dir, "sale_topic"), SALE_RECORD, SALES, "sales", sale_types),
         rejected(customer_key_check(spark, data_dir), "customers"),
         rejected(customer_email_unique(spark, data_dir), "customers"),
         rejected(orphan_check(spark, data_dir), "sales"),
     ]
-    for name, t in (("customers", "customer_topic"), ("products", "product_topic"), ("sales", "sale_topic")):
-        parts.append(malformed_rows(topic(spark, data_dir, t), name).select("table_name", "reason"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return out.where(F.col("reason").isNotNull()).groupBy("table_name", "reason").agg(
+        F.count(F.lit(1)).alias("rejected"))
 
 
 # ---------------------------------------------------------------- views and reports
