@@ -1,6 +1,6 @@
 """Column-level helpers: message identity, generated keys, JSON and text parsing."""
 
-from streamloom.functions.keys import key_fallback, msg_id, surrogate_key
+from streamloom.functions.keys import key_fallback, msg_id, row_identity, surrogate_key
 from streamloom.functions.parsing import (
     parse_clock_text,
     parse_clock_timestamp,
@@ -12,14 +12,18 @@ from streamloom.functions.parsing import (
 from streamloom.functions.json import (
     envelope_decode,
     json_decode,
+    json_decode_nested,
     json_encode,
     parse_status,
     reject_reason,
+    struct_flatten,
+    to_messages,
 )
 
 __all__ = [
     "envelope_decode",
     "json_decode",
+    "json_decode_nested",
     "json_encode",
     "key_fallback",
     "msg_id",
@@ -31,5 +35,8 @@ __all__ = [
     "parse_measures",
     "parse_status",
     "reject_reason",
+    "row_identity",
+    "struct_flatten",
     "surrogate_key",
+    "to_messages",
 ]

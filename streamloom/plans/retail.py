@@ -279,7 +279,9 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
     per = view.groupBy("product_id", "category").agg(
         F.sum("price").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("sales"))
-    total = view.agg(F.sum("price")).scalar()
+    # The total of the per-product revenues is the total revenue; computing it from
+    # the same aggregate lets Spark reuse that aggregate's shuffle for the subquery.
+    total = per.agg(F.sum("revenue")).scalar()
     top = per.orderBy(F.col("revenue").desc_nulls_last(), "product_id").limit(k)
     w = Window.orderBy(F.col("revenue").desc_nulls_last(), "product_id")
     return top.select(F.row_number().over(w).alias("rank"), "product_id", "category",
@@ -378,8 +380,8 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str, support: fl
     one row per task; the total is a scalar subquery over the same scan.
     """
     s = sales(spark, data_dir).where(F.col("product_id").isNotNull())
-    n = s.agg(F.count(F.lit(1))).scalar()
     counts = s.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_count"))
+    n = counts.agg(F.sum("approx_count")).scalar()
     return counts.where(F.col("approx_count") >= n * F.lit(support))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streamloom.domains import WEATHER_SPECS
 from streamloom.plans.files import SALE_FILE_SCHEMA, sale_file_rows
-from streamloom.sinks.tables import JdbcTables, ParquetTables, TableWriteError, multi_table_write
+from streamloom.sinks.tables import JdbcTables, ParquetTables, TableWriteError, multi_table_write, table_setup
 from streamloom.sources.csv_files import csv_scan
 from streamloom.sources.http import http_fetch, response_outcome
 from streamloom.specs import TableSpec, Col
@@ -58,7 +58,7 @@ def test_jdbc_append_on_embedded_derby(spark):
     opts = {"url": f"jdbc:derby:{db};create=true", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     spec = TableSpec("things", (Col("name", "string", True, 20), Col("n", "int")))
     sink = JdbcTables(opts, {"things": spec})
-    sink.setup(spark, {"things": spec})
+    table_setup(spark, {"things": spec}, sink)
     df = spark.createDataFrame([("m1", "a", 1), ("m2", "b", None)], "msg_id string, name string, n int")
     sink.write(df, "things", 0)
     sink.write(df, "things", 0)  # replayed batch: nothing new
