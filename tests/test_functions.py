@@ -68,6 +68,7 @@ def test_key_fallback(spark):
 
 def test_json_decode_status_and_values(spark):
     schema = StructType.fromDDL("id string, age int, nested struct<x: int, y: string>, price decimal(18,2)")
+    # Made-up payloads, some deliberately truncated or of the wrong JSON kind.
     values = [
         '{"id": 37434, "age": 25, "nested": {"x": 1, "y": "a"}, "price": 1.005}',
         '{"id": 12.0, "age": 25.0}',            # float into an integer field: partial
@@ -88,6 +89,7 @@ def test_json_decode_status_and_values(spark):
 
 
 def test_reject_reason(spark):
+    # Made-up message values, several deliberately broken.
     values = [None, "", "  \t", "[1]", "7", '"s"', "null", '{"a": 1', "nope", '{"a": 1}']
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = [r[0] for r in df.select(J.reject_reason("value")).collect()]

@@ -55,6 +55,7 @@ def test_primary_key_and_unique_email(spark):
     assert uq == {"t:0:0": None, "t:0:1": None, "t:0:4": "duplicate_email", "t:0:5": None, "t:0:6": None}
 
 
+# Made-up product records for the tests, with dirty prices and categories.
 PRODUCT_VALUES = [
     '{"product_id": 100, "product_name": "P", "category": "Garden", "price": 10.005, "cost": 4.0}',
     '{"product_id": 101, "product_name": "Q", "category": " Garden", "price": -1, "cost": 4}',
@@ -72,6 +73,7 @@ def test_product_money_and_rules(spark):
                    "104": (Decimal("5.00"), None)}
 
 
+# Made-up sale records for the tests, with dirty dates, ids and quantities.
 SALE_VALUES = [
     '{"sale_id": 1, "product_id": 100, "customer_id": 1, "quantity": 2, "sale_date": "2025-3-7", "price": 20.0}',
     '{"sale_id": 2, "product_id": 999, "customer_id": 1, "quantity": 0, "sale_date": "03/07/2025", "price": 5}',
