@@ -53,9 +53,12 @@ def flat_handler(job: str, sink) -> Callable[[DataFrame, int], None]:
         try:
             n, audit = batch_audit(batch, batch_id, job)
             if n > 0:
-                sink.write(rows_of(batch), table, batch_id)
+                # The table and its quarantine do not refer to each other: written together.
+                outputs = {table: rows_of(batch)}
                 if quarantine:
-                    sink.write(malformed_rows(batch, table), REJECTS, batch_id)
+                    outputs[REJECTS] = malformed_rows(batch, table)
+                specs = {name: TableSpec(name, ()) for name in outputs}
+                multi_table_write(outputs, specs, sink, batch_id)
             # The audit record is written last: it marks the batch as complete.
             sink.write(audit, AUDIT_TABLE, batch_id)
         finally:
