@@ -48,7 +48,7 @@ class Run:
 
     def _setup(self) -> None:
         empty = self.spark.createDataFrame([], BROKER_SCHEMA)
-        schemas: dict = {AUDIT_TABLE: AUDIT_SCHEMA}
+        schemas: dict = {AUDIT_TABLE: AUDIT_SCHEMA, "incidents": "job string, failed_at timestamp, error string"}
         if self.job == "weather":
             from streamloom.plans.weather import decode_weather, split_weather, weather_rejects_of
             for name, df in split_weather(decode_weather(empty)).items():
@@ -73,9 +73,28 @@ class Run:
         return jobs.flat_handler(self.job, sink)
 
     def run(self, sink=None, files_per_batch: int | None = None) -> None:
-        """Process everything published so far, resuming from the checkpoint."""
+        """Process everything published so far, resuming from the checkpoint.
+
+        A failed batch stops the stream uncommitted; the failure is recorded in
+        the ``incidents`` table and raised again.
+        """
         stream = topic_source(self.spark, self.topic, max_per_trigger=files_per_batch)
-        run_available(stream, self.handler(sink), self.checkpoint)
+        try:
+            run_available(stream, self.handler(sink), self.checkpoint)
+        except StreamingQueryException as exc:
+            self.record_incident(exc)
+            raise
+
+    def record_incident(self, exc: BaseException) -> None:
+        import datetime as dt
+        import uuid
+        lines = [ln for ln in str(exc).splitlines() if "simulated" in ln or "Error" in ln] or str(exc).splitlines()[:1]
+        row = [(self.job, dt.datetime.now(dt.timezone.utc), lines[0][:2000] if lines else "")]
+        frame = self.spark.createDataFrame(row, "job string, failed_at timestamp, error string")
+        frame.write.mode("append").parquet(f"{self.tables.path('incidents')}/id={uuid.uuid4().hex}")
+
+    def incidents(self) -> DataFrame:
+        return self.tables.read(self.spark, "incidents")
 
     def read(self, table: str) -> DataFrame:
         return self.tables.read(self.spark, table)

@@ -89,6 +89,10 @@ def test_weather_restart_and_replay(spark, small_dir):
     assert copies.groupBy("table_name").count().where(f"count != {ok}").count() == 0
     rec = {r.table_name: (r.rows, r.orphans, r.dup_msgs) for r in streams.weather_failed_write_recovery(spark, small_dir).collect()}
     assert rec == {t: (ok, 0, 0) for t in streams.WEATHER_TABLES}
+    run = streams.Run(spark, "weather").publish(small_dir, 3000)
+    assert streams._run_interrupted(run, batch_id=0, after=3, files_per_batch=1) is not None
+    incidents = run.incidents().collect()
+    assert len(incidents) == 1 and "simulated storage outage" in incidents[0].error
     folders = {r.table_name: (r.rows, r.distinct_msg_ids) for r in streams.weather_to_parquet_folders(spark, small_dir).collect()}
     assert folders == {t: (ok, ok) for t in streams.WEATHER_TABLES}
 
