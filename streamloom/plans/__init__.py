@@ -1,3 +1,7 @@
-"""End-to-end jobs and reports. Every public function named in ``QUERIES`` of a
-module takes ``(spark, data_dir)``: the folder holding the topic tables as
-``<name>.parquet``."""
+"""End-to-end jobs and reports.
+
+Each public job or report is a function of ``(spark, data_dir)``, where
+``data_dir`` holds the topic tables as ``<name>.parquet``. Modules named
+``*_sql`` hold DuckDB SQL that states the expected result of a query over the
+same tables, used by the tests to check the Spark results row for row.
+"""
