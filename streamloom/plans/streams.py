@@ -333,28 +333,56 @@ def _weather_events(spark: SparkSession, data_dir: str, files_per_batch: int | N
     return run, events
 
 
+def _append_to_folder(frame: DataFrame, run: Run, name: str) -> DataFrame:
+    """Run an aggregation in append mode into a Parquet folder until the input
+    is drained; returns what it appended."""
+    out = f"{run.root}/{name}"
+    q = (frame.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint)
+              .trigger(availableNow=True).start(out))
+    _drain(q)
+    return run.spark.read.schema(frame.schema).parquet(out)
+
+
 def stream_city_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tumbling one-hour windows of observation time per city, as a stream."""
-    from streamloom.streaming.aggregations import merge_updates, update_writer, windowed_counts
+    """Tumbling one-hour windows of observation time per city, as a stream.
+
+    Closed windows are appended once the watermark passes them; windows still
+    open when the input is drained are read from the query's state.
+    """
+    from streamloom.streaming.aggregations import open_state, windowed_counts
     run, events = _weather_events(spark, data_dir)
-    agg = windowed_counts(events, ["city"], "event_time", "1 hour", WATERMARK_DELAY,
-                          [F.count(F.lit(1)).alias("observations"), F.avg("temperature").alias("avg_temp")])
-    q = (agg.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "windows"))
-            .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    _drain(q)
-    return merge_updates(spark, run.tables, "windows", ["city", "window_start"]).select(
-        "city", "window_start", "window_end", "observations", "avg_temp")
+    agg = windowed_counts(events, ["city"], "event_time", "1 hour", WATERMARK_DELAY, [
+        F.count(F.lit(1)).alias("observations"), F.sum("temperature").alias("temp_sum"),
+        F.count("temperature").alias("temp_n")])
+    closed = _append_to_folder(agg, run, "windows")
+    cols = ["city", "window_start", "window_end", "observations", "temp_sum", "temp_n"]
+    state = open_state(spark, run.checkpoint, ["city", "window"], ["observations", "temp_sum", "temp_n"])
+    result = closed.select(*cols)
+    if state is not None:
+        result = result.unionByName(state.select(
+            F.col("key.city").alias("city"), F.col("key.window.start").alias("window_start"),
+            F.col("key.window.end").alias("window_end"), "value.observations", "value.temp_sum", "value.temp_n"))
+    avg = F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n"))
+    return result.select("city", "window_start", "window_end", "observations", avg.alias("avg_temp"))
 
 
 def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session windows per city over observation time (gap under two hours), as a stream."""
-    from streamloom.streaming.aggregations import latest_complete, replace_writer, session_counts
+    """Session windows per city over observation time (gap under two hours), as a stream.
+
+    Closed sessions are appended once the watermark passes them; sessions
+    still open when the input is drained are read from the query's state.
+    """
+    from streamloom.streaming.aggregations import open_state, session_counts
     run, events = _weather_events(spark, data_dir)
-    sessions = session_counts(events, "city", "event_time", 2 * 3600, WATERMARK_DELAY)
-    q = (sessions.writeStream.outputMode("complete").foreachBatch(replace_writer(run.tables, "sessions"))
-                 .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    _drain(q)
-    return latest_complete(spark, run.tables, "sessions")
+    closed = _append_to_folder(session_counts(events, "city", "event_time", 2 * 3600, WATERMARK_DELAY), run, "sessions")
+    state = open_state(spark, run.checkpoint, ["city", "start"], ["city", "session", "events"])
+    if state is None:
+        return closed
+    # The stored window ends one microsecond short of the gap (see session_counts).
+    pending = state.select(F.col("value.city").alias("city"), F.col("value.session.start").alias("session_start"),
+                           (F.col("value.session.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+                           F.col("value.events").alias("events"))
+    return closed.unionByName(pending)
 
 
 def stream_sales_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Stateful streaming operators over decoded topics.
 
-Windowed aggregates run in update mode: each micro-batch emits the windows it
-changed, and the sink keeps, per window, the row of the latest batch
-(``merge_updates``). With a watermark delay longer than the data's span no
-window ever closes, so append mode would emit nothing; update mode gives the
-final values as soon as the input is drained, and the same values append mode
-would emit once the watermark passes.
+Windows and sessions run in append mode: a window is written once, when the
+watermark passes its end, and its state is then dropped, so state stays
+bounded by the watermark delay. Windows the watermark has not closed yet live
+in the state of the last committed batch; ``open_state`` reads them from the
+checkpoint with Spark's state data source, so a report over a drained stream
+is the closed windows plus the open ones, each exactly once.
 
-Session windows only support append and complete output; they run in
-complete mode, and each batch replaces the stored result.
+Aggregates whose state cannot be read back (sets of distinct values) run in
+update mode instead: each micro-batch emits the windows it changed, and the
+sink keeps, per window, the row of the latest batch (``merge_updates``).
 
 Deduplication keeps, per payload, the earliest message by broker time, then
 partition, then offset, whatever order the partitions are read in. Its state
@@ -51,6 +52,29 @@ def session_counts(events: DataFrame, key: str, time_col: str, gap_seconds: int,
                           (F.col("session.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "events"))
 
 
+def open_state(spark: SparkSession, checkpoint: str, key_names: Sequence[str],
+               value_names: Sequence[str]) -> DataFrame | None:
+    """Key and value of every group held in the state of a stateful aggregation
+    after its last committed batch, as ``key`` and ``value`` structs renamed by
+    position to ``key_names`` and ``value_names`` (the aggregation buffers:
+    ``count`` is a count, ``sum`` a sum, an average is a sum then a count).
+    Returns None when the query committed no batch."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        state.schema  # resolves the state schema; fails when there is none
+    except Exception:  # no committed batch, so no state to read
+        return None
+
+    def renamed(field: str, names: Sequence[str]) -> str:
+        types = state.schema[field].dataType.fields
+        if len(types) != len(names):
+            raise ValueError(f"state {field} has {len(types)} fields, expected {len(names)}")
+        return "struct<" + ", ".join(f"`{n}`: {t.dataType.simpleString()}" for n, t in zip(names, types)) + ">"
+
+    return state.select(F.col("key").cast(renamed("key", key_names)).alias("key"),
+                        F.col("value").cast(renamed("value", value_names)).alias("value"))
+
+
 def update_writer(tables: ParquetTables, table: str):
     """foreachBatch handler storing each batch's updated rows under its batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:

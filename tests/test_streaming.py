@@ -185,3 +185,31 @@ def test_parked_sales_load_once_their_parents_arrive(spark, small_dir):
     assert any(r.loaded_at > r.parked_at for r in loaded)  # some sales waited for a later batch
     late = retail.late_parent_sales(spark, small_dir).collect()
     assert late and all(r.wait_seconds > 0 for r in late)
+
+
+def test_closed_plus_open_windows_cover_everything_once(spark):
+    from streamloom.sources.topics import topic_publish, topic_source
+    from streamloom.streaming.aggregations import open_state, windowed_counts
+    root = tempfile.mkdtemp(prefix="windows-")
+    # made-up events over 30 hours, published as several files so the stream runs several batches
+    times = [BASE_TS + dt.timedelta(minutes=37 * i) for i in range(50)]
+    msgs = messages(spark, [str(i % 7) for i in range(50)], times=times)
+    for k in range(5):  # published one slice after another, so the stream reads them in time order
+        topic_publish(msgs.where(f"offset >= {10 * k} AND offset < {10 * (k + 1)}").coalesce(1), root + "/topic")
+    events = topic_source(spark, root + "/topic", max_per_trigger=1).select(
+        F.col("timestamp").alias("t"), F.lit("k").alias("key"), F.col("value").cast("string").cast("int").alias("v"))
+    agg = windowed_counts(events, ["key"], "t", "1 hour", "2 hours", [F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")])
+    q = (agg.writeStream.outputMode("append").format("parquet").option("checkpointLocation", root + "/ck")
+            .trigger(availableNow=True).start(root + "/out"))
+    q.awaitTermination()
+    closed = {(r.window_start, r.n, r.s) for r in spark.read.parquet(root + "/out").collect()}
+    state = open_state(spark, root + "/ck", ["key", "window"], ["n", "s"])
+    pending = {(r.key.window.start, r.value.n, r.value.s) for r in state.collect()}
+    assert closed and pending and not ({c[0] for c in closed} & {p[0] for p in pending})
+    exp = defaultdict(lambda: [0, 0])
+    for i, t in enumerate(times):
+        h = t.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        exp[h][0] += 1
+        exp[h][1] += i % 7
+    got = {(ws.replace(tzinfo=None) if ws.tzinfo else ws): (n, s) for ws, n, s in closed | pending}
+    assert got == {k: tuple(v) for k, v in exp.items()}
