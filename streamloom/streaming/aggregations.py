@@ -82,11 +82,6 @@ def update_writer(tables: ParquetTables, table: str):
     return handle
 
 
-def replace_writer(tables: ParquetTables, table: str):
-    """foreachBatch handler for complete output: each batch holds the whole result."""
-    return update_writer(tables, table)
-
-
 def merge_updates(spark: SparkSession, tables: ParquetTables, table: str, keys: Sequence[str]) -> DataFrame:
     """The final result of an update-mode stream: per key, the row of the latest batch."""
     raw = spark.read.parquet(tables.path(table))
@@ -95,13 +90,6 @@ def merge_updates(spark: SparkSession, tables: ParquetTables, table: str, keys:
     return raw.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
 
 
-def latest_complete(spark: SparkSession, tables: ParquetTables, table: str) -> DataFrame:
-    """The result of a complete-mode stream: the output of its last batch."""
-    raw = spark.read.parquet(tables.path(table))
-    last = raw.agg(F.max(BATCH_COL)).first()[0]
-    return raw.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
-
-
 EARLIEST_SCHEMA = "value_hash string, msg_id string, broker_ts timestamp, partition int, offset bigint, value string"
 EARLIEST_STATE = "broker_ts timestamp, partition int, offset bigint"
 
