@@ -78,24 +78,20 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rules
 
 def load_with_quarantine(checked: DataFrame, table: str, verdict: list[str], job: str) -> DataFrame:
-    """Load checked rows: accepted ones into ``table``, rejected ones with their
-    reason and the whole row as JSON (``payload``) into ``quarantine``, so they
-    can be corrected and resubmitted. Returns the ``verdict`` columns of both,
-    read back from what was written."""
+    """Load checked rows in one write: accepted ones into folder ``table=<table>``,
+    rejected ones with their reason and the whole row as JSON (``payload``)
+    into ``table=quarantine``, so they can be corrected and resubmitted.
+    Returns the ``verdict`` columns of both, read back from what was written."""
     from streamloom import session
-    from streamloom.sinks.tables import ParquetTables
     spark = checked.sparkSession
-    tables = ParquetTables(session.run_dir(spark, job) + "/tables")
+    root = session.run_dir(spark, job) + "/tables"
     row_cols = [c for c in checked.columns if c not in ("accepted", "reason")]
-    checked = checked.persist()
-    try:
-        tables.write(checked.where("accepted"), table, 0)
-        rejected = checked.where("NOT accepted").withColumn("payload", F.to_json(F.struct(*row_cols)))
-        tables.write(rejected, "quarantine", 0)
-    finally:
-        checked.unpersist()
-    written = tables.read(spark, table).select(*verdict)
-    return written.unionByName(tables.read(spark, "quarantine").select(*verdict))
+    dest = F.when(F.col("accepted"), F.lit(table)).otherwise(F.lit("quarantine"))
+    payload = F.when(~F.col("accepted"), F.to_json(F.struct(*row_cols)))
+    out = checked.withColumn("payload", payload).withColumn("table", dest)
+    out.write.partitionBy("table").parquet(root)
+    # The schema is given: an empty input writes no partition to infer it from.
+    return spark.read.schema(out.schema).parquet(root).select(*verdict)
 
 
 def checked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
