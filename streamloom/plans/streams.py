@@ -386,20 +386,33 @@ def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sales_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per hour of publication time on the sales topic, as a stream."""
+    """Revenue per hour of publication time on the sales topic, as a stream.
+
+    The stream aggregates per (hour, sale id) in append mode, so its state is
+    bounded by the watermark and readable; the report rolls those groups up
+    per hour: messages and revenue are sums, distinct sales the number of
+    groups with a sale id. Groups still open at the end come from the state.
+    """
     from streamloom.plans.retail import sale_rows
-    from streamloom.streaming.aggregations import merge_updates, update_writer, windowed_counts
+    from streamloom.streaming.aggregations import open_state
     run = Run(spark, "sales", tables=False).publish(data_dir, 5000)
     rows = sale_rows(topic_source(spark, run.topic, max_per_trigger=1))
-    agg = windowed_counts(rows, [], "broker_ts", "1 hour", WATERMARK_DELAY, [
-        F.count(F.lit(1)).alias("messages"), F.sum("price").alias("revenue"),
-        F.size(F.collect_set("sale_id")).cast("bigint").alias("distinct_sales")])
-    q = (agg.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "hourly"))
-            .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    _drain(q)
-    return merge_updates(spark, run.tables, "hourly", ["window_start"]).select(
-        "window_start", "window_end", "messages", F.col("revenue").cast("decimal(28,2)").alias("revenue"),
-        "distinct_sales")
+    per_sale = (rows.withWatermark("broker_ts", WATERMARK_DELAY)
+                    .groupBy(F.window("broker_ts", "1 hour").alias("window"), "sale_id")
+                    .agg(F.count(F.lit(1)).alias("messages"), F.sum("price").alias("revenue"))
+                    .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                            "sale_id", "messages", "revenue"))
+    groups = _append_to_folder(per_sale, run, "per_sale")
+    # A decimal sum keeps (sum, isEmpty) in state; an empty sum is NULL.
+    state = open_state(spark, run.checkpoint, ["window", "sale_id"], ["messages", "revenue", "no_revenue"])
+    if state is not None:
+        groups = groups.unionByName(state.select(
+            F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+            F.col("key.sale_id").alias("sale_id"), F.col("value.messages").alias("messages"),
+            F.when(~F.col("value.no_revenue"), F.col("value.revenue")).alias("revenue")))
+    return groups.groupBy("window_start", "window_end").agg(
+        F.sum("messages").cast("bigint").alias("messages"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.count("sale_id").alias("distinct_sales"))
 
 
 def stream_sales_with_late_products(spark: SparkSession, data_dir: str) -> DataFrame:
