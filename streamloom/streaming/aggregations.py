@@ -7,9 +7,9 @@ in the state of the last committed batch; ``open_state`` reads them from the
 checkpoint with Spark's state data source, so a report over a drained stream
 is the closed windows plus the open ones, each exactly once.
 
-Aggregates whose state cannot be read back (sets of distinct values) run in
-update mode instead: each micro-batch emits the windows it changed, and the
-sink keeps, per window, the row of the latest batch (``merge_updates``).
+Custom state (``applyInPandasWithState``) runs in update mode: each
+micro-batch emits the keys it changed, and the sink keeps, per key, the row of
+the latest batch (``merge_updates``).
 
 Deduplication keeps, per payload, the earliest message by broker time, then
 partition, then offset, whatever order the partitions are read in. Its state
