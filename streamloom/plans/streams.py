@@ -22,7 +22,7 @@ from streamloom.plans.retail import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALE_COLU
 from streamloom.sinks.tables import ParquetTables
 from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, stage_topic_in_time_order, topic_source
 from streamloom.streaming import jobs
-from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available
+from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available, start
 from streamloom.streaming.state import SnapshotState, merge_summaries, summarize_segment
 
 log = logging.getLogger("streamloom.plans.streams")
@@ -337,9 +337,9 @@ def _append_to_folder(frame: DataFrame, run: Run, name: str) -> DataFrame:
     """Run an aggregation in append mode into a Parquet folder until the input
     is drained; returns what it appended."""
     out = f"{run.root}/{name}"
-    q = (frame.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint)
-              .trigger(availableNow=True).start(out))
-    _drain(q)
+    writer = (frame.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint)
+                   .option("path", out).trigger(availableNow=True))
+    _drain(start(writer, run.spark))
     return run.spark.read.schema(frame.schema).parquet(out)
 
 
@@ -428,9 +428,9 @@ def stream_sales_with_late_products(spark: SparkSession, data_dir: str) -> DataF
     joined = s.join(p, "product_id", "inner").select("sale_msg_id", "sale_id", "product_id", "product_msg_id",
                                                      "list_price")
     out = f"{sales_run.root}/joined"
-    q = (joined.writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", sales_run.checkpoint).trigger(availableNow=True).start(out))
-    _drain(q)
+    writer = (joined.writeStream.format("parquet").outputMode("append").option("path", out)
+                    .option("checkpointLocation", sales_run.checkpoint).trigger(availableNow=True))
+    _drain(start(writer, spark))
     return spark.read.schema(joined.schema).parquet(out)
 
 
@@ -443,9 +443,9 @@ def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     env = envelope_decode(m).withColumn("value_hash", F.sha2(F.col("value").cast("binary"), 256))
     best = earliest_per_payload(env.select("value_hash", "msg_id", "broker_ts", "partition", "offset", "value"),
                                 WATERMARK_DELAY)
-    q = (best.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "dedup"))
-             .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
-    _drain(q)
+    writer = (best.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "dedup"))
+                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True))
+    _drain(start(writer, spark))
     raw = spark.read.parquet(run.tables.path("dedup"))
     first = F.min_by(F.struct("msg_id", "broker_ts", "value"), F.struct("broker_ts", "partition", "offset"))
     return raw.groupBy("value_hash").agg(first.alias("_f")).select("_f.msg_id", "_f.broker_ts", "_f.value")

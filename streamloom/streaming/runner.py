@@ -40,7 +40,15 @@ def stream_append(
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    return start(writer, stream.sparkSession)
+
+
+def start(writer, spark) -> StreamingQuery:
+    """Start a stream with shuffle and state partitions sized for the cluster
+    (``session.stream_partitions``)."""
+    from streamloom import session
+    with session.shuffle_partitions(spark, session.stream_partitions(spark)):
+        return writer.start()
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
