@@ -143,7 +143,9 @@ def stage_topics_in_time_order(spark: SparkSession, table_paths: list[str], fold
     df = concat_sources(*[read_topic(spark, p) for p in table_paths])
     df = df.withColumn("_t", F.unix_micros("timestamp").cast("double"))
     probs = [i / chunks for i in range(1, chunks)]
-    bounds = df.approxQuantile("_t", probs, 0.0) if probs else []
+    # Slice edges only need to be increasing: approximate quantiles keep every
+    # slice in time order at a fraction of an exact quantile's cost.
+    bounds = sorted(set(df.approxQuantile("_t", probs, 0.001))) if probs else []
     edges = [None] + bounds + [None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         part = df
