@@ -87,7 +87,7 @@ def json_decode(df: DataFrame, schema: StructType, value: str = "value", into: s
     staged = staged.withColumn("parse_status", status)
     fields = [f.name for f in schema.fields]
     doc = F.when(F.col("parse_status") != "malformed", F.col("_parsed"))
-    keep = [c for c in df.columns]
+    keep = list(df.columns)
     if into is not None:
         body = F.struct(*[doc[f].alias(f) for f in fields]).alias(into)
         return staged.select(*keep, "parse_status", body)
