@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamloom import session
 from streamloom.functions.json import json_encode, to_messages
 from streamloom.plans.common import table
-from streamloom.sources.csv_files import parse_csv_lines
+from streamloom.sources.csv_files import CSV_OPTIONS, parse_csv_lines
 from streamloom.sources.topics import topic_publish
 
 # Declared schema of the yearly sales files.
@@ -30,6 +31,35 @@ def read_sale_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file", "line_no", "year", *SALE_FILE_FIELDS)
 
 
+def sale_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the sales files whose text does not fit the declared type, one
+    row per field with the raw text and the whole line, so the line can be
+    corrected and replayed; a line with more fields than declared gives one row
+    for the first surplus field.
+
+    A blank field is NULL, not a reject. Only the numeric fields can be
+    rejected: every text fits a string field.
+    """
+    lines = table(spark, data_dir, "sale_csv_rows").withColumn("source_line", F.col("line"))
+    # The same line read with one string field more than declared: a value there is a surplus field.
+    wide = ", ".join(f"`{f}` string" for f in SALE_FILE_FIELDS) + ", `_surplus` string"
+    rows = sale_file_rows(lines, raw=True).withColumn(
+        "_surplus", F.from_csv(F.regexp_replace("source_line", r"\r$", ""), wide, CSV_OPTIONS)["_surplus"])
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SALE_FILE_SCHEMA).fields}
+
+    def reject(field, kind, raw):
+        return F.struct(F.lit(field).alias("field"), F.lit(kind).cast("string").alias("declared_type"),
+                        raw.alias("raw_value"))
+
+    checks = [F.when(F.col(f"raw_{name}").isNotNull() & F.col(name).isNull(), reject(name, kind, F.col(f"raw_{name}")))
+              for name, kind in declared.items() if kind != "string"]
+    checks.append(F.when(F.col("_surplus").isNotNull(), reject("(surplus)", None, F.col("_surplus"))))
+    found = rows.select("file", "line_no", "source_line",
+                        F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("r"))
+    return found.select("file", "line_no", "r.field", "r.declared_type", "r.raw_value",
+                        F.col("source_line").alias("line"))
+
+
 def encode_sales_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed sale row as one JSON object with explicit nulls, checked by decoding it back."""
     rows = read_sale_csv(spark, data_dir)

@@ -130,6 +130,62 @@ def test_read_sale_csv_matches_python_csv(spark, sf001):
     assert got == exp
 
 
+def _brute_sale_rejects(lines):
+    """Reject rows from Python's csv module and plain integer/decimal parsing."""
+    bits = {"sale_id": 64, "product_id": 64, "customer_id": 64, "quantity": 32}
+    out = set()
+    for (file, no, line) in lines:
+        text = line[:-1] if line.endswith("\r") else line
+        if no == 1 or text == "":
+            continue
+        f = next(csv.reader(io.StringIO(text)))
+        for i, name in enumerate(files.SALE_FILE_FIELDS):
+            raw = f[i] if i < len(f) and f[i] != "" else None
+            if raw is None:
+                continue
+            if name in bits:
+                try:
+                    v = int(raw)
+                    ok = -2 ** (bits[name] - 1) <= v < 2 ** (bits[name] - 1)
+                except ValueError:
+                    ok = False
+                if not ok:
+                    out.add((file, no, name, "int" if bits[name] == 32 else "bigint", raw, line))
+            elif name == "price":
+                try:
+                    Decimal(raw)
+                except Exception:
+                    out.add((file, no, name, "decimal(18,2)", raw, line))
+        if len(f) > 7 and f[7] != "":
+            out.add((file, no, "(surplus)", None, f[7], line))
+    return out
+
+
+def test_sale_file_rejects_match_python(spark, sf001, tmp_path):
+    # Made-up sales lines for the test: bad numbers, an overflowing quantity,
+    # quoted commas, a surplus field, blank fields and a carriage return.
+    made_up = [
+        "sale_id,product_id,customer_id,quantity,sale_date,price,channel",
+        "1,10,100,2,2024-01-05,9.99,online",
+        "2x,10,100,2,2024-01-05,9.99,online",
+        "3,10,100,3000000000,2024-01-05,abc,\"store, main\"",
+        "4,,100,,2024-01-06,,online,extra",
+        "",
+        "5,1.5,100,1,2024-01-07,1.00,\"say \"\"hi\"\"\"\r",
+        "6,11,100,1,2024-01-07,12.50,online\r",
+    ]
+    rows = [("sales_2024_1.csv", i + 1, line) for i, line in enumerate(made_up)]
+    spark.createDataFrame(rows, "file string, line_no bigint, line string") \
+        .write.parquet(str(tmp_path / "sale_csv_rows.parquet"))
+    got = {tuple(r) for r in files.sale_file_rejects(spark, str(tmp_path)).collect()}
+    exp = _brute_sale_rejects(rows)
+    assert {(r[1], r[2]) for r in exp} == {(3, "sale_id"), (4, "quantity"), (4, "price"), (5, "(surplus)"),
+                                           (7, "product_id")}
+    assert got == exp
+    real = _pdf(sf001, "sale_csv_rows")[["file", "line_no", "line"]].itertuples(index=False)
+    assert {tuple(r) for r in files.sale_file_rejects(spark, sf001).collect()} == _brute_sale_rejects(real)
+
+
 def test_encode_round_trips(spark, sf001):
     rows = files.encode_sales_json(spark, sf001).collect()
     assert rows and all(r.roundtrip_ok for r in rows)
