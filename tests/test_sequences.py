@@ -3,6 +3,7 @@ small enough that runs and predecessors cross bucket edges."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -54,3 +55,23 @@ def test_components_of_a_long_chain(spark):
     got = {r.id: r.component for r in bipartite_components(df, "id", "v").collect()}
     assert set(got.values()) == {"c000", "z1"}
     assert sum(1 for v in got.values() if v == "c000") == 61
+
+
+def test_segment_change_counts_match_brute_force(spark):
+    from streamloom.streaming.state import summarize_segment
+    rng = random.Random(7)
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        key = "hot" if rng.random() < 0.7 else rng.choice(["a", "b"])
+        ts = base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 5))
+        rows.append((key, ts, i % 3, i, rng.choice([None, 1.0, 2.0])))
+    df = spark.createDataFrame(rows, "k string, broker_ts timestamp, partition int, offset bigint, price double")
+    got = {r.k: (r.versions, r.changes) for r in
+           summarize_segment(df, "k", ["broker_ts", "partition", "offset"], ["price"], track="price",
+                             bucket_seconds=3600).collect()}
+    exp = {}
+    for key in {r[0] for r in rows}:
+        seq = [r[4] for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2], r[3]))]
+        exp[key] = (len(seq), sum(1 for a, b in zip(seq, seq[1:]) if a != b))
+    assert got == exp
