@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from streamloom.plans import retail, weather
+from streamloom.plans import files, retail, weather
 
 
 def _plan(df) -> str:
@@ -39,3 +39,10 @@ def test_no_join_is_forced_to_broadcast(spark, sf001):
     for df in (retail.sales_view(spark, sf001), weather.weather_view(spark, sf001)):
         logical = df._jdf.queryExecution().logical().toString()
         assert "broadcast" not in logical.lower()
+
+
+def test_sale_file_rejects_scan_lines_once_without_a_shuffle(spark, sf001):
+    df = files.sale_file_rejects(spark, sf001)
+    text = _formatted(df)
+    assert re.findall(r"ReadSchema: (struct<[^\n]*>)", text) == ["struct<file:string,line_no:bigint,line:string>"]
+    assert "Exchange" not in _plan(df)
