@@ -125,8 +125,10 @@ def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: floa
     ``total_share`` of all words; none gets more than its documents hold when
     each is taken ``len(costs)`` times. Adds ``charged`` (the source),
     ``source_size``, ``target`` and ``copies``. A document is dealt by a seeded
-    hash of its columns, so reruns agree and equal rows are treated alike.
+    hash of its columns, so reruns agree and equal rows are treated alike. Columns
+    that have the names of added ones are replaced.
     """
+    docs = docs.drop("charged", "source_size", "target", "copies")
     given = F.when(F.size("sources") > 0, F.sort_array(F.array_distinct("sources"))).otherwise(
         F.array(F.lit(None).cast("string")))
     deal = F.pmod(F.xxhash64(F.lit(seed), *[c for c in docs.columns if c not in ("size", "sources")]), F.lit(SLICES))
@@ -165,8 +167,8 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, the times that each is taken."""
-    own = [F.col(f"doc.{c}").alias(c) for c in docs.columns]
+    """The documents that the mix takes, with ``mix_copies``, the times that each is taken."""
+    own = [F.col(f"doc.{c}").alias(c) for c in docs.columns if c != "mix_copies"]
     packed = docs.select(F.struct(*docs.columns).alias("doc"), word_count(F.col("text")).alias("size"),
                          F.array("source").alias("sources"))
     return mixed(packed).where("copies > 0").select(*own, F.col("copies").alias("mix_copies"))
