@@ -61,22 +61,25 @@ def features(texts: list[str | None]) -> np.ndarray:
     return out
 
 
-def linear_machine(rows: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> np.ndarray:
-    """Weights, with the bias last, of a linear support vector machine.
+def linear_machines(rows: np.ndarray, sides: np.ndarray, penalty: float = 1e-4, steps: int = 100) -> np.ndarray:
+    """Weights of linear support vector machines as columns, with the bias in the last row.
 
-    Squared hinge loss with equal total weight for both sides, minimised by
+    ``sides`` has a column for each machine: 1, -1, or 0 for rows that it doesn't
+    see. Squared hinge loss with equal total weight for both sides, minimised by
     accelerated gradient steps; the rows have unit length, which bounds the step.
+    All machines learn at once, so each step reads the rows twice, without a copy.
     """
-    centre = rows.mean(axis=0)
-    x, y = rows - centre, np.where(positive, 1, -1).astype(np.float32)
-    share = (np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))).astype(np.float32)
-    w = ahead = np.zeros(rows.shape[1] + 1, dtype=np.float32)
+    centre, y = rows.mean(axis=0), sides.astype(np.float32)
+    share = sum((y == side) * (0.5 / np.maximum(1, (y == side).sum(axis=0))) for side in (-1, 1)).astype(np.float32)
+    w = ahead = np.zeros((rows.shape[1] + 1, y.shape[1]), dtype=np.float32)
     for k in range(steps):
-        short = np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1])) * y * share
-        slope = np.append(short @ x, short.sum()) - np.append(penalty * ahead[:-1], 0)
+        margins = rows @ ahead[:-1] + (ahead[-1] - centre @ ahead[:-1])
+        short = np.maximum(0, 1 - y * margins) * y * share
+        total = short.sum(axis=0)
+        slope = np.vstack((rows.T @ short - np.outer(centre, total) - penalty * ahead[:-1], total))
         before, w = w, ahead + slope / 2
-        ahead = w + k / (k + 3) * (w - before)
-    return np.append(w[:-1], w[-1] - centre @ w[:-1]).astype(np.float32)
+        ahead = (w + k / (k + 3) * (w - before)).astype(np.float32)
+    return np.vstack((w[:-1], w[-1] - centre @ w[:-1])).astype(np.float32)
 
 
 @dataclass
@@ -95,15 +98,15 @@ class LanguageModel:
         for lang in sorted(set(languages)):
             families.setdefault(listed.get(lang, lang), []).append(lang)
         family_of = np.array([listed.get(x, x) for x in languages], dtype=object)
-        stack = lambda machines: np.stack(machines, axis=1) if machines else np.zeros((BUCKETS + 1, 0), np.float32)
-        model = cls(families, stack([linear_machine(rows, family_of == f) for f in families]
-                                    if len(families) > 1 else []))
-        for family, langs in families.items():
-            machines = []
-            for a, b in combinations(langs, 2):
-                own = (languages == a) | (languages == b)
-                machines.append(linear_machine(rows[own], languages[own] == a))
-            model.pair_weights[family] = stack(machines)
+        pairs = [(family, a, b) for family, langs in families.items() for a, b in combinations(langs, 2)]
+        side = lambda own, other: own.astype(np.int8) - other
+        weights = linear_machines(rows, np.stack(
+            [side(family_of == f, family_of != f) for f in families]
+            + [side(languages == a, languages == b) for _, a, b in pairs], axis=1))
+        model = cls(families, weights[:, :len(families)])
+        for family in families:
+            own = [len(families) + k for k, pair in enumerate(pairs) if pair[0] == family]
+            model.pair_weights[family] = weights[:, own]
         return model
 
     def predict(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +143,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for k in range(0, len(texts), 256):
             rows = features(texts[k:k + 256])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").slice(k, 256), pa.array([r.tobytes() for r in rows], pa.binary())],
+                [batch.column("lang").slice(k, 256), pa.array([r.astype(np.float16).tobytes() for r in rows], pa.binary())],
                 names=["lang", "row"])
 
 
@@ -159,7 +162,9 @@ def train_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lan
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
     sample = known.where(drawn).mapInArrow(_feature_rows, "lang string, row binary").toPandas()
     sample = sample.sort_values(["lang", "row"], ignore_index=True)
-    rows = np.frombuffer(b"".join(sample["row"]), dtype=np.float32).reshape(-1, BUCKETS)
+    rows = np.zeros((len(sample), BUCKETS), dtype=np.float32)
+    for k, row in enumerate(sample.pop("row")):
+        rows[k] = np.frombuffer(row, dtype=np.float16)
     return LanguageModel.fit(rows, sample["lang"].to_numpy(dtype=object))
 
 
