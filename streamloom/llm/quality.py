@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ HIDDEN = 16
 SEED = 11
 _STEP = 0x9E3779B97F4A7C15
 _UNSTEP = pow(_STEP, -1, 1 << 64)
-_CHARACTERS = 1 << 20
+_CHARACTERS = 1 << 18
 
 
 def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +57,8 @@ def word_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     starts, stops = change[:-1], change[1:]
     words = kind[starts] > 0
     starts, stops = starts[words], stops[words]
-    power, inverse = _powers(_STEP, len(c)), _powers(_UNSTEP, len(c))
+    size = 1 << len(c).bit_length()
+    power, inverse = _powers(_STEP, size)[:len(c)], _powers(_UNSTEP, size)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((c + np.uint64(7)) * power)))
     mixed = (sums[stops] - sums[starts]) * inverse[starts]  # the same wherever the word stands
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -64,6 +66,7 @@ def word_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return (mixed >> np.uint64(64 - 13)).astype(np.int64), counts
 
 
+@lru_cache(maxsize=4)
 def _powers(base: int, count: int) -> np.ndarray:
     """The first powers of an odd number, modulo 2**64."""
     out = np.full(count, base, dtype=np.uint64)
@@ -72,7 +75,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def _portions(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Texts in lists of about a million characters."""
+    """Texts in short lists, whose arrays stay in the processor's cache."""
     held, size = [], 0
     for text in texts:
         held.append(text)
@@ -119,9 +122,11 @@ def pooled(texts: list[str | None], vectors: np.ndarray) -> np.ndarray:
     out = []
     for part in _portions(texts):
         slots, counts = word_slots(part)
-        sums = np.concatenate((np.zeros((1, DIMENSIONS)), np.cumsum(vectors[slots], axis=0, dtype=np.float64)))
-        ends = np.cumsum(counts)
-        out.append((sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)[:, None])
+        means = np.zeros((len(part), DIMENSIONS))
+        full = np.flatnonzero(counts)
+        if len(full):
+            means[full] = np.add.reduceat(vectors[slots], (np.cumsum(counts) - counts)[full], axis=0) / counts[full, None]
+        out.append(means)
     return np.concatenate(out) if out else np.zeros((0, DIMENSIONS))
 
 
