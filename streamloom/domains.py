@@ -162,8 +162,8 @@ LOCATION = TableSpec(
              "AND try_cast(lat AS decimal(38,12)) IS NULL) OR "
              "(lon RLIKE '^\\\\s*[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?\\\\s*$' "
              "AND try_cast(lon AS decimal(38,12)) IS NULL)"),
-        Rule("not_numeric", "(lat IS NOT NULL AND try_cast(lat AS double) IS NULL) OR "
-             "(lon IS NOT NULL AND try_cast(lon AS double) IS NULL)"),
+        Rule("not_numeric", "NOT lat RLIKE '^\\\\s*[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?\\\\s*$' OR "
+             "NOT lon RLIKE '^\\\\s*[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?\\\\s*$'"),
         Rule("too_long", "char_length(name) > 255 OR char_length(country) > 255"),
     ),
 )

@@ -40,19 +40,23 @@ def envelope_decode(messages: DataFrame) -> DataFrame:
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the text is one JSON object."""
+    """True when the text is exactly one JSON object, never NULL.
+
+    Text after the object, a second object, single quotes, NaN and raw control
+    characters make it false: the text must be the only element of a JSON array.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.size(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<map<string,string>>", strict)) == 1
+    return F.coalesce(v.rlike(r"^\s*\{") & alone, F.lit(False))
 
 
-def parse_status(value: Column, parsed: Column) -> Column:
-    """``malformed`` / ``partial`` / ``ok`` for a ``from_json`` result that carries
-    the corrupt-record field. The object check re-reads only rows already flagged."""
-    corrupt = parsed[CORRUPT].isNotNull()
+def parse_status(is_object: Column, parsed: Column) -> Column:
+    """``malformed`` / ``partial`` / ``ok`` from ``is_json_object`` and a ``from_json``
+    result that carries the corrupt-record field."""
     return (
-        F.when(parsed.isNull(), F.lit("malformed"))
-        .when(corrupt & F.json_object_keys(value).isNull(), F.lit("malformed"))
-        .when(corrupt, F.lit("partial"))
+        F.when(parsed.isNull() | ~is_object, F.lit("malformed"))
+        .when(parsed[CORRUPT].isNotNull(), F.lit("partial"))
         .otherwise(F.lit("ok"))
     )
 
@@ -65,8 +69,8 @@ def reject_reason(value: Column | str) -> Column:
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(v.rlike(WHITESPACE_ONLY), F.lit("empty_value"))
-        .when(F.json_object_keys(v).isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(v).isNotNull(), F.lit("not_object"))
+        .when(is_json_object(v), F.lit(None).cast("string"))
+        .when(~v.rlike(r"^\s*\{") & F.try_parse_json(v).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
     )
 
@@ -82,8 +86,9 @@ def json_decode(df: DataFrame, schema: StructType, value: str = "value", into: s
     # The one-element explode is a barrier for the optimizer: filters on decoded
     # fields stay above it instead of being pushed down by inlining from_json
     # into every predicate, so each payload is parsed exactly once.
-    staged = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    status = parse_status(F.col(value), F.col("_parsed"))
+    once = F.struct(parsed.alias("doc"), is_json_object(value).alias("is_object"))
+    staged = df.select("*", F.explode(F.array(once)).alias("_once")).withColumn("_parsed", F.col("_once.doc"))
+    status = parse_status(F.col("_once.is_object"), F.col("_parsed"))
     staged = staged.withColumn("parse_status", status)
     fields = [f.name for f in schema.fields]
     doc = F.when(F.col("parse_status") != "malformed", F.col("_parsed"))

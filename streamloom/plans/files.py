@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,11 +82,10 @@ def publish_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = sale_file_messages(spark, data_dir)
     target = session.run_dir(spark, "sales_files") + "/topic"
     # A Parquet topic needs positions from its publisher: each file is one
-    # partition (numbered from its year and batch) and the line number is the offset.
-    year_batch = F.regexp_extract("file", r"sales_(\d{4})_(\d+)", 1).try_cast("int") * 1000 + \
-        F.regexp_extract("file", r"sales_(\d{4})_(\d+)", 2).try_cast("int")
-    partition = F.coalesce(year_batch, F.abs(F.hash("file")))
-    shaped = msgs.select("key", "value", F.lit("sales-topic").alias("topic"), partition.alias("partition"),
+    # partition (numbered in order of the names) and the line number is the offset.
+    numbered = msgs.select("file").distinct().withColumn(
+        "partition", F.row_number().over(Window.orderBy("file")) - 1)  # one row for each file
+    shaped = msgs.join(numbered, "file").select("key", "value", F.lit("sales-topic").alias("topic"), "partition",
                          F.col("line_no").alias("offset"), F.current_timestamp().alias("timestamp"))
     topic_publish(shaped, target)
     return msgs

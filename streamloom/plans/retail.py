@@ -56,9 +56,9 @@ def sale_rows(messages: DataFrame) -> DataFrame:
 
 def malformed_rows(messages: DataFrame, table_name: str) -> DataFrame:
     """Messages that are not one JSON object, with their payload, for the rejects table."""
-    from streamloom.functions.json import reject_reason
+    from streamloom.functions.json import is_json_object, reject_reason
     env = envelope_decode(messages)
-    return (env.where(~F.coalesce(F.json_object_keys("value").isNotNull(), F.lit(False)))
+    return (env.where(~is_json_object("value"))
                .select(F.lit(table_name).alias("table_name"), "msg_id", reject_reason("value").alias("detail"),
                        F.lit("malformed").alias("reason"), F.col("value").alias("payload"), "broker_ts"))
 

@@ -22,7 +22,7 @@ from streamloom.plans.retail import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALE_COLU
 from streamloom.sinks.tables import ParquetTables
 from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, stage_topic_in_time_order, topic_source
 from streamloom.streaming import jobs
-from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available, start
+from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available
 from streamloom.streaming.state import SnapshotState, merge_summaries, summarize_segment
 
 log = logging.getLogger("streamloom.plans.streams")
@@ -88,8 +88,7 @@ class Run:
     def record_incident(self, exc: BaseException) -> None:
         import datetime as dt
         import uuid
-        lines = [ln for ln in str(exc).splitlines() if "simulated" in ln or "Error" in ln] or str(exc).splitlines()[:1]
-        row = [(self.job, dt.datetime.now(dt.timezone.utc), lines[0][:2000] if lines else "")]
+        row = [(self.job, dt.datetime.now(dt.timezone.utc), str(exc))]
         frame = self.spark.createDataFrame(row, "job string, failed_at timestamp, error string")
         frame.write.mode("append").parquet(f"{self.tables.path('incidents')}/id={uuid.uuid4().hex}")
 
@@ -339,7 +338,7 @@ def _append_to_folder(frame: DataFrame, run: Run, name: str) -> DataFrame:
     out = f"{run.root}/{name}"
     writer = (frame.writeStream.outputMode("append").format("parquet").option("checkpointLocation", run.checkpoint)
                    .option("path", out).trigger(availableNow=True))
-    _drain(start(writer, run.spark))
+    _drain(writer.start())
     return run.spark.read.schema(frame.schema).parquet(out)
 
 
@@ -430,7 +429,7 @@ def stream_sales_with_late_products(spark: SparkSession, data_dir: str) -> DataF
     out = f"{sales_run.root}/joined"
     writer = (joined.writeStream.format("parquet").outputMode("append").option("path", out)
                     .option("checkpointLocation", sales_run.checkpoint).trigger(availableNow=True))
-    _drain(start(writer, spark))
+    _drain(writer.start())
     return spark.read.schema(joined.schema).parquet(out)
 
 
@@ -445,7 +444,7 @@ def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
                                 WATERMARK_DELAY)
     writer = (best.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "dedup"))
                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True))
-    _drain(start(writer, spark))
+    _drain(writer.start())
     raw = spark.read.parquet(run.tables.path("dedup"))
     first = F.min_by(F.struct("msg_id", "broker_ts", "value"), F.struct("broker_ts", "partition", "offset"))
     return raw.groupBy("value_hash").agg(first.alias("_f")).select("_f.msg_id", "_f.broker_ts", "_f.value")

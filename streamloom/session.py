@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,36 +67,3 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared root for one run of one job."""
     return f"{work_root(spark)}/streamloom/{job}-{uuid.uuid4().hex[:12]}"
-
-
-SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
-
-
-def stream_partitions(spark: SparkSession) -> int:
-    """Shuffle and state partitions for a streaming query.
-
-    A session that tuned ``spark.sql.shuffle.partitions`` keeps its value. At
-    Spark's untuned default, streams use twice the cluster's parallelism: state
-    partitions are fixed for the life of a checkpoint and are not coalesced by
-    adaptive execution, so they follow the cluster's size rather than a
-    constant.
-    """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", SPARK_DEFAULT_SHUFFLE_PARTITIONS)
-    if configured != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
-        return int(configured)
-    return max(1, 2 * spark.sparkContext.defaultParallelism)
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, n: int):
-    """Set ``spark.sql.shuffle.partitions`` while a query starts (a started
-    stream keeps its own copy), then restore the session's value."""
-    previous = spark.conf.get("spark.sql.shuffle.partitions", None)
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.shuffle.partitions")
-        else:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -58,12 +59,17 @@ def open_state(spark: SparkSession, checkpoint: str, key_names: Sequence[str],
     after its last committed batch, as ``key`` and ``value`` structs renamed by
     position to ``key_names`` and ``value_names`` (the aggregation buffers:
     ``count`` is a count, ``sum`` a sum, an average is a sum then a count).
-    Returns None when the query committed no batch."""
+    Returns None when the query committed no batch; a state that can't be read
+    is an error."""
     try:
-        state = spark.read.format("statestore").load(checkpoint)
-        state.schema  # resolves the state schema; fails when there is none
-    except Exception:  # no committed batch, so no state to read
+        committed = spark.read.text(f"{checkpoint}/commits")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    if committed.isEmpty():
+        return None
+    state = spark.read.format("statestore").load(checkpoint)
 
     def renamed(field: str, names: Sequence[str]) -> str:
         types = state.schema[field].dataType.fields

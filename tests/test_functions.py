@@ -104,11 +104,3 @@ def test_json_encode_writes_explicit_nulls_and_round_trips(spark):
     back = df.select(F.from_json(J.json_encode(["a", "b", "c", "d"]), "a bigint, b int, c string, d decimal(18,2)")
                      .alias("r")).select("r.*").first()
     assert tuple(back) == (1, None, "naïve \"q\"", Decimal("12.50"))
-
-
-def test_stream_partitions_follow_the_cluster_unless_tuned(spark):
-    from streamloom import session
-    assert session.stream_partitions(spark) == 8  # the test session sets 8 shuffle partitions
-    with session.shuffle_partitions(spark, "200"):
-        assert session.stream_partitions(spark) == 2 * spark.sparkContext.defaultParallelism
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
