@@ -396,9 +396,8 @@ def late_parents(sales_rows: DataFrame, product_rows: DataFrame, customer_rows:
         F.floor(wait / F.lit(1000000)).cast("bigint").alias("wait_seconds"))
 
 
-def parked_load(spark: SparkSession, data_dir: str, chunks: int = 3):
-    """Load sales, products and customers as one stream in broker-time order,
-    holding each sale in ``parked`` until both its parents have arrived.
+def parked_load(spark: SparkSession, data_dir: str, max_per_trigger: int | None = None):
+    """Load sales, products and customers as one stream, in any order, holding each sale in ``parked`` until both its parents have arrived.
     Returns the tables: ``sales`` (with ``parked_at``/``loaded_at`` batch ids),
     ``parked`` (one snapshot per batch), ``product_keys``, ``customer_keys``."""
     from pyspark.sql.types import LongType, StructField, StructType
@@ -406,7 +405,7 @@ def parked_load(spark: SparkSession, data_dir: str, chunks: int = 3):
     from streamloom import session
     from streamloom.plans.common import table_path
     from streamloom.sinks.tables import ParquetTables
-    from streamloom.sources.topics import BROKER_SCHEMA, stage_topics_in_time_order, topic_source
+    from streamloom.sources.topics import BROKER_SCHEMA, concat_sources, topic_source
     from streamloom.streaming.jobs import parking_handler
     from streamloom.streaming.runner import run_available
     session.prepare(spark)
@@ -418,10 +417,10 @@ def parked_load(spark: SparkSession, data_dir: str, chunks: int = 3):
     tables.setup(spark, {"sales": StructType(parked_schema.fields + [StructField("loaded_at", LongType())]),
                          "product_keys": "product_id string, broker_ts timestamp",
                          "customer_keys": "customer_id string, broker_ts timestamp"})
-    paths = [table_path(data_dir, t) for t in ("sale_topic", "product_topic", "customer_topic")]
-    stage_topics_in_time_order(spark, paths, root + "/topic", chunks)
-    run_available(topic_source(spark, root + "/topic", max_per_trigger=1),
-                  parking_handler(tables, sale_rows, product_rows, customer_rows), root + "/checkpoint")
+    stream = concat_sources(*[
+        topic_source(spark, table_path(data_dir, f"{record}_topic"), max_per_trigger=max_per_trigger)
+        .withColumn("record", F.lit(record)) for record in ("sale", "product", "customer")])
+    run_available(stream, parking_handler(tables, sale_rows, product_rows, customer_rows), root + "/checkpoint")
     return tables
 
 
@@ -436,7 +435,7 @@ def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that arrived before their product or customer record, and how long
     they waited.
 
-    The three topics are loaded as one stream in broker-time order (``parked_load``):
+    The three topics are loaded as one stream (``parked_load``):
     sales whose parents are not there yet are held and loaded once both have
     arrived. The waits are computed from what that load stored: every sale it
     saw and the broker times of the parent records it saw.

@@ -1,10 +1,11 @@
 """The ingest jobs run as streams over a topic, and their restart and replay
 guarantees.
 
-Each function publishes the stored topic table into a Parquet topic folder
-under the shared working folder (``spark.checkpoint.dir``), runs the job as a
-Structured Streaming query from the earliest offset with its own checkpoint,
-and returns what the job's tables hold afterwards.
+Each function runs a job as a Structured Streaming query over the stored topic,
+from the earliest offset and with its own checkpoint under the shared working
+folder (``spark.checkpoint.dir``), and returns what the job's tables hold
+afterwards. Micro-batches are sized to the cluster. Only topics that are to
+arrive in steps are published into a folder of their own first.
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from pyspark.errors import StreamingQueryException
 
 from streamloom import session
 from streamloom.domains import WEATHER_SPECS
-from streamloom.plans.common import table_path, topic
+from streamloom.functions.json import is_json_object
+from streamloom.functions.keys import msg_id
+from streamloom.plans.common import table, table_path, topic
 from streamloom.plans.retail import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALE_COLUMNS, customer_rows, product_rows
-from streamloom.sinks.tables import ParquetTables
-from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, stage_topic_in_time_order, topic_source
+from streamloom.plans.weather import decode_weather, split_weather
+from streamloom.sinks.tables import BATCH_COL, ParquetTables, kept_rows, load_kept, multi_table_write
+from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, topic_source
 from streamloom.streaming import jobs
 from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available
 from streamloom.streaming.state import SnapshotState, merge_summaries, summarize_segment
@@ -33,14 +37,14 @@ WEATHER_TABLES = list(WEATHER_SPECS)
 
 
 class Run:
-    """One run of one job: its topic folder, tables and checkpoint, all new."""
+    """One run of one job over a stored topic: its tables and checkpoint, all new."""
 
-    def __init__(self, spark: SparkSession, job: str, tables: bool = True):
+    def __init__(self, spark: SparkSession, job: str, data_dir: str, tables: bool = True):
         session.prepare(spark)
         self.spark = spark
         self.job = job
         self.root = session.run_dir(spark, job)
-        self.topic = f"{self.root}/topic"
+        self.stored = self.topic = table_path(data_dir, TOPIC_OF[job])
         self.checkpoint = f"{self.root}/checkpoint"
         self.tables = ParquetTables(f"{self.root}/tables")
         if tables:
@@ -50,7 +54,7 @@ class Run:
         empty = self.spark.createDataFrame([], BROKER_SCHEMA)
         schemas: dict = {AUDIT_TABLE: AUDIT_SCHEMA, "incidents": "job string, failed_at timestamp, error string"}
         if self.job == "weather":
-            from streamloom.plans.weather import decode_weather, split_weather, weather_rejects_of
+            from streamloom.plans.weather import weather_rejects_of
             for name, df in split_weather(decode_weather(empty)).items():
                 schemas[name] = df.schema
             schemas[jobs.REJECTS] = weather_rejects_of(empty).schema
@@ -62,25 +66,27 @@ class Run:
                 schemas[jobs.REJECTS] = malformed_rows(empty, table).schema
         self.tables.setup(self.spark, schemas)
 
-    def publish(self, data_dir: str, records_per_file: int = 5000, phase: str | None = None) -> "Run":
-        stage_topic(self.spark, table_path(data_dir, TOPIC_OF[self.job]), self.topic, records_per_file, phase)
+    def publish(self, records_per_file: int | None = None, phase: str | None = None) -> "Run":
+        """Read from a topic folder of this run, to which the stored topic, or a phase of it, is added."""
+        self.topic = f"{self.root}/topic"
+        stage_topic(self.spark, self.stored, self.topic, records_per_file, phase)
         return self
 
-    def handler(self, sink=None, on_error: str = "raise"):
+    def handler(self, sink=None, aside: ParquetTables | None = None):
         sink = sink or self.tables
         if self.job == "weather":
-            return jobs.weather_handler(sink, on_error)
+            return jobs.weather_handler(sink, aside)
         return jobs.flat_handler(self.job, sink)
 
-    def run(self, sink=None, files_per_batch: int | None = None) -> None:
-        """Process everything published so far, resuming from the checkpoint.
+    def run(self, sink=None, files_per_batch: int | None = None, aside: ParquetTables | None = None) -> None:
+        """Process everything the topic holds so far, resuming from the checkpoint.
 
         A failed batch stops the stream uncommitted; the failure is recorded in
         the ``incidents`` table and raised again.
         """
         stream = topic_source(self.spark, self.topic, max_per_trigger=files_per_batch)
         try:
-            run_available(stream, self.handler(sink), self.checkpoint)
+            run_available(stream, self.handler(sink, aside), self.checkpoint)
         except StreamingQueryException as exc:
             self.record_incident(exc)
             raise
@@ -123,11 +129,11 @@ class InterruptedSink:
         return self.inner.read(spark, table)
 
 
-def _run_interrupted(run: Run, batch_id: int, after: int, files_per_batch: int) -> str | None:
+def _run_interrupted(run: Run, batch_id: int, after: int) -> str | None:
     """Run until the injected failure stops the stream; return the failure text."""
     sink = InterruptedSink(run.tables, batch_id, after, set(WEATHER_TABLES))
     try:
-        run.run(sink, files_per_batch)
+        run.run(sink)
     except StreamingQueryException as exc:
         log.error("weather job stopped: %s", str(exc).splitlines()[0])
         return str(exc)
@@ -137,7 +143,7 @@ def _run_interrupted(run: Run, batch_id: int, after: int, files_per_batch: int)
 # ---------------------------------------------------------------- flat jobs
 
 def _flat(spark: SparkSession, data_dir: str, job: str) -> Run:
-    run = Run(spark, job).publish(data_dir)
+    run = Run(spark, job, data_dir)
     run.run()
     return run
 
@@ -162,17 +168,17 @@ def ingest_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales job stopped mid-topic, restarted from its checkpoint, restarted again."""
-    run = Run(spark, "sales").publish(data_dir, 2000, phase="first")
-    run.run(files_per_batch=1)
-    run.publish(data_dir, 2000, phase="rest")
-    run.run(files_per_batch=1)
-    run.run(files_per_batch=1)
+    run = Run(spark, "sales", data_dir).publish(phase="first")
+    run.run()
+    run.publish(phase="rest")
+    run.run()
+    run.run()
     return run.read("sales").groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def stream_equals_batch_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer load as a stream of at most 1000 messages per batch, against one batch run."""
-    run = Run(spark, "customers").publish(data_dir, records_per_file=1000)
+    run = Run(spark, "customers", data_dir).publish(records_per_file=1000)
     run.run(files_per_batch=1)
     cols = CUSTOMER_COLUMNS[1:]
     streamed = run.read("customers").select("msg_id", F.struct(*cols).alias("s"))
@@ -183,12 +189,10 @@ def stream_equals_batch_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit records of the four flat jobs run in batches of at most 1000 messages."""
+    """Audit records of the micro-batches of the four flat jobs."""
     out = None
     for job in ("sales", "customers", "products", "raw_archive"):
-        run = Run(spark, job).publish(data_dir, records_per_file=1000)
-        run.run(files_per_batch=1)
-        audit = run.read(AUDIT_TABLE).select("job", "batch_id", "rows", "written",
+        audit = _flat(spark, data_dir, job).read(AUDIT_TABLE).select("job", "batch_id", "rows", "written",
                                              F.size("preview").alias("preview_rows"),
                                              F.col("preview")[0].alias("first_row"))
         out = audit if out is None else out.unionByName(audit)
@@ -199,7 +203,7 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_topic_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather job: topic to six linked tables plus rejects; rows per table."""
-    run = Run(spark, "weather").publish(data_dir)
+    run = Run(spark, "weather", data_dir)
     run.run()
     return jobs.table_counts(spark, run.tables, WEATHER_TABLES + [jobs.REJECTS]).withColumnRenamed("rows", "rows_written")
 
@@ -215,11 +219,11 @@ def _copies(run: Run) -> DataFrame:
 
 def weather_restart_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather job stopped mid-topic, resumed from its checkpoint, resumed again with nothing new."""
-    run = Run(spark, "weather").publish(data_dir, 3000, phase="first")
-    run.run(files_per_batch=1)
-    run.publish(data_dir, 3000, phase="rest")
-    run.run(files_per_batch=1)
-    run.run(files_per_batch=1)
+    run = Run(spark, "weather", data_dir).publish(phase="first")
+    run.run()
+    run.publish(phase="rest")
+    run.run()
+    run.run()
     return _copies(run)
 
 
@@ -247,25 +251,25 @@ def _integrity(spark: SparkSession, run: Run) -> DataFrame:
 
 def weather_failed_write_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A batch fails after its third table write; the job is restarted and finishes."""
-    run = Run(spark, "weather").publish(data_dir, 3000)
-    failure = _run_interrupted(run, batch_id=0, after=3, files_per_batch=1)
+    run = Run(spark, "weather", data_dir)
+    failure = _run_interrupted(run, batch_id=0, after=3)
     if failure is None:
         log.warning("the topic was drained before the failing batch; nothing to recover")
-    run.run(files_per_batch=1)
+    run.run()
     return _integrity(spark, run)
 
 
 def weather_to_parquet_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six Parquet folders, one overwrite per table and batch; the first batch is
     replayed (it fails after all six writes, before its commit)."""
-    run = Run(spark, "weather").publish(data_dir, 3000)
+    run = Run(spark, "weather", data_dir)
     inner = run.tables
     sink = InterruptedSink(inner, 0, len(WEATHER_TABLES), set(WEATHER_TABLES) | {AUDIT_TABLE})
     try:
-        run.run(sink, files_per_batch=1)
+        run.run(sink)
     except StreamingQueryException as exc:
         log.error("weather job stopped before committing batch 0: %s", str(exc).splitlines()[0])
-    run.run(files_per_batch=1)
+    run.run()
     out = None
     for name in WEATHER_TABLES:
         part = run.read(name).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("msg_id").alias("distinct_msg_ids"))
@@ -274,39 +278,126 @@ def weather_to_parquet_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+class RefusingSink:
+    """A sink on which every write to one table fails, to rehearse an outage of that table."""
+
+    def __init__(self, inner: ParquetTables, table: str):
+        self.inner, self.table = inner, table
+
+    def write(self, df: DataFrame, table: str, batch_id: int) -> None:
+        if table == self.table:
+            raise OSError(f"simulated outage of {table}")
+        self.inner.write(df, table, batch_id)
+
+
+def weather_write_error_continue(spark: SparkSession, data_dir: str, refused: str = "current_astro") -> DataFrame:
+    """The weather job while one table refuses writes, and the load of the kept rows afterwards."""
+    run = Run(spark, "weather", data_dir)
+    aside = ParquetTables(f"{run.root}/kept", run.tables.schemas)
+    run.run(RefusingSink(run.tables, refused), aside=aside)
+    kept = None
+    for name in WEATHER_TABLES:
+        part = kept_rows(spark, aside, name).agg(F.count(F.lit(1)).alias("kept")).select(F.lit(name).alias("table_name"), "kept")
+        kept = part if kept is None else kept.unionByName(part)
+    # counted now, as the load below changes both sides
+    before = jobs.table_counts(spark, run.tables, WEATHER_TABLES).withColumnRenamed("rows", "loaded_first").join(
+        kept, "table_name").checkpoint()
+    load_kept(spark, WEATHER_SPECS, aside, run.tables)
+    load_kept(spark, WEATHER_SPECS, aside, run.tables)  # finds nothing left
+    after = jobs.table_counts(spark, run.tables, WEATHER_TABLES).withColumnRenamed("rows", "loaded_finally")
+    return before.join(after, "table_name").select("table_name", "loaded_first", "kept", "loaded_finally")
+
+
+REPAIR_BATCH = -2  # rows of repaired messages: one batch, replaced whenever the log is submitted
+
+
+def submit_repairs(tables: ParquetTables, repairs: DataFrame) -> DataFrame:
+    """Load repaired payloads of quarantined messages; one row per repair says what became of it.
+
+    ``repairs`` is the whole log so far. The first payload of a message that is one
+    JSON object loads, so submitting the log again writes the same rows. Messages
+    still without one are in the table ``quarantine`` afterwards.
+    """
+    spark = repairs.sparkSession
+    log_ = repairs.withColumn("msg_id", msg_id())
+    rejects = tables.read(spark, jobs.REJECTS)
+    first = (log_.where(is_json_object("value")).join(rejects.select("msg_id"), "msg_id", "left_semi")
+             .groupBy("topic", "partition", "offset").agg(F.min(F.struct("repaired_at", "repair_id", "value")).alias("r")))
+    decoded = decode_weather(first.select(F.lit(None).cast("binary").alias("key"), "r.value", "topic", "partition",
+                                          "offset", F.col("r.repaired_at").alias("timestamp"))).checkpoint()
+    multi_table_write(split_weather(decoded), WEATHER_SPECS, tables, REPAIR_BATCH)
+    tables.write(rejects.join(decoded, "msg_id", "left_anti"), "quarantine", REPAIR_BATCH)
+    stored = None
+    for name in WEATHER_TABLES:
+        part = tables.read(spark, name, batches=True).where(F.col(BATCH_COL) == REPAIR_BATCH).select("msg_id")
+        stored = part if stored is None else stored.unionByName(part)
+    loaded = first.select(msg_id().alias("msg_id"), F.col("r.repair_id").alias("loaded_by")).join(
+        stored.groupBy("msg_id").agg(F.count(F.lit(1)).alias("n")), "msg_id").join(
+        decoded.select("msg_id", "doc.location.name", "doc.current.temperature"), "msg_id")
+    known = rejects.select("msg_id", F.lit(True).alias("quarantined"))
+    this = F.col("outcome") == "loaded"
+    return (log_.join(known, "msg_id", "left").join(loaded, "msg_id", "left")
+            .withColumn("outcome", F.when(F.col("quarantined").isNull(), "not_quarantined")
+                        .when(~is_json_object("value"), "invalid")
+                        .when(F.col("repair_id") == F.col("loaded_by"), "loaded").otherwise("already_loaded"))
+            .select("repair_id", "msg_id", "outcome", F.when(this, F.col("n")).otherwise(0).alias("rows_loaded"),
+                    F.when(this, F.col("name")).alias("city"), F.when(this, F.col("temperature")).alias("temperature")))
+
+
+def weather_quarantine_resubmit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather job, then the log of repaired payloads, submitted twice."""
+    run = Run(spark, "weather", data_dir)
+    run.run()
+    repairs = table(spark, data_dir, "weather_repairs")
+    submit_repairs(run.tables, repairs)
+    return submit_repairs(run.tables, repairs)
+
+
 # ---------------------------------------------------------------- latest-state tables
 
 def _merge_state(spark: SparkSession, data_dir: str, job: str, rows_of, key: str, values: list[str],
-                 track: str | None, chunks: int) -> DataFrame:
-    """Merge a topic into a keyed latest-state table, one micro-batch at a time."""
+                 track: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Merge a topic into a keyed latest-state table, one micro-batch at a time, in any order.
+
+    With ``track``, each batch also stores that column of its messages, and
+    ``changes`` counts how often it differs from one message to the next.
+    """
     from streamloom.plans.retail import VERSION_ORDER
-    run = Run(spark, job, tables=False)
-    stage_topic_in_time_order(spark, table_path(data_dir, TOPIC_OF[job]), run.topic, chunks)
+    run = Run(spark, job, data_dir, tables=False)
     empty = rows_of(spark.createDataFrame([], BROKER_SCHEMA)).where(F.col(key).isNotNull())
     state = SnapshotState(run.tables, "state", key)
-    run.tables.create(spark, "state", summarize_segment(empty, key, VERSION_ORDER, values, track=track).schema)
+    run.tables.create(spark, "state", summarize_segment(empty, key, VERSION_ORDER, values).schema)
+    narrow = [key, *VERSION_ORDER, *([track] if track else [])]
+    run.tables.setup(spark, {"tracked": empty.select(*narrow).schema})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = rows_of(batch).where(F.col(key).isNotNull())
-        seg = summarize_segment(rows, key, VERSION_ORDER, values, track=track)
-        state.write(merge_summaries(state.before(spark, batch_id), seg, key, track=bool(track)), batch_id)
+        if track:
+            run.tables.write(rows.select(*narrow), "tracked", batch_id)
+        seg = summarize_segment(rows, key, VERSION_ORDER, values)
+        state.write(merge_summaries(state.before(spark, batch_id), seg, key), batch_id)
 
-    run_available(topic_source(spark, run.topic, max_per_trigger=1), handle, run.checkpoint)
-    return state.current(spark)
+    run_available(topic_source(spark, run.topic, max_per_trigger=files_per_batch), handle, run.checkpoint)
+    current = state.current(spark)
+    if track:
+        tracked = summarize_segment(run.read("tracked"), key, VERSION_ORDER, [track], track=track)
+        current = current.join(tracked.select(key, "changes"), key)
+    return current
 
 
-def customers_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_current_state(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Customer messages upserted into a table of each customer's latest version."""
     values = ["customer_name", "age", "gender", "email", "city", "country"]
-    cur = _merge_state(spark, data_dir, "customers", customer_rows, "customer_id", values, None, 4)
+    cur = _merge_state(spark, data_dir, "customers", customer_rows, "customer_id", values,
+                       files_per_batch=files_per_batch)
     return cur.select("customer_id", *[F.col(f"latest.{v}").alias(v) for v in values],
                       "versions", "first_seen", "last_seen")
 
 
-def products_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_current_state(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Product messages upserted into a table of each product's latest price and attributes."""
     values = ["product_name", "category", "price", "cost"]
-    cur = _merge_state(spark, data_dir, "products", product_rows, "product_id", values, "price", 4)
+    cur = _merge_state(spark, data_dir, "products", product_rows, "product_id", values, "price", files_per_batch)
     return cur.select("product_id", *[F.col(f"latest.{v}").alias(v) for v in values],
                       F.col("changes").alias("price_changes"))
 
@@ -320,10 +411,9 @@ def _drain(query) -> None:
     query.awaitTermination()
 
 
-def _weather_events(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> tuple[Run, DataFrame]:
-    from streamloom.plans.weather import decode_weather
-    run = Run(spark, "weather", tables=False).publish(data_dir, 3000)
-    d = decode_weather(topic_source(spark, run.topic, max_per_trigger=files_per_batch))
+def _weather_events(spark: SparkSession, data_dir: str) -> tuple[Run, DataFrame]:
+    run = Run(spark, "weather", data_dir, tables=False)
+    d = decode_weather(topic_source(spark, run.topic))
     events = d.where("parse_status != 'malformed' AND doc.location.name IS NOT NULL "
                      "AND doc.location.localtime_epoch IS NOT NULL").select(
         F.col("doc.location.name").alias("city"),
@@ -394,8 +484,8 @@ def stream_sales_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     """
     from streamloom.plans.retail import sale_rows
     from streamloom.streaming.aggregations import open_state
-    run = Run(spark, "sales", tables=False).publish(data_dir, 5000)
-    rows = sale_rows(topic_source(spark, run.topic, max_per_trigger=1))
+    run = Run(spark, "sales", data_dir, tables=False)
+    rows = sale_rows(topic_source(spark, run.topic))
     per_sale = (rows.withWatermark("broker_ts", WATERMARK_DELAY)
                     .groupBy(F.window("broker_ts", "1 hour").alias("window"), "sale_id")
                     .agg(F.count(F.lit(1)).alias("messages"), F.sum("price").alias("revenue"))
@@ -417,11 +507,10 @@ def stream_sales_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_sales_with_late_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-stream join of sales with product records arriving in any order."""
     from streamloom.plans.retail import product_rows, sale_rows
-    sales_run = Run(spark, "sales", tables=False).publish(data_dir, 5000)
-    prod_run = Run(spark, "products", tables=False).publish(data_dir, 500)
-    s = sale_rows(topic_source(spark, sales_run.topic, max_per_trigger=1)).select(
+    sales_run = Run(spark, "sales", data_dir, tables=False)
+    s = sale_rows(topic_source(spark, sales_run.topic)).select(
         F.col("msg_id").alias("sale_msg_id"), "sale_id", "product_id")
-    p = product_rows(topic_source(spark, prod_run.topic, max_per_trigger=1)).select(
+    p = product_rows(topic_source(spark, table_path(data_dir, "product_topic"))).select(
         F.col("msg_id").alias("product_msg_id"), "product_id", F.col("price").alias("list_price"))
     # No time bound: unmatched sales stay in the join state until their product arrives.
     joined = s.join(p, "product_id", "inner").select("sale_msg_id", "sale_id", "product_id", "product_msg_id",
@@ -437,8 +526,8 @@ def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming removal of resent weather payloads, state bounded by a broker-time watermark."""
     from streamloom.functions.json import envelope_decode
     from streamloom.streaming.aggregations import earliest_per_payload, update_writer
-    run = Run(spark, "weather", tables=False).publish(data_dir, 3000)
-    m = topic_source(spark, run.topic, max_per_trigger=1).where("value IS NOT NULL AND length(value) > 0")
+    run = Run(spark, "weather", data_dir, tables=False)
+    m = topic_source(spark, run.topic).where("value IS NOT NULL AND length(value) > 0")
     env = envelope_decode(m).withColumn("value_hash", F.sha2(F.col("value").cast("binary"), 256))
     best = earliest_per_payload(env.select("value_hash", "msg_id", "broker_ts", "partition", "offset", "value"),
                                 WATERMARK_DELAY)

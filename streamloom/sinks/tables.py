@@ -59,13 +59,15 @@ class ParquetTables:
         """Replace the rows this batch wrote to ``table`` before, if any."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH_COL}={batch_id}")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, batches: bool = False) -> DataFrame:
+        """All rows of a table; with ``batches`` also the batch that wrote them."""
         try:
-            return spark.read.parquet(self.path(table)).drop(BATCH_COL)
+            found = spark.read.parquet(self.path(table))
         except AnalysisException:
-            if table in self.schemas:
-                return spark.createDataFrame([], self.schemas[table])
-            raise
+            if table not in self.schemas:
+                raise
+            found = spark.createDataFrame([], self.schemas[table]).withColumn(BATCH_COL, F.lit(SETUP_BATCH))
+        return found if batches else found.drop(BATCH_COL)
 
 
 @dataclass
@@ -142,7 +144,7 @@ def multi_table_write(
     specs: Mapping[str, TableSpec],
     sink,
     batch_id: int,
-    on_error: str = "raise",
+    aside: ParquetTables | None = None,
     parallel: int = 4,
 ) -> list[dict]:
     """Write several tables derived from one batch, parents before children.
@@ -150,9 +152,10 @@ def multi_table_write(
     Tables are written level by level in foreign-key order; the tables of one
     level do not refer to each other and are written as concurrent Spark jobs
     (up to ``parallel``), so a bridge table is always written last.
-    ``on_error="raise"`` stops after the first level with a failure and raises
-    ``TableWriteError`` so the batch is not committed. ``"continue"`` records
-    the failure, skips every table that depends on the failed one, and goes on.
+    Without ``aside`` the first level with a failure raises ``TableWriteError``, so
+    the batch is not committed. With it, the failure is reported, the rows of that
+    table and of every table that depends on it are kept in ``aside`` for
+    ``load_kept``, and the other tables are written. Rows that can't be kept raise.
     Returns one outcome record per table.
     """
     from concurrent.futures import ThreadPoolExecutor
@@ -180,7 +183,7 @@ def multi_table_write(
                 log.error("batch %s: write to %s failed: %s", batch_id, name, exc)
                 outcomes.append({"table": name, "batch_id": batch_id, "status": "failed", "error": str(exc)})
                 failed.append((name, exc))
-            if failed and on_error == "raise":
+            if failed and aside is None:
                 name, exc = failed[0]
                 raise TableWriteError(name, batch_id, exc) from exc
             for name, _ in failed:
@@ -191,9 +194,34 @@ def multi_table_write(
                         if child in tables and child not in blocked:
                             blocked.add(child)
                             stack.append(child)
+    for outcome in outcomes:
+        if outcome["status"] != "written":
+            aside.write(tables[outcome["table"]], outcome["table"], batch_id)
     return outcomes
 
 
+def kept_rows(spark: SparkSession, aside: ParquetTables, table: str) -> DataFrame:
+    """Rows that failed writes left in ``aside`` and that have not been loaded since, with their batch."""
+    done = ParquetTables(f"{aside.root}/loaded", {table: StructType([])}).read(spark, table, batches=True)
+    return aside.read(spark, table, batches=True).join(done.select(BATCH_COL), BATCH_COL, "left_anti")
+
+
+def load_kept(spark: SparkSession, specs: Mapping[str, TableSpec], aside: ParquetTables, sink) -> None:
+    """Load what failed writes left in ``aside``, parents first.
+
+    Each batch replaces its own rows and is then marked as loaded, so a load that
+    is interrupted or repeated leaves one copy of every row.
+    """
+    done = ParquetTables(f"{aside.root}/loaded")
+    for level in write_levels(specs):
+        for table in level:
+            rows = kept_rows(spark, aside, table)
+            # one value for each failed batch
+            for batch_id, n in sorted(map(tuple, rows.groupBy(BATCH_COL).count().collect())):
+                sink.write(rows.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL), table, batch_id)
+                done.write(spark.createDataFrame([(n,)], "rows bigint"), table, batch_id)
+
+
 def jdbc_append(df: DataFrame, options: Mapping[str, str], table: str, key: str = "msg_id") -> None:
     """Append to a JDBC table (created if absent), skipping rows whose ``key`` is
     already stored so a replay appends nothing."""

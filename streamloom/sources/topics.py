@@ -25,6 +25,9 @@ BROKER_SCHEMA = StructType([
 ])
 
 
+SPLIT_BYTES = 128 << 20
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where a topic lives. ``format`` is ``parquet`` (``path`` names a folder or
@@ -58,6 +61,11 @@ def read_topic(spark: SparkSession, source: TopicSource | str) -> DataFrame:
     return spark.read.schema(BROKER_SCHEMA).parquet(src.path)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """Bytes of stored messages that one micro-batch takes: two full input splits for every core."""
+    return 2 * SPLIT_BYTES * spark.sparkContext.defaultParallelism
+
+
 def topic_source(
     spark: SparkSession,
     source: TopicSource | str,
@@ -67,7 +75,8 @@ def topic_source(
     """Streaming read of a topic from its first offset.
 
     ``max_per_trigger`` bounds a micro-batch: messages for Kafka
-    (``maxOffsetsPerTrigger``), files for a Parquet topic (``maxFilesPerTrigger``).
+    (``maxOffsetsPerTrigger``), files for a Parquet topic (``maxFilesPerTrigger``),
+    whose batches are otherwise sized to the cluster (``batch_bytes``).
     """
     src = TopicSource(source) if isinstance(source, str) else source
     if src.format == "kafka":
@@ -76,7 +85,11 @@ def topic_source(
     reader = spark.readStream.schema(BROKER_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.parquet(src.path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(batch_bytes(spark)))
+    # File streams refuse the path of a single file but take a pattern, here one that matches only it.
+    path = src.path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def topic_publish(messages: DataFrame, target: TopicSource | str, max_records_per_file: int | None = None) -> None:
@@ -106,11 +119,14 @@ def stage_topic(
     spark: SparkSession,
     table_path: str,
     folder: str,
-    max_records_per_file: int = 1000,
+    max_records_per_file: int | None = None,
     phase: str | None = None,
     fraction: float = 0.5,
 ) -> None:
-    """Publish a stored topic table into a Parquet topic folder a stream can read.
+    """Publish a stored topic table, or a part of it, into a Parquet topic folder.
+
+    Streams can read a stored topic where it lies; this is for topics that are to
+    arrive in steps or in files of a given size.
 
     Rows are sorted by (partition, offset) within each write task, so a file
     holds increasing offsets. ``phase="first"`` publishes, in each partition, the offsets up
@@ -130,32 +146,6 @@ def stage_topic(
     topic_publish(df.sortWithinPartitions("partition", "offset"), folder, max_records_per_file)
 
 
-def stage_topic_in_time_order(spark: SparkSession, table_path: str, folder: str, chunks: int) -> None:
-    """Publish a stored topic in ``chunks`` consecutive broker-time slices, one
-    after the other, so a file-by-file stream reads them in time order."""
-    stage_topics_in_time_order(spark, [table_path], folder, chunks)
-
-
-def stage_topics_in_time_order(spark: SparkSession, table_paths: list[str], folder: str, chunks: int) -> None:
-    """Publish several stored topics together in ``chunks`` consecutive
-    broker-time slices, one after the other, so a file-by-file stream reads
-    their messages interleaved in time order."""
-    df = concat_sources(*[read_topic(spark, p) for p in table_paths])
-    df = df.withColumn("_t", F.unix_micros("timestamp").cast("double"))
-    probs = [i / chunks for i in range(1, chunks)]
-    # Slice edges only need to be increasing: approximate quantiles keep every
-    # slice in time order at a fraction of an exact quantile's cost.
-    bounds = sorted(set(df.approxQuantile("_t", probs, 0.001))) if probs else []
-    edges = [None] + bounds + [None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        part = df
-        if lo is not None:
-            part = part.where(F.col("_t") >= lo)
-        if hi is not None:
-            part = part.where(F.col("_t") < hi)
-        topic_publish(part.drop("_t").coalesce(1), folder)
-
-
 def concat_sources(*dfs: DataFrame) -> DataFrame:
     """Several sources of the same records as one, duplicates kept; columns are
     matched by name and a column missing from one source is NULL there."""

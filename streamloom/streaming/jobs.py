@@ -20,7 +20,7 @@ from streamloom.functions.keys import key_fallback
 from streamloom.functions.json import envelope_decode
 from streamloom.plans.retail import customer_rows, malformed_rows, product_rows, sale_rows
 from streamloom.plans.weather import decode_weather, rejects_of_decoded, split_weather
-from streamloom.sinks.tables import multi_table_write
+from streamloom.sinks.tables import ParquetTables, multi_table_write
 from streamloom.streaming.runner import AUDIT_TABLE, batch_audit
 
 REJECTS = "rejects"
@@ -67,9 +67,10 @@ def flat_handler(job: str, sink) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def weather_handler(sink, on_error: str = "raise") -> Callable[[DataFrame, int], None]:
+def weather_handler(sink, aside: ParquetTables | None = None) -> Callable[[DataFrame, int], None]:
     """Handler of the weather job: six linked tables per batch, parents first,
-    the bridge last; malformed messages to rejects."""
+    the bridge last; malformed messages to rejects. With ``aside``, a table that
+    refuses its rows does not stop the batch: they are kept there."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_weather(batch).persist()
@@ -78,7 +79,7 @@ def weather_handler(sink, on_error: str = "raise") -> Callable[[DataFrame, int],
             if n > 0:
                 # Rejects have no links, so they are written with the first level of tables.
                 tables = {**split_weather(decoded), REJECTS: rejects_of_decoded(decoded)}
-                multi_table_write(tables, {**WEATHER_SPECS, REJECTS: REJECTS_SPEC}, sink, batch_id, on_error)
+                multi_table_write(tables, {**WEATHER_SPECS, REJECTS: REJECTS_SPEC}, sink, batch_id, aside)
             # The audit record is written last: it marks the batch as complete.
             sink.write(audit, AUDIT_TABLE, batch_id)
         finally:
@@ -98,7 +99,7 @@ def table_counts(spark, sink, tables) -> DataFrame:
 
 def parking_handler(sink, sale_rows_of, product_rows_of, customer_rows_of):
     """Handler of the retail load over one stream carrying sales, products and
-    customers: a sale whose product or customer has not been seen yet is held
+    customers, told apart by ``record``: a sale whose product or customer has not been seen yet is held
     in ``parked`` and loaded into ``sales`` by the first batch after both
     parents have arrived.
 
@@ -111,12 +112,12 @@ def parking_handler(sink, sale_rows_of, product_rows_of, customer_rows_of):
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            prods = product_rows_of(batch.where(F.col("topic") == "product-topic"))
-            custs = customer_rows_of(batch.where(F.col("topic") == "customer-topic"))
+            prods = product_rows_of(batch.where(F.col("record") == "product"))
+            custs = customer_rows_of(batch.where(F.col("record") == "customer"))
             sink.write(prods.select("product_id", "broker_ts").where("product_id IS NOT NULL"), "product_keys", batch_id)
             sink.write(custs.select("customer_id", "broker_ts").where("customer_id IS NOT NULL"), "customer_keys",
                        batch_id)
-            fresh = sale_rows_of(batch.where(F.col("topic") == "sales-topic")).withColumn(
+            fresh = sale_rows_of(batch.where(F.col("record") == "sale")).withColumn(
                 "parked_at", F.lit(batch_id).cast("bigint"))
             parked = spark.read.parquet(sink.path("parked"))
             last = parked.where(F.col(BATCH_COL) < batch_id).agg(F.max(BATCH_COL)).first()[0]

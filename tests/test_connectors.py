@@ -36,7 +36,9 @@ def test_multi_table_write_order_and_isolation(spark):
     with pytest.raises(TableWriteError):
         multi_table_write(tables, WEATHER_SPECS, RecordingSink("current_astro"), 1)
     sink = RecordingSink("current_astro")
-    out = multi_table_write(tables, WEATHER_SPECS, sink, 2, on_error="continue")
+    aside = RecordingSink()
+    out = multi_table_write(tables, WEATHER_SPECS, sink, 2, aside)
+    assert sorted(aside.order) == ["current", "current_astro", "datas"]
     status = {o["table"]: o["status"] for o in out}
     assert status["current_astro"] == "failed" and status["current"] == "skipped" and status["datas"] == "skipped"
     assert status["request"] == status["location"] == status["current_air_quality"] == "written"

@@ -58,8 +58,8 @@ def small_dir(spark):
     sales = [json.dumps({"sale_id": i, "product_id": i % 4, "customer_id": i % 5, "quantity": 1 + i % 3,
                          "sale_date": "2025-01-0%d" % (1 + i % 9), "price": 1.5 * i}) for i in range(30)]
     messages(spark, sales, topic="sales-topic", partitions=2).write.parquet(f"{root}/sale_topic.parquet")
-    prods = [json.dumps({"product_id": p, "product_name": f"P{p}", "category": "Toys", "price": 10 + p, "cost": 1})
-             for p in (0, 1, 2, 0)]
+    prods = [json.dumps({"product_id": p, "product_name": f"P{p}", "category": "Toys", "price": 10 + i, "cost": 1})
+             for i, p in enumerate((0, 1, 2, 0))]
     times = [BASE_TS + dt.timedelta(hours=h) for h in (5, 0, 9, 20)]  # some products arrive after their sales
     messages(spark, prods, topic="product-topic", times=times).write.parquet(f"{root}/product_topic.parquet")
     return root
@@ -89,8 +89,8 @@ def test_weather_restart_and_replay(spark, small_dir):
     assert copies.groupBy("table_name").count().where(f"count != {ok}").count() == 0
     rec = {r.table_name: (r.rows, r.orphans, r.dup_msgs) for r in streams.weather_failed_write_recovery(spark, small_dir).collect()}
     assert rec == {t: (ok, 0, 0) for t in streams.WEATHER_TABLES}
-    run = streams.Run(spark, "weather").publish(small_dir, 3000)
-    assert streams._run_interrupted(run, batch_id=0, after=3, files_per_batch=1) is not None
+    run = streams.Run(spark, "weather", small_dir)
+    assert streams._run_interrupted(run, batch_id=0, after=3) is not None
     incidents = run.incidents().collect()
     assert len(incidents) == 1 and "simulated storage outage" in incidents[0].error
     folders = {r.table_name: (r.rows, r.distinct_msg_ids) for r in streams.weather_to_parquet_folders(spark, small_dir).collect()}
@@ -174,9 +174,40 @@ def test_current_state_merge(spark, small_dir):
     assert state["0"].versions == 3 and state["0"].city == "C2"
 
 
+def test_current_state_is_the_same_for_any_batch_size(spark, small_dir):
+    for query in (streams.customers_current_state, streams.products_current_state):
+        assert sorted(query(spark, small_dir).collect()) == sorted(query(spark, small_dir, files_per_batch=1).collect())
+    changes = {r.product_id: r.price_changes for r in streams.products_current_state(spark, small_dir).collect()}
+    assert changes == {"0": 1, "1": 0, "2": 0}
+
+
+def test_rows_of_a_refused_table_are_kept_and_loaded_later(spark, small_dir):
+    ok = _well_formed(_weather_values())
+    got = {r.table_name: tuple(r)[1:] for r in streams.weather_write_error_continue(spark, small_dir).collect()}
+    held = {"current_astro", "current", "datas"}
+    assert got == {t: (0, ok, ok) if t in held else (ok, 0, ok) for t in streams.WEATHER_TABLES}
+
+
+def test_repaired_messages_load_once(spark):
+    root = tempfile.mkdtemp(prefix="streamloom-repairs-")
+    good = json.dumps(DOC)
+    # made-up messages: the second, third and fourth are broken on purpose
+    messages(spark, [good, "{broken", "[1]", None], topic="w").write.parquet(f"{root}/weather_topic.parquet")
+    at = lambda minute: BASE_TS + dt.timedelta(minutes=minute)
+    log = [(1, "w", 0, 1, at(5), good), (2, "w", 0, 1, at(3), good), (3, "w", 0, 1, at(1), "{still broken"),
+           (4, "w", 0, 0, at(1), good), (5, "w", 0, 9, at(1), good), (6, "w", 0, 2, at(1), None),
+           (7, "w", 0, 2, at(2), good + " x"), (8, "w", 0, 3, at(2), good), (9, "w", 0, 3, at(2), good)]
+    schema = "repair_id bigint, topic string, partition int, offset bigint, repaired_at timestamp, value string"
+    spark.createDataFrame(log, schema).write.parquet(f"{root}/weather_repairs.parquet")
+    got = {r.repair_id: (r.outcome, r.rows_loaded) for r in streams.weather_quarantine_resubmit(spark, root).collect()}
+    assert got == {1: ("already_loaded", 0), 2: ("loaded", 6), 3: ("invalid", 0), 4: ("not_quarantined", 0),
+                   5: ("not_quarantined", 0), 6: ("invalid", 0), 7: ("invalid", 0), 8: ("loaded", 6),
+                   9: ("already_loaded", 0)}
+
+
 def test_parked_sales_load_once_their_parents_arrive(spark, small_dir):
     from streamloom.plans import retail
-    tables = retail.parked_load(spark, small_dir, chunks=3)
+    tables = retail.parked_load(spark, small_dir, max_per_trigger=1)
     loaded = tables.read(spark, "sales").collect()
     parked = retail.still_parked(spark, tables).collect()
     # every sale is either loaded exactly once or still waiting; product 3 never arrives
