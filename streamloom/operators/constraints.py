@@ -126,37 +126,47 @@ def check_foreign_keys(df: DataFrame, refs: Iterable[tuple[str, DataFrame, str,
     return out.withColumn("reason", reason_col).withColumn("accepted", F.col("reason").isNull())
 
 
+def mark_cascade(
+    tables: Mapping[str, DataFrame],
+    specs: Mapping[str, TableSpec],
+    table: str,
+    condition: Column,
+) -> dict[str, DataFrame]:
+    """All tables with ``deleted``: true for rows of ``table`` matching ``condition``
+    and, transitively, for rows whose foreign key refers to a deleted row. Parents
+    are never deleted; foreign keys must not form a cycle."""
+    reached, queue = {table}, [table]
+    while queue:
+        for child, _ in children_of(specs, queue.pop()):
+            if child in tables and child not in reached:
+                reached.add(child)
+                queue.append(child)
+    marked: dict[str, DataFrame] = {}
+
+    def mark(name: str) -> DataFrame:
+        if name not in marked:
+            rows = tables[name].withColumn("deleted", F.coalesce(condition, F.lit(False)) if name == table else F.lit(False))
+            for fk in specs[name].foreign_keys if name in reached else ():
+                if fk.parent in reached:
+                    gone = mark(fk.parent).where("deleted").select(
+                        F.col(fk.parent_column).alias(fk.column), F.lit(True).alias("_gone")).distinct()
+                    rows = rows.join(gone, fk.column, "left").withColumn(
+                        "deleted", F.col("deleted") | F.col("_gone").isNotNull()).drop("_gone")
+            marked[name] = rows
+        return marked[name]
+
+    return {name: mark(name) for name in tables}
+
+
 def cascade_delete(
     tables: Mapping[str, DataFrame],
     specs: Mapping[str, TableSpec],
     table: str,
     condition: Column,
-    row_id: str = "msg_id",
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Delete rows of ``table`` matching ``condition`` and, transitively, rows of
-    tables whose foreign key refers to a deleted row. Parents are never removed.
-
-    Returns (surviving tables, deleted rows per table), both lazily planned:
-    each step is a semi or anti join on one foreign key.
-    """
-    deleted: dict[str, DataFrame] = {table: tables[table].where(condition)}
-    queue = [table]
-    while queue:
-        parent = queue.pop(0)
-        for child, fk in children_of(specs, parent):
-            if child not in tables:
-                continue
-            gone_keys = deleted[parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-            hit = tables[child].join(gone_keys, fk.column, "left_semi")
-            deleted[child] = deleted[child].unionByName(hit) if child in deleted else hit
-            queue.append(child)
-    surviving = {}
-    for name, df in tables.items():
-        if name in deleted:
-            surviving[name] = df.join(deleted[name].select(row_id).distinct(), row_id, "left_anti")
-        else:
-            surviving[name] = df
-    return surviving, deleted
+    """(surviving, deleted) rows of each table after ``mark_cascade``."""
+    marked = mark_cascade(tables, specs, table, condition)
+    return tuple({name: rows.where(side).drop("deleted") for name, rows in marked.items()} for side in ("NOT deleted", "deleted"))
 
 
 def conform_types(df: DataFrame, spec: TableSpec, overflow_reason: str = "overflow",

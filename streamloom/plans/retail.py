@@ -8,8 +8,9 @@ ordering rules such as "earliest message wins" or "latest version wins".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from streamloom.domains import CUSTOMER_RECORD, CUSTOMERS, PRODUCT_RECORD, PRODUCTS, SALE_RECORD, SALES
 from streamloom.functions.json import envelope_decode, json_decode
@@ -30,28 +31,41 @@ VERSION_ORDER = ["broker_ts", "partition", "offset"]
 # ---------------------------------------------------------------- decoders
 
 def decode_messages(messages: DataFrame, schema) -> DataFrame:
-    """Envelope plus permissive JSON decode; one row per message, malformed included."""
-    return json_decode(envelope_decode(messages), schema)
+    """Envelope plus permissive JSON decode; one row per message, malformed included.
+
+    Money must be a JSON number: quoted amounts become NULL and make the row ``partial``.
+    """
+    rows = json_decode(envelope_decode(messages), schema)
+    quoted = {f.name: F.col("value").rlike(rf'"{f.name}"\s*:\s*"') for f in schema.fields if isinstance(f.dataType, DecimalType)}
+    status = F.col("parse_status")
+    for found in quoted.values():
+        status = F.when((status == "ok") & found, "partial").otherwise(status)
+    return rows.withColumns({"parse_status": status, **{name: F.when(~found, F.col(name)) for name, found in quoted.items()}})
+
+
+def _payload(wanted: bool) -> list[Column]:
+    """The message value, for rows that may have to be corrected and resubmitted."""
+    return [F.col("value").alias("payload")] if wanted else []
 
 
-def customer_rows(messages: DataFrame) -> DataFrame:
+def customer_rows(messages: DataFrame, payload: bool = False) -> DataFrame:
     """Decoded customers: one row per message that is one JSON object."""
     d = decode_messages(messages, CUSTOMER_RECORD)
-    return d.where(F.col("parse_status") != "malformed").select(*CUSTOMER_COLUMNS, *BOOKKEEPING)
+    return d.where(F.col("parse_status") != "malformed").select(*CUSTOMER_COLUMNS, *BOOKKEEPING, *_payload(payload))
 
 
-def product_rows(messages: DataFrame) -> DataFrame:
+def product_rows(messages: DataFrame, payload: bool = False) -> DataFrame:
     d = decode_messages(messages, PRODUCT_RECORD)
-    return d.where(F.col("parse_status") != "malformed").select(*PRODUCT_COLUMNS, *BOOKKEEPING)
+    return d.where(F.col("parse_status") != "malformed").select(*PRODUCT_COLUMNS, *BOOKKEEPING, *_payload(payload))
 
 
-def sale_rows(messages: DataFrame) -> DataFrame:
+def sale_rows(messages: DataFrame, payload: bool = False) -> DataFrame:
     """Decoded sales with a generated ``id`` per message and the date typed by cast rules."""
     d = decode_messages(messages, SALE_RECORD)
     return (d.where(F.col("parse_status") != "malformed")
              .withColumn("id", surrogate_key("sales"))
              .withColumn("sale_date", parse_date("sale_date"))
-             .select(*SALE_COLUMNS, *BOOKKEEPING))
+             .select(*SALE_COLUMNS, *BOOKKEEPING, *_payload(payload)))
 
 
 def malformed_rows(messages: DataFrame, table_name: str) -> DataFrame:
@@ -63,31 +77,30 @@ def malformed_rows(messages: DataFrame, table_name: str) -> DataFrame:
                        F.lit("malformed").alias("reason"), F.col("value").alias("payload"), "broker_ts"))
 
 
-def customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_rows(topic(spark, data_dir, "customer_topic"))
+def customers(spark: SparkSession, data_dir: str, payload: bool = False) -> DataFrame:
+    return customer_rows(topic(spark, data_dir, "customer_topic"), payload)
 
 
-def products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_rows(topic(spark, data_dir, "product_topic"))
+def products(spark: SparkSession, data_dir: str, payload: bool = False) -> DataFrame:
+    return product_rows(topic(spark, data_dir, "product_topic"), payload)
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sale_rows(topic(spark, data_dir, "sale_topic"))
+def sales(spark: SparkSession, data_dir: str, payload: bool = False) -> DataFrame:
+    return sale_rows(topic(spark, data_dir, "sale_topic"), payload)
 
 
 # ---------------------------------------------------------------- rules
 
 def load_with_quarantine(checked: DataFrame, table: str, verdict: list[str], job: str) -> DataFrame:
     """Load checked rows in one write: accepted ones into folder ``table=<table>``,
-    rejected ones with their reason and the whole row as JSON (``payload``)
-    into ``table=quarantine``, so they can be corrected and resubmitted.
+    rejected ones with their reason and their message (``payload``) into
+    ``table=quarantine``, so they can be corrected and resubmitted.
     Returns the ``verdict`` columns of both, read back from what was written."""
     from streamloom import session
     spark = checked.sparkSession
     root = session.run_dir(spark, job) + "/tables"
-    row_cols = [c for c in checked.columns if c not in ("accepted", "reason")]
     dest = F.when(F.col("accepted"), F.lit(table)).otherwise(F.lit("quarantine"))
-    payload = F.when(~F.col("accepted"), F.to_json(F.struct(*row_cols)))
+    payload = F.when(~F.col("accepted"), F.col("payload"))
     out = checked.withColumn("payload", payload).withColumn("table", dest)
     out.write.partitionBy("table").parquet(root)
     # The schema is given: an empty input writes no partition to infer it from.
@@ -95,20 +108,20 @@ def load_with_quarantine(checked: DataFrame, table: str, verdict: list[str], job
 
 
 def checked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_predicates(customers(spark, data_dir), CUSTOMERS)
+    return C.check_predicates(customers(spark, data_dir, payload=True), CUSTOMERS)
 
 
 def checked_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_predicates(products(spark, data_dir), PRODUCTS)
+    return C.check_predicates(products(spark, data_dir, payload=True), PRODUCTS)
 
 
 def checked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.check_predicates(sales(spark, data_dir), SALES)
+    return C.check_predicates(sales(spark, data_dir, payload=True), SALES)
 
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with ``product_found``, ``customer_found`` and the first missing reference."""
-    return C.check_foreign_keys(sales(spark, data_dir), [
+    return C.check_foreign_keys(sales(spark, data_dir, payload=True), [
         ("product_id", products(spark, data_dir), "product_id", "missing_product"),
         ("customer_id", customers(spark, data_dir), "customer_id", "missing_customer"),
     ]).withColumnsRenamed({"product_id_found": "product_found", "customer_id_found": "customer_found"})
@@ -185,21 +198,17 @@ def cascade_delete_product(spark: SparkSession, data_dir: str, category: str = "
     prods = prods.join(first.withColumnRenamed("first_msg_id", "msg_id"), ["product_id", "msg_id"], "left_semi")
     tables = {"products": prods, "sales": sales(spark, data_dir)}
     specs = {"products": PRODUCTS, "sales": SALES}
-    surviving, _ = C.cascade_delete(tables, specs, "products", F.col("category") == F.lit(category))
-    return _delete_report(tables, surviving)
+    return delete_report(C.mark_cascade(tables, specs, "products", F.col("category") == F.lit(category)))
 
 
-def _delete_report(before: dict, after: dict) -> DataFrame:
-    """rows_before / rows_deleted / rows_after per table, from one union and one aggregate."""
+def delete_report(marked: dict[str, DataFrame]) -> DataFrame:
+    """rows_before / rows_deleted / rows_after per table whose rows are marked ``deleted``."""
     out = None
-    for name, df in before.items():
-        part = df.select(F.lit(name).alias("table_name"), F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
-            after[name].select(F.lit(name).alias("table_name"), F.lit(0).alias("b"), F.lit(1).alias("a")))
+    for name, rows in marked.items():
+        part = rows.agg(F.count(F.lit(1)).alias("rows_before"), F.count_if("deleted").alias("rows_deleted")).select(
+            F.lit(name).alias("table_name"), "*")
         out = part if out is None else out.unionByName(part)
-    agg = out.groupBy("table_name").agg(F.sum("b").cast("bigint").alias("rows_before"),
-                                        F.sum("a").cast("bigint").alias("rows_after"))
-    return agg.select("table_name", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
-                      "rows_after")
+    return out.withColumn("rows_after", F.col("rows_before") - F.col("rows_deleted"))
 
 
 def _rule_and_malformed_reasons(messages: DataFrame, schema, spec, table_name: str, prepare=None) -> DataFrame:

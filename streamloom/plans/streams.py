@@ -504,16 +504,23 @@ def stream_sales_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame
         F.count("sale_id").alias("distinct_sales"))
 
 
-def stream_sales_with_late_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream-stream join of sales with product records arriving in any order."""
+def stream_sales_with_late_products(spark: SparkSession, data_dir: str, spread: int = 8) -> DataFrame:
+    """Stream-stream join of sales with product records arriving in any order.
+
+    Each product's sales are dealt into ``spread`` groups that all meet its record, so
+    a best seller's sales don't wait in one state partition. A checkpoint belongs
+    to one value of ``spread``.
+    """
     from streamloom.plans.retail import product_rows, sale_rows
     sales_run = Run(spark, "sales", data_dir, tables=False)
     s = sale_rows(topic_source(spark, sales_run.topic)).select(
-        F.col("msg_id").alias("sale_msg_id"), "sale_id", "product_id")
+        F.col("msg_id").alias("sale_msg_id"), "sale_id", "product_id",
+        F.pmod(F.xxhash64("msg_id"), F.lit(spread)).cast("int").alias("part"))
     p = product_rows(topic_source(spark, table_path(data_dir, "product_topic"))).select(
-        F.col("msg_id").alias("product_msg_id"), "product_id", F.col("price").alias("list_price"))
+        F.col("msg_id").alias("product_msg_id"), "product_id", F.col("price").alias("list_price"),
+        F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("part"))
     # No time bound: unmatched sales stay in the join state until their product arrives.
-    joined = s.join(p, "product_id", "inner").select("sale_msg_id", "sale_id", "product_id", "product_msg_id",
+    joined = s.join(p, ["product_id", "part"], "inner").select("sale_msg_id", "sale_id", "product_id", "product_msg_id",
                                                      "list_price")
     out = f"{sales_run.root}/joined"
     writer = (joined.writeStream.format("parquet").outputMode("append").option("path", out)

@@ -272,10 +272,9 @@ def conform_weather_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cascade_delete_astro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete astro rows with unknown moon illumination and cascade to current and datas."""
-    from streamloom.plans.retail import _delete_report
+    from streamloom.plans.retail import delete_report
     tables = weather_tables(spark, data_dir)
-    surviving, _ = C.cascade_delete(tables, WEATHER_SPECS, "current_astro", F.col("moon_illumination").isNull())
-    return _delete_report(tables, surviving)
+    return delete_report(C.mark_cascade(tables, WEATHER_SPECS, "current_astro", F.col("moon_illumination").isNull()))
 
 
 # ---------------------------------------------------------------- reports
