@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
@@ -94,7 +95,9 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     Parts are joined to the interval of the paragraph that they start in, which
     holds the roles seen there; a weak part inside a strong one is no part.
     """
-    weak = [s for s in weak_spans(text) if not any(t.start < s.end and s.start < t.end for t in strong)]
+    taken = sorted(strong)
+    starts, reach = [t.start for t in taken], [0, *accumulate((t.end for t in taken), max)]
+    weak = [s for s in weak_spans(text) if reach[bisect_left(starts, s.end)] <= s.start]
     if not weak:
         return []
     ends = [m.end() for m in _PARAGRAPH_END.finditer(text)]
