@@ -1,21 +1,26 @@
-"""Lines and sentences that repeat across a corpus: the first occurrence stays.
+"""Lines, sentences and passages that repeat across a corpus: the first occurrence stays.
 
-Texts are cut into lines, and lines of prose into sentences, since shared
-passages are often pasted into the middle of a line. Each unit is normalised
+Whole lines count whatever their length. Shared text is often pasted into the
+middle of a line too, so texts are also cut into sentences, and into passages
+whose borders depend only on the words around them: a pasted text is cut alike
+in every document, whatever stands before and after it. Each unit is normalised
 (lower case, words only) and hashed; the occurrence with the smallest document
-id and offset is kept and all others are removed. Units of few words repeat by
-chance and are left alone.
+id and offset is kept and all others are removed. Sentences and passages of few
+words repeat by chance and are left alone.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom import session
@@ -33,24 +38,98 @@ def units(text: str | None) -> Iterator[tuple[int, int]]:
             yield m.span()
 
 
+def passage_borders(words: list[str], least_words: int) -> list[int]:
+    """Indexes of the words that start a passage, at least ``least_words`` apart.
+
+    A border stands where the hash of two words is the smallest one among its
+    neighbours, so only the words within that distance decide on it. Text that
+    repeats itself has equal ones; those that follow too closely are passed over,
+    which cuts it into equal passages.
+    """
+    near = least_words - 1
+    codes = np.fromiter(map(xxhash.xxh32_intdigest, (w.encode("utf-8", "surrogatepass") for w in words)), np.uint64, len(words))
+    pairs = (codes[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[1:]) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(1)
+    around = np.concatenate((edge := np.full(near, np.iinfo(np.uint64).max), pairs, edge))
+    least = np.ones(len(pairs), dtype=bool)
+    for k in range(1, near + 1):
+        least &= (pairs <= around[near - k:near - k + len(pairs)]) & (pairs <= around[near + k:near + k + len(pairs)])
+    borders: list[int] = []
+    for at in np.flatnonzero(least).tolist():
+        if not borders or at - borders[-1] >= least_words:
+            borders.append(at)
+    return borders
+
+
+def text_units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, str]]:
+    """Start, end and normalised form of each line, and of each sentence and passage of enough words.
+
+    Units overlap; one that has the same words as another is given once. A line
+    without words stands for its signs.
+    """
+    places = [m.span() for m in _WORD.finditer(text)]
+    words = [text[a:b].lower() for a, b in places]
+    starts = [a for a, _ in places]
+    found: set[tuple[int, int]] = set()
+    line_start = line_word = word = 0
+    sentences = []
+    for start, end in units(text):
+        first, word = word, bisect_left(starts, end, word)
+        sentences.append((start, end, first, word))
+        if text[end - 1] == "\n" or end == len(text):
+            if word > line_word:
+                found.add((line_word, word))
+                yield line_start, end, " ".join(words[line_word:word])
+            elif signs := text[line_start:end].strip():
+                yield line_start, end, signs
+            line_start, line_word = end, word
+    for start, end, first, last in sentences:
+        if last - first >= least_words and (first, last) not in found:
+            found.add((first, last))
+            yield start, end, " ".join(words[first:last])
+    if len(words) < least_words:
+        return
+    borders = [0, *passage_borders(words, least_words), len(words)]
+    for first, last in pairwise(borders):
+        if last - first >= least_words and (first, last) not in found:
+            after = starts[last] if last < len(words) else len(text)
+            line_end = text.find("\n", places[last - 1][1], after)
+            yield starts[first], after if line_end < 0 else line_end, " ".join(words[first:last])
+
+
 def _unit_rows(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "start", "end", "digest"]
     for batch in batches:
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         found: list[tuple] = []
         for doc_id, text in zip(ids, texts, strict=True):
-            for start, end in units(text):
-                words = _WORD.findall(text[start:end].lower())
-                if len(words) >= least_words:
-                    found.append((doc_id, start, end, xxhash.xxh128_digest(" ".join(words).encode("utf-8", "surrogatepass"))))
+            found += [(doc_id, start, end, xxhash.xxh128_digest(unit.encode("utf-8", "surrogatepass")))
+                      for start, end, unit in text_units(text, least_words)]
         for k in range(0, len(found), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*found[k:k + 100_000], strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
                 names=names)
 
 
+def joined_spans(spans: Column) -> Column:
+    """Sorted spans, with those that touch or overlap made one."""
+    def join(own) -> list[tuple[int, int]]:
+        out: list[tuple[int, int]] = []
+        for s in own:
+            if out and s["start"] <= out[-1][1]:
+                out[-1] = out[-1][0], max(out[-1][1], s["end"])
+            else:
+                out.append((s["start"], s["end"]))
+        return out
+
+    @F.pandas_udf("array<struct<start:int,end:int>>")
+    def joined(columns: pd.Series) -> pd.Series:
+        return pd.Series([join(own) for own in columns], dtype=object)
+
+    return joined(spans)
+
+
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, removed) with the spans of all but the first occurrence of each unit, by offset.
+    """(doc_id, removed) with the spans that all but the first occurrence of each unit cover, by offset.
 
     Rows without a doc_id have no rank: they neither count as an occurrence nor
     lose anything. Rows that repeat a doc_id count as one document.
@@ -62,7 +141,8 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where(
         "n > 1").select("digest", "first").checkpoint()
     return (found.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")))
+            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+            .withColumn("removed", joined_spans(F.col("removed"))))
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -92,6 +172,6 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines and sentences that an earlier one holds, and their spans."""
+    """Every document without the lines, sentences and passages that an earlier one holds, and their spans."""
     found = without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text")
