@@ -18,7 +18,7 @@ from streamloom.plans.common import table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts whose language can't be told."""
+    """Name the language of texts without a label; drop those without letters."""
     return in_known_language(docs)
 
 

@@ -183,13 +183,17 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, learned from their own ``lang`` labels.
+    """The documents that have a language; one without a ``lang`` label gets the predicted one.
 
-    Null texts and texts without letters go; all columns stay as they are.
+    Null texts and texts without letters go. The prediction is learned from the
+    labels of the other documents; where there are none, ``lang`` stays null.
     """
     model = train_language_model(docs)
+    if not model.families:
+        return docs.where("text RLIKE '\\\\p{L}'")
     return (docs.withColumn("_language", predicted_language(docs["text"], model))
-            .where(F.col("_language.lang") != UNDETERMINED).select(docs.columns))
+            .where(F.col("_language.lang") != UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
