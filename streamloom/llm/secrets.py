@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -93,11 +93,13 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak parts with a complementary part in the same paragraph.
 
     Parts are joined to the interval of the paragraph that they start in, which
-    holds the roles seen there; a weak part inside a strong one is no part.
+    holds the roles seen there. A weak part that lies wholly inside a strong one
+    is no part; one that holds a strong one, such as an address with a password,
+    or only overlaps it still counts.
     """
     taken = sorted(strong)
     starts, reach = [t.start for t in taken], [0, *accumulate((t.end for t in taken), max)]
-    weak = [s for s in weak_spans(text) if reach[bisect_left(starts, s.end)] <= s.start]
+    weak = [s for s in weak_spans(text) if reach[bisect_right(starts, s.start)] < s.end]
     if not weak:
         return []
     ends = [m.end() for m in _PARAGRAPH_END.finditer(text)]
