@@ -5,6 +5,9 @@ and units after a number turn into typed placeholders. Windows of template words
 are joined by hash with those of the benchmark items. Where they meet, the words
 behind the placeholders must correspond one to one, so that "Ann has 3 pens, 3
 are red" matches "Bob has 5 pens, 5 are red" but not "Bob has 5 pens, 7 are red".
+
+A capitalised word that starts a sentence may be a name or not. Texts therefore
+have two templates, one for each reading, and an item is found by either.
 """
 
 from __future__ import annotations
@@ -44,9 +47,13 @@ def plain_words(text: Column) -> Column:
     return F.split(_spaced(text), " ")
 
 
-def template_words(text: Column) -> Column:
-    """Lower-case words with placeholders; each stands where its word stands in ``plain_words``."""
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}*+(?!\p{N})", NAME)
+def template_words(text: Column, opening_names: bool = False) -> Column:
+    """Lower-case words with placeholders; each stands where its word stands in ``plain_words``.
+
+    With ``opening_names`` capitalised words that start a sentence are names too.
+    """
+    before = r"(?<![\p{L}\p{N}])" if opening_names else r"(?<=[\p{L}\p{N},;] )"
+    named = F.regexp_replace(text, before + r"\p{Lu}\p{L}*+(?!\p{N})", NAME)
     numbered = F.regexp_replace(_spaced(named), r"\p{N}+", NUMBER)
     measured = F.regexp_replace(numbered, rf"(?i)(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?= |$)", UNIT)
     return F.split(F.lower(measured), " ")
@@ -56,50 +63,79 @@ def _windows(words: Column, size: int) -> Column:
     """(at, hash) of every window of a word array; none if it is shorter."""
     return F.when(F.size(words) >= size, F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1))),
-        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, size)).alias("hash"))))
+        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, size)).alias("hash")))).otherwise(
+        F.array().cast("array<struct<at:int,hash:bigint>>"))
+
+
+def _literal(words: Column) -> Column:
+    """Number of words that are no placeholders."""
+    return F.size(F.filter(words, lambda x: ~x.rlike(f"[{NAME}{NUMBER}{UNIT}]")))
+
+
+def _item_templates(benchmark: DataFrame) -> DataFrame:
+    """(item_id, opening_names, item, item_template) with both templates of every item that has words."""
+    forms = F.array(*[F.struct(F.lit(x).alias("opening_names"), template_words(F.col("text"), x).alias("item_template"))
+                      for x in (False, True)])
+    return (benchmark.where(F.col("item_id").isNotNull() & (_spaced(F.col("text")) != ""))
+            .select("item_id", plain_words(F.col("text")).alias("item"), F.inline(forms)))
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(item_id, item_at, hash, windows) of the items; a window of mostly placeholders says nothing and goes."""
-    literal = lambda w: F.size(F.filter(w, lambda x: ~x.rlike(f"[{NAME}{NUMBER}{UNIT}]"))) * 2 >= size
-    found = let(template_words(F.col("text")), lambda w: F.filter(
-        _windows(w, size), lambda x: literal(F.slice(w, x["at"], size))))
-    return (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", found.alias("found"))
-            .select("item_id", F.size("found").alias("windows"), F.inline("found"))
+    """(item_id, opening_names, whole, windows, item_at, hash) of both templates of the items.
+
+    A window of mostly placeholders says nothing and goes. An item without any
+    other one keeps all its windows and is ``whole``: it is found only as a whole.
+    One of fewer than ``size`` words is a single window.
+    """
+    words = F.col("item_template")
+    every = F.when(F.size(words) >= size, _windows(words, size)).otherwise(
+        F.array(F.struct(F.lit(1).alias("at"), F.xxhash64(words).alias("hash"))))
+    telling = F.filter(every, lambda x: _literal(F.slice(words, x["at"], size)) * 2 >= size)
+    return (_item_templates(benchmark).select("item_id", "opening_names", every.alias("every"), telling.alias("telling"))
+            .withColumn("whole", F.size("telling") == 0)
+            .withColumn("found", F.when(F.col("whole"), F.col("every")).otherwise(F.col("telling")))
+            .select("item_id", "opening_names", "whole", F.size("found").alias("windows"), F.inline("found"))
             .withColumnRenamed("at", "item_at"))
 
 
 def _consistent(item: Column, item_template: Column, doc: Column, shift: Column, first: Column, last: Column) -> Column:
-    """Whether the words behind the item's placeholders correspond one to one to the document's."""
+    """Whether the words behind the item's placeholders correspond one to one to the document's.
+
+    An item of nothing but placeholders must have the same words.
+    """
     slots = F.filter(F.sequence(first, last), lambda i: F.get(item_template, i - 1).rlike(f"[{NAME}{NUMBER}{UNIT}]"))
     pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
         F.get(item, i - 1).alias("a"), F.get(doc, i + shift - 1).alias("b"))))
     return let(pairs, lambda p: (F.size(F.array_distinct(F.transform(p, lambda x: x["a"]))) == F.size(p))
-               & (F.size(F.array_distinct(F.transform(p, lambda x: x["b"]))) == F.size(p)))
+               & (F.size(F.array_distinct(F.transform(p, lambda x: x["b"]))) == F.size(p))
+               & ((_literal(item_template) > 0) | F.forall(p, lambda x: x["a"] == x["b"])))
 
 
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
                        least_share: float = LEAST_SHARE) -> DataFrame:
     """(text_key, item_id, share) of the texts that hold at least ``least_share`` of an item's windows.
 
-    ``text_key`` is ``xxhash64(text)``, so copies are reported once. Null texts and
-    texts or items of fewer than ``size`` words match nothing.
+    ``text_key`` is ``xxhash64(text)``, so copies are reported once. Null texts
+    match nothing.
     """
     items = benchmark_windows(benchmark, size).cache()
     known = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
-    hits = (texts.select("text_key", F.inline(let(template_words(F.col("text")), lambda w: _windows(w, size))))
+    known_words = _item_templates(benchmark)
+    lengths = [size, *sorted(r[0] for r in known_words.select(F.size("item")).distinct().collect() if r[0] < size)]
+    windows = F.concat(*[let(template_words(F.col("text"), x), lambda w: F.concat(*[_windows(w, n) for n in lengths]))
+                         for x in (False, True)])
+    hits = (texts.select("text_key", F.inline(windows))
             .join(known, "hash")
-            .groupBy("text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), "windows")
-            .agg(F.collect_set("item_at").alias("places")))
-    whole = benchmark.select("item_id", plain_words(F.col("text")).alias("item"),
-                             template_words(F.col("text")).alias("item_template"))
-    aligned = (hits.join(texts, "text_key").join(whole, "item_id")
+            .groupBy("text_key", "item_id", "opening_names", (F.col("at") - F.col("item_at")).alias("shift"), "windows", "whole")
+            .agg(F.collect_set("item_at").alias("places"))
+            .where(~F.col("whole") | (F.size("places") == F.col("windows"))))
+    aligned = (hits.join(texts, "text_key").join(known_words, ["item_id", "opening_names"])
                .where(let(plain_words(F.col("text")), lambda doc: _consistent(
                    F.col("item"), F.col("item_template"), doc, F.col("shift"), F.array_min("places"),
-                   F.array_max("places") + size - 1)))
-               .select("text_key", "item_id", "windows", F.explode("places").alias("place")))
-    return (aligned.groupBy("text_key", "item_id", "windows").agg(F.size(F.collect_set("place")).alias("held"))
+                   F.least(F.array_max("places") + size - 1, F.size("item")))))
+               .select("text_key", "item_id", "opening_names", "windows", F.explode("places").alias("place")))
+    return (aligned.groupBy("text_key", "item_id", "opening_names", "windows").agg(F.size(F.collect_set("place")).alias("held"))
             .select("text_key", "item_id", (F.col("held") / F.col("windows")).alias("share"))
             .where(F.col("share") >= least_share)
             .groupBy("text_key", "item_id").agg(F.max("share").alias("share")))
