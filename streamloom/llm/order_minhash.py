@@ -33,18 +33,40 @@ def _sort_keys(words: Column) -> Column:
     In order of these numbers equal k-mers stand by place, so the n-th of them is
     the n-th occurrence.
     """
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - KMER_WORDS + 1, F.lit(1))), lambda i: F.shiftleft(
-        F.shiftrightunsigned(F.xxhash64(F.slice(words, i, KMER_WORDS)), _PLACE_BITS), _PLACE_BITS).bitwiseOR(
-        F.least(i, F.lit((1 << _PLACE_BITS) - 1)).cast("long")))
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - KMER_WORDS + 1, F.lit(1))), lambda i: _key(
+        F.xxhash64(F.slice(words, i, KMER_WORDS)), F.least(i, F.lit((1 << _PLACE_BITS) - 1)).cast("long")))
+
+
+def _key(code: Column, place: Column) -> Column:
+    return F.shiftleft(F.shiftrightunsigned(code, _PLACE_BITS), _PLACE_BITS).bitwiseOR(place)
+
+
+def _place(key: Column) -> Column:
+    return key.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+
+
+def _numbered(keys: Column) -> Column:
+    """Sorted keys in which the hash stands for a k-mer and the number of its occurrence.
+
+    A first occurrence keeps the k-mer's own hash, so only repeats are counted.
+    """
+    kmer = lambda x: F.shiftrightunsigned(x, _PLACE_BITS)
+    repeats = lambda again: F.array_compact(F.transform(again, lambda x, i: F.when(
+        (i == 0) | (kmer(F.get(again, i - 1)) != kmer(x)), i)))
+    renewed = lambda again: let(repeats(again), lambda starts: F.flatten(F.transform(starts, lambda start, k: F.transform(
+        F.slice(again, start + 1, F.coalesce(F.get(starts, k + 1), F.size(again)) - start),
+        lambda x, n: _key(F.xxhash64(kmer(x), n), _place(x))))))
+    same = lambda x, i: (i > 0) & (kmer(F.get(keys, F.greatest(i - 1, F.lit(0)))) == kmer(x))
+    return let(F.filter(keys, same), lambda again: F.when(F.size(again) == 0, keys).otherwise(
+        F.sort_array(F.concat(F.filter(keys, lambda x, i: ~same(x, i)), renewed(again)))))
 
 
 def _tuple_hash(smallest: Column, at: Column) -> Column:
     """Compartment and hash of the tuple that ends at an index, its k-mers in text order."""
-    place = lambda x: x.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     members = F.filter(F.slice(smallest, F.greatest(at - TUPLE + 2, F.lit(1)), F.least(at + 1, F.lit(TUPLE))),
                        lambda x: _compartment(x) == _compartment(F.get(smallest, at)))
     in_order = F.transform(F.array_sort(F.transform(members, lambda x: F.struct(
-        place(x).alias("place"), F.shiftrightunsigned(x, _PLACE_BITS).alias("kmer")))), lambda s: s["kmer"])
+        _place(x).alias("place"), F.shiftrightunsigned(x, _PLACE_BITS).alias("kmer")))), lambda s: s["kmer"])
     return F.shiftleft(_compartment(F.get(smallest, at)), 24).bitwiseOR(
         F.shiftrightunsigned(F.xxhash64(in_order), 40)).cast("int")
 
@@ -52,7 +74,7 @@ def _tuple_hash(smallest: Column, at: Column) -> Column:
 def order_minhash(text: Column) -> Column:
     """Fingerprint of a text: an array of up to 64 tuple hashes, empty without words (or for null)."""
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
-    smallest = let(words, lambda w: F.when(F.size(w) > 0, let(F.sort_array(_sort_keys(w)), lambda keys: F.filter(
+    smallest = let(words, lambda w: F.when(F.size(w) > 0, let(let(F.sort_array(_sort_keys(w)), _numbered), lambda keys: F.filter(
         keys, lambda x, i: (i < TUPLE) | (_compartment(F.get(keys, i - TUPLE)) != _compartment(x))))).otherwise(
         F.array().cast("array<bigint>")))
     return let(smallest, lambda s: F.transform(
