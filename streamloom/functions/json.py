@@ -43,12 +43,22 @@ def is_json_object(value: Column | str) -> Column:
     """True when the text is exactly one JSON object, never NULL.
 
     Text after the object, a second object, single quotes, NaN and raw control
-    characters make it false: the text must be the only element of a JSON array.
+    characters make it false. The text is read as the first element of an array; a
+    parser that stops early, say at a bracket too many, doesn't reach the mark behind it.
     """
     v = F.col(value) if isinstance(value, str) else value
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    alone = F.size(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<map<string,string>>", strict)) == 1
-    return F.coalesce(v.rlike(r"^\s*\{") & alone, F.lit(False))
+    mark = F.xxhash64(v).cast("string")  # no text holds its own hash
+    read = F.from_json(F.concat(F.lit("["), v, F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>", strict)
+    return F.coalesce(v.rlike(r"^\s*\{") & (F.size(read) == 2) & (F.get(read, F.lit(1))["end"] == mark), F.lit(False))
+
+
+def json_kind(value: Column | str, path: str) -> Column:
+    """The type that one field has in a JSON text, such as ``STRING`` or ``BOOLEAN``; NULL if it is missing.
+
+    This reads the whole text again: use it behind a cheap test for the few rows in doubt.
+    """
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{path}", "variant"))
 
 
 def parse_status(is_object: Column, parsed: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from streamloom.domains import CUSTOMER_RECORD, CUSTOMERS, PRODUCT_RECORD, PRODUCTS, SALE_RECORD, SALES
-from streamloom.functions.json import envelope_decode, json_decode
+from streamloom.functions.json import envelope_decode, json_decode, json_kind
 from streamloom.functions.keys import surrogate_key
 from streamloom.functions.parsing import parse_date
 from streamloom.operators import constraints as C
@@ -36,7 +36,9 @@ def decode_messages(messages: DataFrame, schema) -> DataFrame:
     Money must be a JSON number: quoted amounts become NULL and make the row ``partial``.
     """
     rows = json_decode(envelope_decode(messages), schema)
-    quoted = {f.name: F.col("value").rlike(rf'"{f.name}"\s*:\s*"') for f in schema.fields if isinstance(f.dataType, DecimalType)}
+    quoted = {f.name: F.when(F.col("value").rlike(rf'"{f.name}"\s*:\s*"'), F.coalesce(  # perhaps in a nested object only
+        json_kind("value", f.name) == "STRING", F.lit(True))).otherwise(F.lit(False))
+        for f in schema.fields if isinstance(f.dataType, DecimalType)}
     status = F.col("parse_status")
     for found in quoted.values():
         status = F.when((status == "ok") & found, "partial").otherwise(status)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamloom.domains import CURRENT_INTEGERS, POLLUTANTS, WEATHER_DOCUMENT, WEATHER_SPECS
-from streamloom.functions.json import envelope_decode, json_decode, reject_reason
+from streamloom.functions.json import envelope_decode, json_decode, json_kind, reject_reason
 from streamloom.functions.parsing import (
     parse_clock_text,
     parse_clock_timestamp,
@@ -123,6 +123,12 @@ def _doc(path: str) -> Column:
     return F.col("doc." + path)
 
 
+def _text(path: str) -> Column:
+    """A text field; other JSON values but numbers become NULL instead of their JSON text."""
+    text = _doc(path)
+    return F.when(text.rlike(r"^([\[{]|(true|false)$)"), F.when(json_kind("value", path) == "STRING", text)).otherwise(text)
+
+
 def weather_parts() -> list[Part]:
     """The six-table split of a weather document, as data."""
     loc = "location."
@@ -134,7 +140,7 @@ def weather_parts() -> list[Part]:
                  "uv_index", "visibility"):
         current_fields[name] = _doc("current." + name)
     return [
-        Part("request", "request_id", {f: _doc("request." + f) for f in ("type", "language", "unit")}),
+        Part("request", "request_id", {f: _text("request." + f) for f in ("type", "language", "unit")}),
         Part("location", "location_id", {
             "name": _doc(loc + "name"), "country": _doc(loc + "country"), "region": _doc(loc + "region"),
             "lat": _doc(loc + "lat"), "lon": _doc(loc + "lon"), "timezone_id": _doc(loc + "timezone_id"),

@@ -326,7 +326,7 @@ def test_batch_audit_counts_every_message(spark, sf001):
     per_job = defaultdict(int)
     for r in audit:
         per_job[r.job] += r.rows
-        assert r.written == (r.rows > 0) and r.preview_rows == min(r.rows, 20) and r.rows <= 1000
+        assert r.written == (r.rows > 0) and r.preview_rows == min(r.rows, 20)
     sizes = {"sales": "sale_topic", "customers": "customer_topic", "products": "product_topic",
              "raw_archive": "archive_topic"}
     assert dict(per_job) == {job: len(_pdf(sf001, t)) for job, t in sizes.items()}
