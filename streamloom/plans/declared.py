@@ -22,6 +22,7 @@ from streamloom.operators.normalize import link_children
 from streamloom.plans.retail import MESSAGE_ORDER, decode_messages, load_with_quarantine
 from streamloom.plans.streams import WEATHER_TABLES, Run
 from streamloom.plans.weather import decode_weather, weather_parts, well_formed
+from streamloom.sinks.committed import CommittedTables
 from streamloom.sinks.tables import multi_table_write
 from streamloom.sources.topics import BROKER_SCHEMA, topic_source
 from streamloom.specs import Rule, TableSpec, length_rules, write_order
@@ -132,24 +133,25 @@ def declared_weather_tables(judged: DataFrame) -> dict[str, DataFrame]:
 def weather_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six weather tables as declared and load the topic; rows loaded, unfit and orphaned.
 
-    Every run makes its tables anew, in a folder of its own.
+    Tables of these names that the folder holds are dropped with their rows.
     """
     run = Run(spark, "weather", data_dir, tables=False)
-    for name, empty in declared_weather_tables(judged_weather(decode_weather(spark.createDataFrame([], BROKER_SCHEMA)))).items():
-        run.tables.create(spark, name, empty.schema)
+    tables = CommittedTables(f"{run.root}/tables")
+    empty = declared_weather_tables(judged_weather(decode_weather(spark.createDataFrame([], BROKER_SCHEMA))))
+    tables.setup(spark, {name: rows.schema for name, rows in empty.items()}, reset=True)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         judged = judged_weather(decode_weather(batch)).persist()
         try:
             multi_table_write(declared_weather_tables(judged), {**WEATHER_SPECS, REFUSED: TableSpec(REFUSED, ())},
-                              run.tables, batch_id)
+                              tables, batch_id)
         finally:
             judged.unpersist()
 
     run_available(topic_source(spark, run.topic), load, run.checkpoint)
-    refused = run.read(REFUSED).groupBy("table_name").agg(
+    refused = tables.read(spark, REFUSED).groupBy("table_name").agg(
         F.count(F.when(F.col("reason") != ORPHANED, 1)).alias("unfit"),
         F.count(F.when(F.col("reason") == ORPHANED, 1)).alias("orphaned"))
-    loaded = table_counts(spark, run.tables, WEATHER_TABLES).withColumnRenamed("rows", "loaded")
+    loaded = table_counts(spark, tables, WEATHER_TABLES).withColumnRenamed("rows", "loaded")
     return loaded.join(refused, "table_name", "left").select(
         "table_name", "loaded", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("unfit", "orphaned")])

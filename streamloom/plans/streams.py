@@ -23,6 +23,7 @@ from streamloom.functions.keys import msg_id
 from streamloom.plans.common import table, table_path, topic
 from streamloom.plans.retail import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALE_COLUMNS, customer_rows, product_rows
 from streamloom.plans.weather import decode_weather, split_weather
+from streamloom.sinks.committed import CommittedTables
 from streamloom.sinks.tables import BATCH_COL, ParquetTables, kept_rows, load_kept, multi_table_write
 from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, topic_source
 from streamloom.streaming import jobs
@@ -46,7 +47,8 @@ class Run:
         self.root = session.run_dir(spark, job)
         self.stored = self.topic = table_path(data_dir, TOPIC_OF[job])
         self.checkpoint = f"{self.root}/checkpoint"
-        self.tables = ParquetTables(f"{self.root}/tables")
+        # the weather tables refer to each other: readers must see a batch in all of them or in none
+        self.tables = (CommittedTables if tables and job == "weather" else ParquetTables)(f"{self.root}/tables")
         if tables:
             self._setup()
 
@@ -93,10 +95,10 @@ class Run:
 
     def record_incident(self, exc: BaseException) -> None:
         import datetime as dt
-        import uuid
+        import time
         row = [(self.job, dt.datetime.now(dt.timezone.utc), str(exc))]
         frame = self.spark.createDataFrame(row, "job string, failed_at timestamp, error string")
-        frame.write.mode("append").parquet(f"{self.tables.path('incidents')}/id={uuid.uuid4().hex}")
+        self.tables.write(frame, "incidents", time.time_ns())
 
     def incidents(self) -> DataFrame:
         return self.tables.read(self.spark, "incidents")
@@ -109,13 +111,13 @@ class InterruptedSink:
     """A sink that fails once, on batch ``batch_id``, after ``after`` table
     writes of that batch, so a recovery can be rehearsed on real data."""
 
-    def __init__(self, inner: ParquetTables, batch_id: int, after: int, count_tables: set[str]):
+    def __init__(self, inner: CommittedTables, batch_id: int, after: int, count_tables: set[str]):
         import threading
         self.inner, self.batch_id, self.after, self.count_tables = inner, batch_id, after, count_tables
         self.started = 0
         self.lock = threading.Lock()
 
-    def write(self, df: DataFrame, table: str, batch_id: int) -> None:
+    def _fail_in_turn(self, table: str, batch_id: int) -> None:
         # Writes of one level run concurrently: a write's turn is taken when it starts.
         if batch_id == self.batch_id and table in self.count_tables:
             with self.lock:
@@ -123,10 +125,17 @@ class InterruptedSink:
                 self.started += 1
             if turn >= self.after:
                 raise OSError(f"simulated storage outage writing {table} in batch {batch_id}")
+
+    def write(self, df: DataFrame, table: str, batch_id: int) -> None:
+        self._fail_in_turn(table, batch_id)
         self.inner.write(df, table, batch_id)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return self.inner.read(spark, table)
+    def stage(self, df: DataFrame, table: str, batch_id: int) -> str:
+        self._fail_in_turn(table, batch_id)
+        return self.inner.stage(df, table, batch_id)
+
+    def commit(self, spark: SparkSession, batch_id: int, folders: dict[str, str]) -> None:
+        self.inner.commit(spark, batch_id, folders)
 
 
 def _run_interrupted(run: Run, batch_id: int, after: int) -> str | None:
@@ -281,13 +290,14 @@ def weather_to_parquet_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 class RefusingSink:
     """A sink on which every write to one table fails, to rehearse an outage of that table."""
 
-    def __init__(self, inner: ParquetTables, table: str):
+    def __init__(self, inner: CommittedTables, table: str):
         self.inner, self.table = inner, table
+        self.write, self.commit = inner.write, inner.commit
 
-    def write(self, df: DataFrame, table: str, batch_id: int) -> None:
+    def stage(self, df: DataFrame, table: str, batch_id: int) -> str:
         if table == self.table:
             raise OSError(f"simulated outage of {table}")
-        self.inner.write(df, table, batch_id)
+        return self.inner.stage(df, table, batch_id)
 
 
 def weather_write_error_continue(spark: SparkSession, data_dir: str, refused: str = "current_astro") -> DataFrame:
@@ -311,7 +321,7 @@ def weather_write_error_continue(spark: SparkSession, data_dir: str, refused: st
 REPAIR_BATCH = -2  # rows of repaired messages: one batch, replaced whenever the log is submitted
 
 
-def submit_repairs(tables: ParquetTables, repairs: DataFrame) -> DataFrame:
+def submit_repairs(tables: CommittedTables, repairs: DataFrame) -> DataFrame:
     """Load repaired payloads of quarantined messages; one row per repair says what became of it.
 
     ``repairs`` is the whole log so far. The first payload of a message that is one

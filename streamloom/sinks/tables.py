@@ -90,7 +90,7 @@ class JdbcTables:
     def setup(self, spark: SparkSession, specs: Mapping[str, TableSpec], reset: bool = False) -> None:
         """Create the tables from their specs; ``reset`` drops and recreates them."""
         for name, spec in specs.items():
-            empty = spark.createDataFrame([], spec.schema())
+            empty = self.portable(spark.createDataFrame([], spec.schema()))
             writer = empty.write.format("jdbc").options(**self.options).option("dbtable", self.quoted(name))
             types = ", ".join(filter(None, ["`msg_id` VARCHAR(200)", spec.jdbc_column_types()]))
             if types:
@@ -151,7 +151,8 @@ def multi_table_write(
 
     Tables are written level by level in foreign-key order; the tables of one
     level do not refer to each other and are written as concurrent Spark jobs
-    (up to ``parallel``), so a bridge table is always written last.
+    (up to ``parallel``), so a bridge table is always written last. A sink that can
+    ``stage`` and ``commit`` shows readers all tables of the batch at the same moment.
     Without ``aside`` the first level with a failure raises ``TableWriteError``, so
     the batch is not committed. With it, the failure is reported, the rows of that
     table and of every table that depends on it are kept in ``aside`` for
@@ -164,9 +165,14 @@ def multi_table_write(
     blocked: set[str] = set()
     outcomes: list[dict] = []
 
+    staged: dict[str, str] = {}
+
     def write_one(name: str):
         try:
-            sink.write(tables[name], name, batch_id)
+            if hasattr(sink, "stage"):
+                staged[name] = sink.stage(tables[name], name, batch_id)
+            else:
+                sink.write(tables[name], name, batch_id)
             return name, None
         except Exception as exc:  # reported below, never swallowed silently
             return name, exc
@@ -197,6 +203,8 @@ def multi_table_write(
     for outcome in outcomes:
         if outcome["status"] != "written":
             aside.write(tables[outcome["table"]], outcome["table"], batch_id)
+    if staged:
+        sink.commit(next(iter(tables.values())).sparkSession, batch_id, staged)
     return outcomes
 
 
@@ -229,9 +237,17 @@ def jdbc_append(df: DataFrame, options: Mapping[str, str], table: str, key: str
 
 
 def table_setup(spark: SparkSession, specs: Mapping[str, TableSpec], sink, reset: bool = False) -> None:
-    """Create the target tables of ``specs`` in a sink. ``reset`` (JDBC only)
-    drops and recreates them; Parquet tables are never removed by the library."""
+    """Create the target tables of ``specs`` in a sink; all exist with their types, even if nothing loads.
+
+    ``reset`` drops tables and rows stored before. ``ParquetTables`` can't do that: they remove no files.
+    """
     if isinstance(sink, JdbcTables):
         sink.setup(spark, specs, reset=reset)
+        return
+    schemas = {name: spec.schema() for name, spec in specs.items()}
+    if isinstance(sink, ParquetTables):
+        if reset:
+            raise ValueError("ParquetTables can't drop rows; use CommittedTables or a new root")
+        sink.setup(spark, schemas)
     else:
-        sink.setup(spark, {name: spec.schema() for name, spec in specs.items()})
+        sink.setup(spark, schemas, reset=reset)

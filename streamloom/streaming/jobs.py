@@ -10,6 +10,7 @@ their payload.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,10 +90,11 @@ def weather_handler(sink, aside: ParquetTables | None = None) -> Callable[[DataF
 
 
 def table_counts(spark, sink, tables) -> DataFrame:
-    """Rows per table of a sink, as (table_name, rows)."""
+    """Rows per table of a sink, as (table_name, rows), all at the same moment if the sink has snapshots."""
+    read = sink.snapshot(spark).read if hasattr(sink, "snapshot") else partial(sink.read, spark)
     out = None
     for name in tables:
-        part = sink.read(spark, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        part = read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
 
