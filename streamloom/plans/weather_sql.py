@@ -281,3 +281,24 @@ SELECT msg_id, ts AS broker_ts, name, country, localtime, localtime_epoch, tempe
        co, no2, o3, so2, pm2_5, pm10
 FROM w
 """
+
+# Observations from 1 May 2026 on with one value of each of the six tables.
+WEATHER_TABLES_UPKEEP_SQL = r"""
+WITH raw AS (
+    SELECT topic || ':' || "partition" || ':' || "offset" AS msg_id,
+           CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j
+    FROM (SELECT *, decode(value) AS v FROM weather_topic)
+), obs AS (
+    SELECT msg_id, json_extract_string(j, '$.request.language') AS language, json_extract_string(j, '$.location.name') AS name,
+           CASE WHEN json_type(j, '$.location.localtime_epoch') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.location.localtime_epoch') AS BIGINT) END AS localtime_epoch,
+           CASE WHEN json_type(j, '$.current.temperature') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.current.temperature') AS INTEGER) END AS temperature,
+           json_extract_string(j, '$.current.astro.moon_phase') AS moon_phase,
+           CASE WHEN regexp_full_match(json_extract_string(j, '$.current.air_quality.pm10'),
+                                       '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                THEN TRY_CAST(trim(json_extract_string(j, '$.current.air_quality.pm10')) AS DOUBLE) END AS pm10
+    FROM raw WHERE j IS NOT NULL
+)
+SELECT * FROM obs WHERE localtime_epoch IS NULL OR localtime_epoch >= epoch(TIMESTAMP '2026-05-01 00:00:00')
+"""

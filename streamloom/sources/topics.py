@@ -10,6 +10,7 @@ stream reads share one schema, so every transform runs on both.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +40,13 @@ class TopicSource:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def kafka_options(source: TopicSource, starting: str = "earliest", max_per_trigger: int | None = None,
+def kafka_options(source: TopicSource, starting: str | datetime = "earliest", max_per_trigger: int | None = None,
                   streaming: bool = True) -> dict[str, str]:
     """Options for Spark's Kafka source: the caller's connection options, the
     starting offsets and, for streams, the per-trigger message bound."""
-    opts = {"startingOffsets": starting, **source.options}
+    start = ({"startingTimestamp": str(int(starting.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+             if isinstance(starting, datetime) else {"startingOffsets": starting})
+    opts = {**start, **source.options}
     if streaming and max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
     missing = {"kafka.bootstrap.servers"} - set(opts)
@@ -61,6 +64,24 @@ def read_topic(spark: SparkSession, source: TopicSource | str) -> DataFrame:
     return spark.read.schema(BROKER_SCHEMA).parquet(src.path)
 
 
+def start_offsets(messages: DataFrame, moment: datetime) -> DataFrame:
+    """For each topic partition with a message at or after ``moment``, the offset of the first one."""
+    return messages.where(F.col("timestamp") >= F.lit(moment)).groupBy("topic", "partition").agg(
+        F.min("offset").alias("start_offset"))
+
+
+def from_moment(messages: DataFrame, moment: datetime, stored: DataFrame | None = None) -> DataFrame:
+    """The first message at or after ``moment`` of each topic partition and all at higher offsets, whatever their times.
+
+    The lowest of these offsets reaches the Parquet scan, which skips row groups of
+    earlier messages. For a stream, ``stored`` is a batch read of the same topic.
+    """
+    starts = start_offsets(stored if stored is not None else messages, moment)  # one row for each partition
+    lowest = starts.agg(F.min("start_offset")).first()[0]
+    late = messages.where(F.col("offset") >= F.lit(lowest).cast("long"))
+    return late.join(F.broadcast(starts), ["topic", "partition"]).where("offset >= start_offset").select(*messages.columns)
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """Bytes of stored messages that one micro-batch takes: two full input splits for every core."""
     return 2 * SPLIT_BYTES * spark.sparkContext.defaultParallelism
@@ -69,10 +90,12 @@ def batch_bytes(spark: SparkSession) -> int:
 def topic_source(
     spark: SparkSession,
     source: TopicSource | str,
-    starting: str = "earliest",
+    starting: str | datetime = "earliest",
     max_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of a topic from its first offset.
+    """Streaming read of a topic from its first offset, or from the first message at or after a moment.
+
+    Kafka also takes ``latest`` and offsets in its JSON form.
 
     ``max_per_trigger`` bounds a micro-batch: messages for Kafka
     (``maxOffsetsPerTrigger``), files for a Parquet topic (``maxFilesPerTrigger``),
@@ -89,7 +112,12 @@ def topic_source(
         reader = reader.option("maxBytesPerTrigger", str(batch_bytes(spark)))
     # File streams refuse the path of a single file but take a pattern, here one that matches only it.
     path = src.path.rstrip("/")
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    stream = reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    if isinstance(starting, datetime):
+        return from_moment(stream, starting, read_topic(spark, src))
+    if starting != "earliest":
+        raise ValueError("a Parquet topic is read from its first offset or from a moment")
+    return stream
 
 
 def topic_publish(messages: DataFrame, target: TopicSource | str, max_records_per_file: int | None = None) -> None:

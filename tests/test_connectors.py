@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,8 @@ def test_kafka_options_are_built_and_checked():
         "startingOffsets": "earliest", "kafka.bootstrap.servers": "broker:9092", "subscribe": "weather-topic",
         "maxOffsetsPerTrigger": "500"}
     assert "maxOffsetsPerTrigger" not in kafka_options(src, max_per_trigger=500, streaming=False)
+    at = kafka_options(src, datetime(2026, 4, 1, tzinfo=timezone.utc))
+    assert at["startingTimestamp"] == "1775001600000" and "startingOffsets" not in at
     with pytest.raises(ValueError):
         kafka_options(TopicSource(format="kafka", options={"subscribe": "t"}))
 
