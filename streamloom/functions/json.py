@@ -50,7 +50,7 @@ def is_json_object(value: Column | str) -> Column:
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     mark = F.xxhash64(v).cast("string")  # no text holds its own hash
     read = F.from_json(F.concat(F.lit("["), v, F.lit(',{"end":"'), mark, F.lit('"}]')), "array<map<string,string>>", strict)
-    return F.coalesce(v.rlike(r"^\s*\{") & (F.size(read) == 2) & (F.get(read, F.lit(1))["end"] == mark), F.lit(False))
+    return F.coalesce(v.rlike(r"^\s*\{") & (F.get(read, F.lit(1))["end"] == mark), F.lit(False))
 
 
 def json_kind(value: Column | str, path: str) -> Column:

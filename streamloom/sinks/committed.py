@@ -41,6 +41,13 @@ def _rows(spark: SparkSession, path: str, schema: str) -> list[Row]:
         return []
 
 
+def _record(spark: SparkSession, path: str, schema: str, rows: list[tuple]) -> None:
+    """Write a few rows as one JSON file, in one task of the JVM."""
+    names = StructType.fromDDL(schema).fieldNames()
+    lines = [F.lit(json.dumps(dict(zip(names, r, strict=True)))) for r in rows]
+    spark.range(0, 1, 1, 1).select(F.explode(F.array(*lines)).alias("value")).write.text(path)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The tables as they are at one moment; later commits don't change what it reads."""
@@ -112,11 +119,12 @@ class CommittedTables:
         declared = _rows(spark, f"{self.root}/tables/*", DECLARED)
         latest = max((r["generation"] for r in declared), default=0)
         self._generation = latest + 1 if reset or not latest else latest
+        self._version = int(self._generation > latest)  # a new log has no versions to look up
         self.schemas = {r["table"]: StructType.fromJson(json.loads(r["schema"])) for r in declared
                         if r["generation"] == self._generation}
         self.schemas |= {n: StructType.fromDDL(s) if isinstance(s, str) else s for n, s in schemas.items()}
         rows = [(self._generation, n, self.schemas[n].json()) for n in schemas]
-        spark.createDataFrame(rows, DECLARED).coalesce(1).write.json(f"{self.root}/tables/{uuid.uuid4().hex}")
+        _record(spark, f"{self.root}/tables/{uuid.uuid4().hex}", DECLARED, rows)
 
     def snapshot(self, spark: SparkSession) -> Snapshot:
         declared = _rows(spark, f"{self.root}/tables/*", DECLARED)
@@ -143,7 +151,7 @@ class CommittedTables:
         return self._version
 
     def _commit(self, spark: SparkSession, version: int, rows: list[tuple]) -> None:
-        spark.createDataFrame(rows, LOG).coalesce(1).write.json(f"{self.root}/log/{self._generation}/{version}-{uuid.uuid4().hex}")
+        _record(spark, f"{self.root}/log/{self._generation}/{version}-{uuid.uuid4().hex}", LOG, rows)
 
     def commit(self, spark: SparkSession, batch_id: int, folders: Mapping[str, str]) -> None:
         """Make one staged folder of each table visible, in place of what the batch wrote to it before."""
