@@ -120,12 +120,14 @@ def topic_source(
     return stream
 
 
-def topic_publish(messages: DataFrame, target: TopicSource | str, max_records_per_file: int | None = None) -> None:
+def topic_publish(messages: DataFrame, target: TopicSource | str, max_records_per_file: int | None = None,
+                  batch_id: int | None = None) -> None:
     """Append key/value messages to a topic.
 
     Kafka assigns partition and offset itself. A Parquet topic needs them from
     the publisher and they must be unique per partition; ``max_records_per_file``
-    sets the granularity a stream reader can consume per trigger.
+    sets the granularity a stream reader can consume per trigger. Publishing a
+    ``batch_id`` again replaces what it published to a Parquet topic before.
     """
     tgt = TopicSource(target) if isinstance(target, str) else target
     if tgt.format == "kafka":
@@ -137,10 +139,10 @@ def topic_publish(messages: DataFrame, target: TopicSource | str, max_records_pe
         F.col("topic").cast("string"), F.col("partition").cast("int"),
         F.col("offset").cast("bigint"), F.col("timestamp").cast("timestamp"),
     )
-    writer = shaped.write.mode("append")
+    writer = shaped.write.mode("append" if batch_id is None else "overwrite")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.parquet(tgt.path)
+    writer.parquet(tgt.path if batch_id is None else f"{tgt.path}/published_batch={batch_id}")
 
 
 def stage_topic(
