@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from streamloom.domains import (
 from streamloom.functions.parsing import parse_date
 from streamloom.operators import constraints as C
 from streamloom.operators.normalize import link_children
+from streamloom.plans.files import publish_files
 from streamloom.plans.retail import MESSAGE_ORDER, decode_messages, load_with_quarantine
 from streamloom.plans.streams import WEATHER_TABLES, Run
 from streamloom.plans.weather import decode_weather, weather_parts, well_formed
@@ -58,15 +59,17 @@ def refuse_orphans(rows: DataFrame, key: str, parents: DataFrame, reason: str) -
         "reason", F.when(F.col("_known").isNull(), reason))).drop("_known")
 
 
-def retail_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load customers, products and sales under all their rules; each message's outcome.
+def load_retail(spark: SparkSession, data_dir: str, sales_topic: str | None = None) -> dict[str, DataFrame]:
+    """Load customers, products and sales under all their rules; the judged messages of each table.
 
-    Three streams stage the judged messages. Keys and references are settled once
+    Sales come from ``sales_topic`` if it is given. Three streams stage the judged messages. Keys and references are settled once
     the topics are drained, over everything staged, so neither the order of arrival
     nor a restart changes what loads, and sales wait for late parents.
     """
     def staged(job: str, schema: StructType, rules: Sequence[Rule]) -> DataFrame:
         run = Run(spark, job, data_dir, tables=False)
+        if job == "sales" and sales_topic:
+            run.topic = sales_topic
         run.tables.setup(spark, {"staged": judged_rows(spark.createDataFrame([], BROKER_SCHEMA), schema, rules).schema})
         run_available(topic_source(spark, run.topic), lambda batch, batch_id: run.tables.write(
             judged_rows(batch, schema, rules), "staged", batch_id), run.checkpoint)
@@ -83,9 +86,30 @@ def retail_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = refuse_repeats(staged("sales", SALE_RECORD, [*SALES.rules, *length_rules(SALES)]), "sale_id", "duplicate_key")
     sales = refuse_orphans(sales, "product_id", products, "missing_product")
     sales = load(refuse_orphans(sales, "customer_id", customers, "missing_customer"), "sales", "sale_id")
-    outcomes = [rows.select(F.lit(name).alias("table_name"), "msg_id", F.coalesce("reason", F.lit("loaded")).alias("outcome"))
-                for name, rows in (("customers", customers), ("products", products), ("sales", sales))]
-    return outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
+    return {"customers": customers, "products": products, "sales": sales}
+
+
+def outcome(reason: str = "reason") -> Column:
+    return F.coalesce(reason, F.lit("loaded")).alias("outcome")
+
+
+def retail_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retail load: each message of the three topics with its outcome."""
+    first, *rest = [rows.select(F.lit(name).alias("table_name"), "msg_id", outcome()) for name, rows in load_retail(spark, data_dir).items()]
+    return first.unionByName(rest[0]).unionByName(rest[1])
+
+
+def sale_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the yearly sales files through the sales topic into the sales table; each data line with its outcome.
+
+    A file is one partition of the topic and a line number its offset, so of lines
+    with the same sale the first one loads, in order of file names.
+    """
+    topic, files = publish_files(spark, data_dir)
+    sales = load_retail(spark, data_dir, topic)["sales"]
+    place = F.split("msg_id", ":")  # topic, partition and offset
+    return sales.withColumns({"partition": F.get(place, F.lit(1)).cast("int"), "line_no": F.get(place, F.lit(2)).cast("bigint")}).join(
+        files, "partition").select("file", "line_no", "sale_id", outcome())
 
 
 # ---------------------------------------------------------------- weather

@@ -76,8 +76,8 @@ def sale_file_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_messages(rows, SALE_FILE_FIELDS, key="raw_sale_id", keep=["file", "line_no"])
 
 
-def publish_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the yearly sales files onto a sales topic folder; returns the messages."""
+def publish_files(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Replay the yearly sales files onto a sales topic folder; the folder, and the partition of each file."""
     session.prepare(spark)
     msgs = sale_file_messages(spark, data_dir)
     target = session.run_dir(spark, "sales_files") + "/topic"
@@ -88,4 +88,10 @@ def publish_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     shaped = msgs.join(numbered, "file").select("key", "value", F.lit("sales-topic").alias("topic"), "partition",
                          F.col("line_no").alias("offset"), F.current_timestamp().alias("timestamp"))
     topic_publish(shaped, target)
-    return msgs
+    return target, numbered
+
+
+def publish_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the yearly sales files onto a sales topic; returns the messages."""
+    publish_files(spark, data_dir)
+    return sale_file_messages(spark, data_dir)
