@@ -14,7 +14,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from streamloom.plans import archive, fetches, files, retail, retail_sql, streams_sql, weather, weather_sql
+from streamloom.plans import (
+    archive, fetches, files, polling, retail, retail_sql, streams_sql, timelines, timelines_sql, upkeep, weather, weather_sql,
+)
 
 
 def _pdf(sf001, name):
@@ -57,6 +59,11 @@ def _norm(rows):
     (weather.city_latest_observation, weather.CITY_LATEST_OBSERVATION_SQL),
     (weather.wind_direction_counts, weather.WIND_DIRECTION_COUNTS_SQL),
     (archive.archive_station_daily, archive.ARCHIVE_STATION_DAILY_SQL),
+    (polling.weather_polling, polling.WEATHER_POLLING_SQL),
+    (upkeep.weather_tables_upkeep, weather_sql.WEATHER_TABLES_UPKEEP_SQL),
+    (timelines.sale_margin_at_sale_time, timelines_sql.SALE_MARGIN_AT_SALE_TIME_SQL),
+    (timelines.monthly_revenue_restatements, timelines_sql.MONTHLY_REVENUE_RESTATEMENTS_SQL),
+    (timelines.hourly_temperature_series, timelines_sql.HOURLY_TEMPERATURE_SERIES_SQL),
     (retail.check_customer_rules, retail_sql.CHECK_CUSTOMER_RULES_SQL),
     (retail.check_product_rules, retail_sql.CHECK_PRODUCT_RULES_SQL),
     (retail.check_sale_rules, retail_sql.CHECK_SALE_RULES_SQL),
