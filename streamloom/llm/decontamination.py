@@ -8,6 +8,9 @@ are red" matches "Bob has 5 pens, 5 are red" but not "Bob has 5 pens, 7 are red"
 
 A capitalised word that starts a sentence may be a name or not. Texts therefore
 have two templates, one for each reading, and an item is found by either.
+
+Items of one or two words would be found in any text. They count only where they
+fill a whole sentence or line.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 from streamloom.plans.common import table
 
 WINDOW_WORDS = 8
+#: Words of the shortest item that is looked for within sentences.
+LEAST_WORDS = 3
 #: Share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
 #: Benchmark windows that are sent to every task; beyond it both sides are shuffled.
@@ -111,6 +116,15 @@ def _consistent(item: Column, item_template: Column, doc: Column, shift: Column,
                & ((_literal(item_template) > 0) | F.forall(p, lambda x: x["a"] == x["b"])))
 
 
+def _filled_sentences(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """(text_key, item_id, share) of the texts in which an item of fewer than ``LEAST_WORDS`` words fills a sentence or line."""
+    sentences = F.transform(F.split("text", r"[.!?:;\r\n]+"), lambda x: F.lower(_spaced(x)))
+    short = F.filter(sentences, lambda x: (x != "") & (F.size(F.split(x, " ")) < LEAST_WORDS))
+    wanted = items.select("item_id", F.lower(_spaced(F.col("text"))).alias("sentence"))
+    return texts.select("text_key", F.explode(F.array_distinct(short)).alias("sentence")).join(wanted, "sentence").select(
+        "text_key", "item_id", F.lit(1.0).alias("share")).distinct()
+
+
 def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS,
                        least_share: float = LEAST_SHARE) -> DataFrame:
     """(text_key, item_id, share) of the texts that hold at least ``least_share`` of an item's windows.
@@ -118,6 +132,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     ``text_key`` is ``xxhash64(text)``, so copies are reported once. Null texts
     match nothing.
     """
+    short = F.size(plain_words(F.col("text"))) < LEAST_WORDS
+    tiny, benchmark = benchmark.where(short & F.col("item_id").isNotNull() & (_spaced(F.col("text")) != "")), benchmark.where(~short)
     items = benchmark_windows(benchmark, size).cache()
     known = F.broadcast(items) if items.count() <= BROADCAST_WINDOWS else items
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
@@ -135,10 +151,11 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
                    F.col("item"), F.col("item_template"), doc, F.col("shift"), F.array_min("places"),
                    F.least(F.array_max("places") + size - 1, F.size("item")))))
                .select("text_key", "item_id", "opening_names", "windows", F.explode("places").alias("place")))
-    return (aligned.groupBy("text_key", "item_id", "opening_names", "windows").agg(F.size(F.collect_set("place")).alias("held"))
-            .select("text_key", "item_id", (F.col("held") / F.col("windows")).alias("share"))
-            .where(F.col("share") >= least_share)
-            .groupBy("text_key", "item_id").agg(F.max("share").alias("share")))
+    found = (aligned.groupBy("text_key", "item_id", "opening_names", "windows").agg(F.size(F.collect_set("place")).alias("held"))
+             .select("text_key", "item_id", (F.col("held") / F.col("windows")).alias("share"))
+             .where(F.col("share") >= least_share)
+             .groupBy("text_key", "item_id").agg(F.max("share").alias("share")))
+    return found if tiny.isEmpty() else found.unionByName(_filled_sentences(texts, tiny))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

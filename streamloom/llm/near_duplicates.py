@@ -18,7 +18,7 @@ documents share them, and reports links that connect its members, not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -155,17 +155,17 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
-                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs(doc_id, text)`` as (doc_id, fp, component_id).
+def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
+                          carry: Sequence[str] = ()) -> DataFrame:
+    """``docs(doc_id, text)`` as (doc_id, fp, component, component_id) and the columns ``carry`` of ``docs``.
 
-    ``component_id`` is the smallest doc_id of the group, the document itself
-    included. Texts without words share fingerprint 0 and are linked like any
+    ``component`` is a fingerprint that names the group, ``component_id`` the smallest
+    doc_id of the group, the document itself included. Texts without words share fingerprint 0 and are linked like any
     other. Rows without a doc_id belong to their group but never name it; a group
     of only such rows has a null component_id. Repeated rows stay repeated.
     """
     session.work_root(docs.sparkSession)
-    prints = docs.select("doc_id", with_fingerprint(docs, words=words).alias("fp")).checkpoint()
+    prints = docs.select("doc_id", *carry, with_fingerprint(docs, words=words).alias("fp")).checkpoint()
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
     links = fingerprint_links(nodes.select("fp"), max_distance).checkpoint()
     edges = links.select(F.col("a").alias("fp"), F.col("b").alias("link")).union(
@@ -173,19 +173,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     grouped = bipartite_components(edges, "fp", "link")
     named = nodes.join(grouped, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(named.join(smallest, "component").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id")
+    return prints.join(named.join(smallest, "component").select("fp", "component", "component_id"), "fp").select(
+        "doc_id", "fp", "component", "component_id", *carry)
 
 
 def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents without near duplicates: of each group the smallest doc_id stays.
 
-    Rows that repeat a doc_id count as one document. Rows without a doc_id can't
-    be told apart and stay.
+    Of rows that share a doc_id, those with the same or nearly the same text count as
+    one document, others as different ones. Rows without a doc_id can't be told apart and stay.
     """
-    found = near_duplicate_groups(docs.select("doc_id", "text"), words, max_distance)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    found = near_duplicate_groups(keyed.select("doc_id", "text", "_key"), words, max_distance, ["_key"])
+    first = found.where("doc_id = component_id").groupBy("doc_id", "component").agg(F.min("_key").alias("_key"))
+    named = keyed.join(first, ["doc_id", "_key"], "left_semi").dropDuplicates(["doc_id", "_key"])
     return named.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -216,21 +216,26 @@ def without_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame
 
 
 def document_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, what is left of its bytes without strings that occur elsewhere too."""
-    @F.pandas_udf("string")
-    def digest(texts: pd.Series, removed: pd.Series) -> pd.Series:
-        def rest(text, spans):
-            data, at, kept = text.encode("utf-8"), 0, hashlib.sha256()
+    """For every document, what is left of its bytes without strings that occur elsewhere too.
+
+    ``kept_text`` is what is left as text; characters that lost some of their bytes are replaced by U+FFFD.
+    """
+    @F.pandas_udf("kept_sha256 string, kept_text string")
+    def rest(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+        kept = []
+        for text, spans in zip(texts, removed, strict=True):
+            data, at, parts = text.encode("utf-8"), 0, []
             for s in spans:
-                kept.update(data[at:s["start"]])
+                parts.append(data[at:s["start"]])
                 at = s["end"]
-            kept.update(data[at:])
-            return kept.hexdigest()
-        return pd.Series([rest(t, r) for t, r in zip(texts, removed, strict=True)], dtype=object)
+            left = b"".join([*parts, data[at:]])
+            kept.append((hashlib.sha256(left).hexdigest(), left.decode("utf-8", "replace")))
+        return pd.DataFrame(kept, columns=["kept_sha256", "kept_text"])
 
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     cut = without_repeated_strings(docs)
     return cut.select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"), digest("text", "removed").alias("kept_sha256"))
+        F.size("removed").cast("long").alias("n_spans"), rest("text", "removed").alias("rest")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "rest.*")

@@ -4,7 +4,8 @@ Some strings give a secret away by themselves: an assignment to ``password``, an
 access key id, a long run of hexadecimal digits. Others are ordinary alone: a
 login name, a mixed token, a host. Such weak parts are reported only where a
 complementary part stands within the same scope, a paragraph: a secret beside an
-identifier or an endpoint, and the other way round.
+identifier or an endpoint, and the other way round. The path of a link is never a
+secret; within an address only the login and telling parameters can be.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ IDENTIFIER = re.compile(r"""\b(?:user(?:name|_?id)?|login|account|client_?id)["'
                         re.IGNORECASE | re.ASCII)
 ENDPOINT = re.compile(r"\b((?:https?|ftp|ssh|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+)",
                       re.IGNORECASE | re.ASCII)
+#: Where an address can hold a credential: before the host, or in a parameter with a telling name.
+IN_ADDRESS = re.compile(r"://([^/?#\s]*)@|[?&;][\w.-]*(?:key|token|secret|pass|pwd|auth|sig|cred)[\w.-]*=([^&#\s]+)",
+                        re.IGNORECASE | re.ASCII)
 CREDENTIAL_LENGTH = 20
 STRONG_KINDS = ["assign", "access", "hex"]
 KINDS = [*STRONG_KINDS, "identifier", "credential", "endpoint"]
@@ -85,7 +89,16 @@ def weak_spans(text: str) -> list[Span]:
     if ":" in text or "=" in text:
         found += [Span(*m.span(1), "identifier") for m in IDENTIFIER.finditer(text)]
     if "://" in text:
-        found += [Span(*m.span(1), "endpoint") for m in ENDPOINT.finditer(text)]
+        addresses = [m.span(1) for m in ENDPOINT.finditer(text)]
+        telling = [m.span(m.lastindex) for address in addresses for m in IN_ADDRESS.finditer(text, *address)]
+
+        def within(spans: list[tuple[int, int]], part: Span) -> bool:
+            """Whether the last span that starts before the part's end reaches into it."""
+            k = bisect_left(spans, (part.end,))
+            return k > 0 and spans[k - 1][1] > part.start
+
+        found = [s for s in found if s.kind != "credential" or not within(addresses, s) or within(telling, s)]
+        found += [Span(*address, "endpoint") for address in addresses]
     return found
 
 
