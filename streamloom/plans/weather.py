@@ -199,7 +199,12 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed document: rejoining the six tables gives the same values (see
     ``weather_view``), so the reports skip the five joins.
     """
-    d = well_formed(decode_weather(weather_messages(spark, data_dir)))
+    return decoded_observations(decode_weather(weather_messages(spark, data_dir)))
+
+
+def decoded_observations(decoded: DataFrame) -> DataFrame:
+    """The flat rows of ``observations`` for messages that are decoded already."""
+    d = well_formed(decoded)
     parts = {p.table: p for p in weather_parts()}
     cols = {}
     for table, names in (("location", ("name", "country", "localtime", "localtime_epoch")),
@@ -299,12 +304,18 @@ def dedupe_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame
     return d.select(F.col("name").alias("city"), "localtime_epoch", "msg_id", "copies", "temperature", "humidity")
 
 
+CITY_DAY_MEASURES = {"temperature": ["avg", "min", "max"], "humidity": ["avg"], "pm2_5": ["max"]}
+
+
 def weather_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation count and temperature, humidity and pm2.5 statistics per city and local day."""
     from streamloom.operators.views import summarize
     o = observations(spark, data_dir).where("name IS NOT NULL AND localtime IS NOT NULL")
-    s = summarize(o, ["name"], {"temperature": ["avg", "min", "max"], "humidity": ["avg"], "pm2_5": ["max"]},
-                  time_col="localtime", grain="day", bucket_name="day")
+    return city_day_columns(summarize(o, ["name"], CITY_DAY_MEASURES, time_col="localtime", grain="day", bucket_name="day"))
+
+
+def city_day_columns(s: DataFrame) -> DataFrame:
+    """The daily summary under the names of its report."""
     return s.select("name", "day", F.col("rows").alias("observations"), F.col("avg_temperature").alias("avg_temp"),
                     F.col("min_temperature").alias("min_temp"), F.col("max_temperature").alias("max_temp"),
                     F.col("avg_humidity"), F.col("max_pm2_5"))

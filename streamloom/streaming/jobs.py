@@ -68,10 +68,12 @@ def flat_handler(job: str, sink) -> Callable[[DataFrame, int], None]:
     return handle
 
 
-def weather_handler(sink, aside: ParquetTables | None = None) -> Callable[[DataFrame, int], None]:
+def weather_handler(sink, aside: ParquetTables | None = None,
+                    summaries: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> Callable[[DataFrame, int], None]:
     """Handler of the weather job: six linked tables per batch, parents first,
     the bridge last; malformed messages to rejects. With ``aside``, a table that
-    refuses its rows does not stop the batch: they are kept there."""
+    refuses its rows does not stop the batch: they are kept there. ``summaries`` names
+    further tables, each made from the decoded batch and written with the others."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_weather(batch).persist()
@@ -80,7 +82,9 @@ def weather_handler(sink, aside: ParquetTables | None = None) -> Callable[[DataF
             if n > 0:
                 # Rejects have no links, so they are written with the first level of tables.
                 tables = {**split_weather(decoded), REJECTS: rejects_of_decoded(decoded)}
-                multi_table_write(tables, {**WEATHER_SPECS, REJECTS: REJECTS_SPEC}, sink, batch_id, aside)
+                further = {name: summary(decoded) for name, summary in (summaries or {}).items()}
+                specs = {**WEATHER_SPECS, REJECTS: REJECTS_SPEC, **{name: TableSpec(name, ()) for name in further}}
+                multi_table_write({**tables, **further}, specs, sink, batch_id, aside)
             # The audit record is written last: it marks the batch as complete.
             sink.write(audit, AUDIT_TABLE, batch_id)
         finally:

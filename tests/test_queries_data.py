@@ -15,7 +15,8 @@ import pandas as pd
 import pytest
 
 from streamloom.plans import (
-    archive, fetches, files, polling, retail, retail_sql, streams_sql, timelines, timelines_sql, upkeep, weather, weather_sql,
+    archive, fetches, files, polling, retail, retail_sql, running_totals, streams_sql, timelines, timelines_sql, uniqueness,
+    upkeep, weather, weather_sql,
 )
 
 
@@ -54,6 +55,8 @@ def _norm(rows):
     (fetches.fetch_success_rate_by_city_day, fetches.FETCH_SUCCESS_RATE_BY_CITY_DAY_SQL),
     (weather.duplicate_weather_documents, weather.DUPLICATE_WEATHER_DOCUMENTS_SQL),
     (weather.weather_by_city_day, weather.WEATHER_BY_CITY_DAY_SQL),
+    (running_totals.weather_by_city_day_running, weather.WEATHER_BY_CITY_DAY_SQL),
+    (uniqueness.customers_in_two_deliveries, uniqueness.CUSTOMERS_IN_TWO_DELIVERIES_SQL),
     (weather.late_weather_messages, weather.LATE_WEATHER_MESSAGES_SQL),
     (weather.dedupe_weather_observations, weather.DEDUPE_WEATHER_OBSERVATIONS_SQL),
     (weather.city_latest_observation, weather.CITY_LATEST_OBSERVATION_SQL),
