@@ -408,26 +408,19 @@ def late_parents(sales_rows: DataFrame, product_rows: DataFrame, customer_rows:
 
 
 def parked_load(spark: SparkSession, data_dir: str, max_per_trigger: int | None = None):
-    """Load sales, products and customers as one stream, in any order, holding each sale in ``parked`` until both its parents have arrived.
-    Returns the tables: ``sales`` (with ``parked_at``/``loaded_at`` batch ids),
-    ``parked`` (one snapshot per batch), ``product_keys``, ``customer_keys``."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
+    """Load sales, products and customers as one stream, in any order; each sale waits until both its parents have arrived.
+    Returns the tables: ``sales`` (with ``parked_at``/``loaded_at`` batch ids), ``product_keys``,
+    ``customer_keys`` and the sales that ``still_parked`` finds."""
     from streamloom import session
     from streamloom.plans.common import table_path
-    from streamloom.sinks.tables import ParquetTables
+    from streamloom.sinks.committed import CommittedTables
     from streamloom.sources.topics import BROKER_SCHEMA, concat_sources, topic_source
-    from streamloom.streaming.jobs import parking_handler
+    from streamloom.streaming.parking import parking_handler, setup_parking
     from streamloom.streaming.runner import run_available
     session.prepare(spark)
     root = session.run_dir(spark, "parked_load")
-    tables = ParquetTables(root + "/tables")
-    empty = spark.createDataFrame([], BROKER_SCHEMA)
-    parked_schema = sale_rows(empty).withColumn("parked_at", F.lit(0).cast("bigint")).schema
-    tables.create(spark, "parked", parked_schema)
-    tables.setup(spark, {"sales": StructType(parked_schema.fields + [StructField("loaded_at", LongType())]),
-                         "product_keys": "product_id string, broker_ts timestamp",
-                         "customer_keys": "customer_id string, broker_ts timestamp"})
+    tables = CommittedTables(root + "/tables")
+    setup_parking(spark, tables, sale_rows(spark.createDataFrame([], BROKER_SCHEMA)).schema)
     stream = concat_sources(*[
         topic_source(spark, table_path(data_dir, f"{record}_topic"), max_per_trigger=max_per_trigger)
         .withColumn("record", F.lit(record)) for record in ("sale", "product", "customer")])
@@ -435,13 +428,6 @@ def parked_load(spark: SparkSession, data_dir: str, max_per_trigger: int | None
     return tables
 
 
-def still_parked(spark: SparkSession, tables) -> DataFrame:
-    """Sales held in the last ``parked`` snapshot (earlier snapshots are history)."""
-    snaps = spark.read.parquet(tables.path("parked"))
-    last = snaps.agg(F.max("write_batch")).first()[0]
-    return snaps.where(F.col("write_batch") == last).drop("write_batch")
-
-
 def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that arrived before their product or customer record, and how long
     they waited.
@@ -451,6 +437,7 @@ def late_parent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived. The waits are computed from what that load stored: every sale it
     saw and the broker times of the parent records it saw.
     """
+    from streamloom.streaming.parking import still_parked
     tables = parked_load(spark, data_dir)
     seen = tables.read(spark, "sales").drop("loaded_at").unionByName(still_parked(spark, tables))
     return late_parents(seen, tables.read(spark, "product_keys"), tables.read(spark, "customer_keys"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -187,10 +187,10 @@ class CommittedTables:
             *((version, WRITTEN, t, batch_id, folder, version, None) for t, folder in folders.items()),
             *((version, DELETED, t, None, gone, None, key) for t in tables)])
 
-    def merge(self, spark: SparkSession, order: Mapping[str, str] | None = None) -> None:
+    def merge(self, spark: SparkSession, order: Mapping[str, Sequence[str]] | None = None) -> None:
         """Rewrite what was written since the last merge in fewer files, and merged files that hold deleted rows without them.
 
-        ``order`` names, for some tables, the column by which their merged rows are sorted across the files.
+        ``order`` names, for some tables, the columns by which their merged rows are sorted across the files.
         """
         now, commits = self.snapshot(spark), []
         self._next_version(spark)
@@ -209,7 +209,7 @@ class CommittedTables:
                     folders |= {f for f in merged if f.rsplit("/", 1)[1] in {r["_name"] for r in held}}
             if folders:
                 rows, by = now.read(table, True, folders), (order or {}).get(table)
-                rows = rows.repartitionByRange(by).sortWithinPartitions(by) if by else rows.hint("rebalance")
+                rows = rows.repartitionByRange(*by).sortWithinPartitions(*by) if by else rows.hint("rebalance")
                 folder = self.stage(rows, table, None)
                 commits += [(now.version, MERGED, table, b, folder, now.version, None)
                             for b, r in batches.items() if r["folder"] in folders]

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from streamloom.sinks.committed import CommittedTables, Snapshot
 from streamloom.sinks.tables import BATCH_COL
@@ -44,6 +45,8 @@ class KeyIndex:
 
     name: str
     blocks: int = 4096
+    #: Further columns of the rows, stored with their keys.
+    carried: tuple[str, ...] = ()
 
     @property
     def keys(self) -> str:
@@ -53,8 +56,12 @@ class KeyIndex:
     def filters(self) -> str:
         return f"{self.name}_filters"
 
-    def schemas(self) -> dict[str, str]:
-        return {self.keys: "msg_id string, key string, block int", self.filters: "block int, bits binary"}
+    def schemas(self, **carried: DataType | str) -> dict[str, StructType | str]:
+        """The tables of the index, given the types of the columns it carries."""
+        keys = StructType().add("msg_id", "string").add("key", "string")
+        for name in self.carried:
+            keys.add(name, carried[name])
+        return {self.keys: keys.add("block", "integer"), self.filters: "block int, bits binary"}
 
     def _block(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.blocks)).cast("int").alias("block")
@@ -65,11 +72,12 @@ class KeyIndex:
         Commit it together with the rows. As keys have the ``msg_id`` of their row,
         deleting by ``msg_id`` from ``keys`` too frees them.
         """
-        keys = rows.where(F.col(column).isNotNull()).select("msg_id", F.col(column).cast("string").alias("key")).select(
-            "*", self._block("key"))
+        keys = rows.where(F.col(column).isNotNull()).select(
+            "msg_id", F.col(column).cast("string").alias("key"), *self.carried).select("*", self._block("key"))
         filters = keys.select("block", F.explode(_places("key")).alias("place")).groupBy("block").agg(
             F.bitmap_construct_agg("place").alias("bits"))
-        return {self.keys: keys.repartitionByRange("block").sortWithinPartitions("block"), self.filters: filters}
+        # a key that very many rows share is split by their ids
+        return {self.keys: keys.repartitionByRange("block", "msg_id").sortWithinPartitions("block"), self.filters: filters}
 
     def maybe_stored(self, now: Snapshot, keys: DataFrame, before: int) -> DataFrame:
         """Those of ``keys(key)`` that the filters of batches before one can't rule out, with their blocks."""
@@ -80,11 +88,11 @@ class KeyIndex:
         return asked.join(filters, (F.col("block") == F.col("_block")) & found, "left_semi")
 
     def candidates(self, now: Snapshot, keys: DataFrame, before: int) -> DataFrame:
-        """Stored keys (column ``key``) among which each of ``keys`` is, if a batch before ``before`` stored it."""
+        """Stored keys (column ``key``) among which each of ``keys`` is, if a batch before ``before`` stored it, and what they carry."""
         width = -(-self.blocks // RANGES)
         hit = self.maybe_stored(now, keys, before).select(F.floor(F.col("block") / width).cast("int").alias("r")).distinct()
         return now.read(self.keys, batches=True).where(F.col(BATCH_COL) < before).where(
-            in_ranges("block", sorted(r["r"] for r in hit.collect()), width)).select("key")  # at most RANGES numbers
+            in_ranges("block", sorted(r["r"] for r in hit.collect()), width)).select("key", *self.carried)  # at most RANGES numbers
 
 
 def in_ranges(column: str, ranges: Sequence[int], width: int) -> Column:
@@ -92,6 +100,6 @@ def in_ranges(column: str, ranges: Sequence[int], width: int) -> Column:
     return reduce(Column.__or__, (F.col(column).between(r * width, (r + 1) * width - 1) for r in ranges), F.lit(False))
 
 
-def setup_indexes(tables: CommittedTables, spark: SparkSession, *indexes: KeyIndex) -> None:
+def setup_indexes(tables: CommittedTables, spark: SparkSession, *indexes: KeyIndex, **carried: DataType | str) -> None:
     """Declare the tables of some indexes."""
-    tables.setup(spark, {name: schema for index in indexes for name, schema in index.schemas().items()})
+    tables.setup(spark, {name: schema for index in indexes for name, schema in index.schemas(**carried).items()})

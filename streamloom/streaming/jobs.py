@@ -101,44 +101,3 @@ def table_counts(spark, sink, tables) -> DataFrame:
         part = read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def parking_handler(sink, sale_rows_of, product_rows_of, customer_rows_of):
-    """Handler of the retail load over one stream carrying sales, products and
-    customers, told apart by ``record``: a sale whose product or customer has not been seen yet is held
-    in ``parked`` and loaded into ``sales`` by the first batch after both
-    parents have arrived.
-
-    Parent keys are stored per batch; ``parked`` is a snapshot per batch, so a
-    replayed batch recomputes the same loads and the same snapshot.
-    """
-    from streamloom.sinks.tables import BATCH_COL
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            prods = product_rows_of(batch.where(F.col("record") == "product"))
-            custs = customer_rows_of(batch.where(F.col("record") == "customer"))
-            sink.write(prods.select("product_id", "broker_ts").where("product_id IS NOT NULL"), "product_keys", batch_id)
-            sink.write(custs.select("customer_id", "broker_ts").where("customer_id IS NOT NULL"), "customer_keys",
-                       batch_id)
-            fresh = sale_rows_of(batch.where(F.col("record") == "sale")).withColumn(
-                "parked_at", F.lit(batch_id).cast("bigint"))
-            parked = spark.read.parquet(sink.path("parked"))
-            last = parked.where(F.col(BATCH_COL) < batch_id).agg(F.max(BATCH_COL)).first()[0]
-            waiting = parked.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
-            candidates = waiting.unionByName(fresh)
-
-            def known(table: str, key: str) -> DataFrame:
-                keys = spark.read.parquet(sink.path(table)).where(F.col(BATCH_COL) <= batch_id)
-                return keys.select(key).distinct()
-
-            ready = (candidates.join(known("product_keys", "product_id"), "product_id", "left_semi")
-                               .join(known("customer_keys", "customer_id"), "customer_id", "left_semi"))
-            sink.write(ready.withColumn("loaded_at", F.lit(batch_id).cast("bigint")), "sales", batch_id)
-            sink.write(candidates.join(ready.select("msg_id"), "msg_id", "left_anti"), "parked", batch_id)
-        finally:
-            batch.unpersist()
-
-    return handle

@@ -41,7 +41,7 @@ def test_lookups_find_every_stored_key_and_open_few_ranges(spark, tables):
     found = [r["key"] for r in index.candidates(now, keys(spark, ["k1", "k8999"]), 2).collect()]
     assert {"k1", "k8999"} <= set(found) and len(found) < 9000 / 64 * 4
     assert index.candidates(now, keys(spark, []), 2).isEmpty()
-    tables.merge(spark, {index.keys: "block"})
+    tables.merge(spark, {index.keys: ["block", "msg_id"]})
     merged = [r["key"] for r in index.candidates(tables.snapshot(spark), keys(spark, ["k1", "k8999"]), 2).collect()]
     assert sorted(merged) == sorted(found)
 

@@ -207,9 +207,10 @@ def test_repaired_messages_load_once(spark):
 
 def test_parked_sales_load_once_their_parents_arrive(spark, small_dir):
     from streamloom.plans import retail
+    from streamloom.streaming.parking import still_parked
     tables = retail.parked_load(spark, small_dir, max_per_trigger=1)
     loaded = tables.read(spark, "sales").collect()
-    parked = retail.still_parked(spark, tables).collect()
+    parked = still_parked(spark, tables).collect()
     # every sale is either loaded exactly once or still waiting; product 3 never arrives
     assert len(loaded) + len(parked) == 30 and len({r.msg_id for r in loaded}) == len(loaded)
     assert {r.product_id for r in parked} == {"3"}
