@@ -150,17 +150,18 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def train_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on ``docs(text, lang)``; rows without a language or without letters teach nothing.
 
-    The fit uses about ``sample_rows`` rows, drawn by a hash of the text, so reruns
-    agree. Without any labelled row every prediction is ``und``.
+    The fit uses about ``sample_rows`` different texts, drawn by their hash, so reruns
+    agree and copies of a text count once, however many there are. Without any labelled row every prediction is ``und``.
     """
     known = docs.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'").select("text", "lang")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: max(r["n"], 1) for r in known.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageModel({}, np.zeros((BUCKETS + 1, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, sample_rows / len(sizes) / n))])
     drawn = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
-    sample = known.where(drawn).mapInArrow(_feature_rows, "lang string, row binary").toPandas()
+    sample = known.where(drawn).distinct().mapInArrow(_feature_rows, "lang string, row binary").toPandas()
     sample = sample.sort_values(["lang", "row"], ignore_index=True)
     rows = np.zeros((len(sample), BUCKETS), dtype=np.float32)
     for k, row in enumerate(sample.pop("row")):
