@@ -28,7 +28,7 @@ from streamloom.sinks.tables import BATCH_COL, ParquetTables, kept_rows, load_ke
 from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, topic_source
 from streamloom.streaming import jobs
 from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available
-from streamloom.streaming.state import SnapshotState, merge_summaries, summarize_segment
+from streamloom.streaming.state import MergedState, summarize_segment
 
 log = logging.getLogger("streamloom.plans.streams")
 
@@ -375,7 +375,7 @@ def _merge_state(spark: SparkSession, data_dir: str, job: str, rows_of, key: str
     from streamloom.plans.retail import VERSION_ORDER
     run = Run(spark, job, data_dir, tables=False)
     empty = rows_of(spark.createDataFrame([], BROKER_SCHEMA)).where(F.col(key).isNotNull())
-    state = SnapshotState(run.tables, "state", key)
+    state = MergedState(run.tables, "state", key)
     run.tables.create(spark, "state", summarize_segment(empty, key, VERSION_ORDER, values).schema)
     narrow = [key, *VERSION_ORDER, *([track] if track else [])]
     run.tables.setup(spark, {"tracked": empty.select(*narrow).schema})
@@ -384,8 +384,7 @@ def _merge_state(spark: SparkSession, data_dir: str, job: str, rows_of, key: str
         rows = rows_of(batch).where(F.col(key).isNotNull())
         if track:
             run.tables.write(rows.select(*narrow), "tracked", batch_id)
-        seg = summarize_segment(rows, key, VERSION_ORDER, values)
-        state.write(merge_summaries(state.before(spark, batch_id), seg, key), batch_id)
+        state.add(summarize_segment(rows, key, VERSION_ORDER, values), batch_id)
 
     run_available(topic_source(spark, run.topic, max_per_trigger=files_per_batch), handle, run.checkpoint)
     current = state.current(spark)

@@ -245,3 +245,29 @@ def test_closed_plus_open_windows_cover_everything_once(spark):
         exp[h][1] += i % 7
     got = {(ws.replace(tzinfo=None) if ws.tzinfo else ws): (n, s) for ws, n, s in closed | pending}
     assert got == {k: tuple(v) for k, v in exp.items()}
+
+
+def test_stored_spans_hold_every_batch_once():
+    from streamloom.streaming.state import spans
+    held = {}
+    for batch in range(70):
+        held[batch] = [batch, *(b for part in spans(batch, (batch + 1) & batch) for b in held[part])]
+        stored = spans(batch + 1)
+        assert sorted(b for part in stored for b in held[part]) == list(range(batch + 1))
+        assert len(stored) <= 7
+
+
+def test_replayed_batches_leave_the_merged_state_as_it_was(spark, tmp_path):
+    from streamloom.sinks.tables import ParquetTables
+    from streamloom.streaming.state import MergedState, summarize_segment
+    tables = ParquetTables(str(tmp_path))
+    state = MergedState(tables, "state", "k")
+
+    def summary(batch):
+        rows = [(f"k{batch % 2}", dt.datetime(2026, 3, 1 + batch), batch), ("all", dt.datetime(2026, 3, 20 - batch), batch)]
+        return summarize_segment(spark.createDataFrame(rows, "k string, broker_ts timestamp, v int"), "k", ["broker_ts"], ["v"])
+
+    for batch in (0, 1, 2, 3, 3, 4, 4):
+        state.add(summary(batch), batch)
+    got = {r.k: (r.latest.v, r.versions) for r in state.current(spark).collect()}
+    assert got == {"k0": (4, 3), "k1": (3, 2), "all": (0, 5)}
