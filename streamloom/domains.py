@@ -138,8 +138,6 @@ SALES = TableSpec(
 
 KAFKA_MESSAGES = TableSpec("kafka_messages", (Col("id", "string"), Col("value", "string")))
 
-RETAIL_SPECS = {"customers": CUSTOMERS, "products": PRODUCTS, "sales": SALES}
-
 REQUEST = TableSpec(
     "request",
     (Col("request_id", "string", True, 50), Col("type", "string", False, 50),

@@ -25,7 +25,7 @@ from streamloom.plans.retail import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, SALE_COLU
 from streamloom.plans.weather import decode_weather, split_weather
 from streamloom.sinks.committed import CommittedTables
 from streamloom.sinks.tables import BATCH_COL, ParquetTables, kept_rows, load_kept, multi_table_write
-from streamloom.sources.topics import BROKER_SCHEMA, stage_topic, topic_source
+from streamloom.sources.topics import BROKER_SCHEMA, read_topic, stage_topic, topic_source
 from streamloom.streaming import jobs
 from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE, run_available
 from streamloom.streaming.state import MergedState, summarize_segment
@@ -539,17 +539,25 @@ def stream_sales_with_late_products(spark: SparkSession, data_dir: str, spread:
 
 
 def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming removal of resent weather payloads, state bounded by a broker-time watermark."""
+    """Streaming removal of resent weather payloads, state bounded by a broker-time watermark.
+
+    The stream finds where each payload stands first; the payloads themselves are
+    fetched from the topic by these positions.
+    """
     from streamloom.functions.json import envelope_decode
-    from streamloom.streaming.aggregations import earliest_per_payload, update_writer
+    from streamloom.streaming.aggregations import earliest_copies, update_writer
     run = Run(spark, "weather", data_dir, tables=False)
-    m = topic_source(spark, run.topic).where("value IS NOT NULL AND length(value) > 0")
-    env = envelope_decode(m).withColumn("value_hash", F.sha2(F.col("value").cast("binary"), 256))
-    best = earliest_per_payload(env.select("value_hash", "msg_id", "broker_ts", "partition", "offset", "value"),
-                                WATERMARK_DELAY)
-    writer = (best.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "dedup"))
-                  .option("checkpointLocation", run.checkpoint).trigger(availableNow=True))
+    at = ["broker_ts", "partition", "offset"]
+
+    def hashed(messages: DataFrame) -> DataFrame:
+        return envelope_decode(messages.where("value IS NOT NULL AND length(value) > 0")).withColumn(
+            "value_hash", F.unhex(F.sha2(F.col("value").cast("binary"), 256)))
+
+    first = earliest_copies(hashed(topic_source(spark, run.topic)).select("value_hash", *at), WATERMARK_DELAY)
+    writer = (first.writeStream.outputMode("update").foreachBatch(update_writer(run.tables, "dedup"))
+                   .option("checkpointLocation", run.checkpoint).trigger(availableNow=True))
     _drain(writer.start())
-    raw = spark.read.parquet(run.tables.path("dedup"))
-    first = F.min_by(F.struct("msg_id", "broker_ts", "value"), F.struct("broker_ts", "partition", "offset"))
-    return raw.groupBy("value_hash").agg(first.alias("_f")).select("_f.msg_id", "_f.broker_ts", "_f.value")
+    kept = spark.read.parquet(run.tables.path("dedup")).groupBy("value_hash").agg(F.min("position").alias("position"))
+    # a message stored twice is still one message
+    return (hashed(read_topic(spark, run.topic)).join(kept.select("value_hash", "position.*"), ["value_hash", *at])
+            .dropDuplicates(["value_hash", *at]).select("msg_id", "broker_ts", "value"))

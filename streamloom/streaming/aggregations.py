@@ -7,27 +7,20 @@ in the state of the last committed batch; ``open_state`` reads them from the
 checkpoint with Spark's state data source, so a report over a drained stream
 is the closed windows plus the open ones, each exactly once.
 
-Custom state (``applyInPandasWithState``) runs in update mode: each
-micro-batch emits the keys it changed, and the sink keeps, per key, the row of
-the latest batch (``merge_updates``).
-
 Deduplication keeps, per payload, the earliest message by broker time, then
-partition, then offset, whatever order the partitions are read in. Its state
-is one small record per payload and is dropped once the watermark on broker
-time passes the payload's first time plus the delay.
+partition, then offset, whatever order the partitions are read in. It runs in
+update mode, and its state holds positions, not payloads.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from streamloom.sinks.tables import BATCH_COL, ParquetTables
+from streamloom.sinks.tables import ParquetTables
 
 
 def windowed_counts(events: DataFrame, keys: Sequence[str], time_col: str, duration: str, delay: str,
@@ -88,57 +81,12 @@ def update_writer(tables: ParquetTables, table: str):
     return handle
 
 
-def merge_updates(spark: SparkSession, tables: ParquetTables, table: str, keys: Sequence[str]) -> DataFrame:
-    """The final result of an update-mode stream: per key, the row of the latest batch."""
-    raw = spark.read.parquet(tables.path(table))
-    values = [c for c in raw.columns if c not in keys and c != BATCH_COL]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_r")
-    return raw.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{v}").alias(v) for v in values])
-
-
-EARLIEST_SCHEMA = "value_hash string, msg_id string, broker_ts timestamp, partition int, offset bigint, value string"
-EARLIEST_STATE = "broker_ts timestamp, partition int, offset bigint"
-
-
-def earliest_per_payload(messages: DataFrame, delay: str) -> DataFrame:
-    """Per distinct payload, emit a message each time an earlier copy (by broker
-    time, partition, offset) than any seen before arrives.
+def earliest_copies(messages: DataFrame, delay: str) -> DataFrame:
+    """Where each payload stands first on each day of broker time, emitted anew when an earlier copy arrives.
 
-    ``messages`` has ``value_hash``, ``msg_id``, ``broker_ts``, ``partition``,
-    ``offset`` and ``value``. The state per payload is the position of its best
-    copy; it times out when the watermark passes that time plus ``delay``.
+    ``messages`` has ``value_hash``, ``broker_ts``, ``partition`` and ``offset``. The state
+    holds one position for each payload and day, until the watermark passes that day.
     """
-    delay_ms = _duration_ms(delay)
-
-    def best_copy(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        if state.exists:
-            ts, part, off = state.get
-            best = (pd.Timestamp(ts).value, int(part), int(off), ts)
-        emitted = None
-        for pdf in batches:
-            pdf = pdf.sort_values(["broker_ts", "partition", "offset"], kind="mergesort")
-            first = pdf.iloc[0]
-            cand = (pd.Timestamp(first["broker_ts"]).value, int(first["partition"]), int(first["offset"]),
-                    pd.Timestamp(first["broker_ts"]).to_pydatetime())
-            if best is None or cand[:3] < best[:3]:
-                best = cand
-                emitted = first
-        if emitted is not None:
-            state.update((best[3], best[1], best[2]))
-            yield pd.DataFrame([emitted])[["value_hash", "msg_id", "broker_ts", "partition", "offset", "value"]]
-        if best is not None:
-            state.setTimeoutTimestamp(best[0] // 1_000_000 + delay_ms)
-
-    return (messages.withWatermark("broker_ts", delay).groupBy("value_hash")
-                    .applyInPandasWithState(best_copy, EARLIEST_SCHEMA, EARLIEST_STATE, "update",
-                                            GroupStateTimeout.EventTimeTimeout))
-
-
-def _duration_ms(text: str) -> int:
-    number, unit = text.split()
-    scale = {"second": 1000, "minute": 60000, "hour": 3600000, "day": 86400000}[unit.rstrip("s")]
-    return int(float(number) * scale)
+    position = F.struct("broker_ts", "partition", "offset")
+    return (messages.withWatermark("broker_ts", delay).groupBy("value_hash", F.window("broker_ts", "1 day"))
+                    .agg(F.min(position).alias("position")).select("value_hash", "position"))
