@@ -27,6 +27,8 @@ from streamloom import session
 from streamloom.plans.common import table
 
 LEAST_WORDS = 8
+#: Units that a task hands on together.
+UNITS_AT_ONCE = 100_000
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+(?![\s]|$)[^\n.!?]*)*[.!?]*[^\S\n]*\n?")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -97,17 +99,33 @@ def text_units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int,
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "start", "end", "digest"]
+    """The units of each text by offset, with 96 bits of their digest in two columns.
+
+    ``again`` marks those that stand earlier in the same text too.
+    """
+    names = ["doc_id", "text_key", "start", "end", "high", "low", "again"]
+
+    def rows(batch: pa.RecordBatch, found: list[tuple[int, int, int, bytes, bool]]) -> pa.RecordBatch:
+        row, start, end, digest, again = zip(*found, strict=True)
+        halves = np.frombuffer(b"".join(digest), np.int64).reshape(-1, 2)
+        row = pa.array(row, pa.int64())
+        return pa.RecordBatch.from_arrays([
+            batch.column(0).take(row), batch.column(1).take(row), pa.array(start, pa.int32()), pa.array(end, pa.int32()),
+            pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].astype(np.int32)), pa.array(again)], names=names)
+
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        found: list[tuple] = []
-        for doc_id, text in zip(ids, texts, strict=True):
-            found += [(doc_id, start, end, xxhash.xxh128_digest(unit.encode("utf-8", "surrogatepass")))
-                      for start, end, unit in text_units(text, least_words)]
-        for k in range(0, len(found), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*found[k:k + 100_000], strict=True), (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
-                names=names)
+        found: list[tuple[int, int, int, bytes, bool]] = []
+        for row, text in enumerate(batch.column(2)):
+            seen: set[bytes] = set()
+            for start, end, unit in sorted(text_units(text.as_py(), least_words)):
+                digest = xxhash.xxh128_digest(unit.encode("utf-8", "surrogatepass"))
+                found.append((row, start, end, digest, digest in seen))
+                seen.add(digest)
+                if len(found) == UNITS_AT_ONCE:
+                    yield rows(batch, found)
+                    found = []
+        if found:
+            yield rows(batch, found)
 
 
 def joined_spans(spans: Column) -> Column:
@@ -129,19 +147,26 @@ def joined_spans(spans: Column) -> Column:
 
 
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, removed) with the spans that all but the first occurrence of each unit cover, by offset.
+    """(doc_id, text_key, removed) with the spans that all but the first occurrence of each unit cover, by offset.
 
-    Rows without a doc_id have no rank: they neither count as an occurrence nor
-    lose anything. Rows that repeat a doc_id count as one document.
+    ``text_key`` is ``xxhash64(text)``. Rows without a doc_id have no rank: they neither
+    count as an occurrence nor lose anything. Rows that share a doc_id have the same
+    rank and lose nothing to each other, whether or not their texts are equal.
     """
-    session.work_root(docs.sparkSession)
-    found = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _unit_rows(batches, least_words), "doc_id long, start int, end int, digest binary")
+    spark = docs.sparkSession
+    folder = session.run_dir(spark, "units")
+    docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        lambda batches: _unit_rows(batches, least_words),
+        "doc_id long, text_key long, start int, end int, high long, low int, again boolean").write.parquet(folder)
+    found = spark.read.parquet(folder)
     # written once, so that the join below deals out both sides anew and can split a unit found everywhere
-    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where(
-        "n > 1").select("digest", "first").checkpoint()
-    return (found.join(first, "digest").where(F.struct("doc_id", "start") != F.col("first"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    first = found.where("NOT again").groupBy("high", "low").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last").checkpoint()
+    later = found.where("NOT again").join(first, ["high", "low"]).where("doc_id > first")
+    return (later.select("doc_id", "text_key", "start", "end")
+            .unionByName(found.where("again").select("doc_id", "text_key", "start", "end"))
+            .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
             .withColumn("removed", joined_spans(F.col("removed"))))
 
 
@@ -164,8 +189,9 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
             return "".join([*parts, text[at:]])
         return pd.Series([rest(t, r) for t, r in zip(texts, spans, strict=True)], dtype=object)
 
-    found = repeated_units(docs, least_words)
-    both = docs.join(found, "doc_id", "left").withColumn("removed", F.coalesce(
+    found = repeated_units(docs, least_words).withColumnsRenamed({"doc_id": "_id", "text_key": "_text_key"})
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
+    both = docs.join(found, same, "left").withColumn("removed", F.coalesce(
         "removed", F.array().cast("array<struct<start:int,end:int>>")))
     kept = F.when(F.size("removed") > 0, cut("text", "removed")).otherwise(F.col("text"))
     return both.withColumn("text", kept).select(*docs.columns, "removed")
