@@ -13,7 +13,6 @@ import re
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,19 +97,39 @@ class Template:
         return out
 
 
-def formatted(turns: Column, template: Template) -> Column:
-    """Struct (segments, text, violation) for an array of (role, text)."""
-    @F.pandas_udf("segments array<struct<text:string,loss:boolean>>, text string, violation int")
-    def write(conversations: pd.Series) -> pd.DataFrame:
-        rows = []
-        for conversation in conversations:
-            said = [(t["role"] or "", t["text"] or "") for t in conversation]
-            parts = template.segments(said)
-            rows.append(([p._asdict() for p in parts], "".join(p.text for p in parts),
-                         template.violation([role for role, _ in said])))
-        return pd.DataFrame(rows, columns=["segments", "text", "violation"]).astype({"violation": "Int32"})
+def _escaped(text: Column, template: Template) -> Column:
+    """``Template.escape`` for a column."""
+    return F.regexp_replace(text, template._pattern(r"\\*").pattern, r"$0\\")
 
-    return write(turns)
+
+def written_segments(turns: Column, template: Template) -> Column:
+    """``Template.segments`` for an array of (role, text) without nulls: Spark writes the texts, no Python worker holds them."""
+    def segment(text: Column, loss: Column) -> Column:
+        return F.struct(text.alias("text"), loss.alias("loss"))
+
+    def written(turn: Column) -> Column:
+        role = turn["role"]
+        named = F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+        before = F.concat(F.lit(template.other.before), _escaped(named, template), F.lit("\n"))
+        after, loss = F.lit(template.other.after), F.lit(template.other.loss)
+        for name, marks in template.roles.items():
+            before = F.when(role == name, F.lit(marks.before)).otherwise(before)
+            after = F.when(role == name, F.lit(marks.after)).otherwise(after)
+            loss = F.when(role == name, F.lit(marks.loss)).otherwise(loss)
+        return F.array(segment(before, F.lit(False)), segment(_escaped(turn["text"], template), loss), segment(after, F.lit(False)))
+
+    return F.flatten(F.transform(turns, written))
+
+
+def first_violation(turns: Column, template: Template) -> Column:
+    """``Template.violation`` for an array of (role, text) without nulls."""
+    def out_of_turn(turn: Column, k: Column) -> Column:
+        state, allowed = F.when(k == 0, F.lit("")).otherwise(F.get(turns, k - 1)["role"]), F.lit(False)
+        for before, roles in template.follows.items():
+            allowed = allowed | ((state == before) & turn["role"].isin(*roles))
+        return ~allowed
+
+    return (F.nullif(F.array_position(F.transform(turns, out_of_turn), True), F.lit(0)) - 1).cast("int")
 
 
 def format_conversations(rows: DataFrame, template: Template | None = None) -> DataFrame:
@@ -125,4 +144,7 @@ def format_conversations(rows: DataFrame, template: Template | None = None) -> D
         F.coalesce("text", F.lit("")).alias("text"))))
     grouped = rows.groupBy("conv_id").agg(F.transform(turns, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
                                           .alias("turns"))
-    return grouped.select("conv_id", formatted(F.col("turns"), template or Template()).alias("f")).select("conv_id", "f.*")
+    template = template or Template()
+    return grouped.select("conv_id", written_segments(F.col("turns"), template).alias("segments"),
+                          first_violation(F.col("turns"), template).alias("violation")).select(
+        "conv_id", "segments", F.array_join("segments.text", "").alias("text"), "violation")
