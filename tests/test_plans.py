@@ -41,6 +41,11 @@ def test_no_join_is_forced_to_broadcast(spark, sf001):
         assert "broadcast" not in logical.lower()
 
 
+def test_weather_view_sends_no_table_to_the_driver(spark, sf001):
+    # compressed messages look small enough to broadcast, the keys made from them are not
+    assert "Broadcast" not in _plan(weather.weather_view(spark, sf001))
+
+
 def test_sale_file_rejects_scan_lines_once_without_a_shuffle(spark, sf001):
     df = files.sale_file_rejects(spark, sf001)
     text = _formatted(df)
