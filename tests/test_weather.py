@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from streamloom.domains import WEATHER_SPECS
 from streamloom.operators import constraints as C
 from streamloom.operators.views import weather_view
-from streamloom.plans.weather import decode_weather, split_weather, weather_rejects_of
+from streamloom.plans.weather import (
+    decode_weather, rejects_of_decoded, split_weather, weather_rejects_of, without_spent_payloads,
+)
 from tests.conftest import messages
 
 # A made-up weather document in the API's shape.
@@ -70,6 +72,18 @@ def test_every_foreign_key_has_its_parent(spark):
             assert missing.count() == 0, (name, fk)
 
 
+def test_kept_frames_hold_payloads_only_where_they_are_read_again(spark):
+    # made-up requests: a text that looks like JSON, and a list where a text belongs
+    odd = [json.dumps(DOC | {"request": {"type": t, "language": "en", "unit": "m"}}) for t in ("[City]", ["City"], "true", True)]
+    decoded = decode_weather(messages(spark, _docs() + odd))
+    kept = without_spent_payloads(decoded)
+    assert sorted(r[0] for r in kept.where("value IS NOT NULL").select("offset").collect()) == [4, 5, 7, 8, 9, 10]
+    same = lambda a, b: sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    assert same(rejects_of_decoded(kept), rejects_of_decoded(decoded))
+    tables, whole = split_weather(kept), split_weather(decoded)
+    assert all(same(tables[name], whole[name]) for name in whole)
+
+
 def test_rejoin_is_identity(spark):
     tables = split_weather(decode_weather(messages(spark, _docs())))
     view = weather_view(tables)
