@@ -120,7 +120,8 @@ DECLARED_DECIMALS = {"lat": (10, 6), "lon": (10, 6), "moon_illumination": (5, 2)
 
 def judged_weather(decoded: DataFrame) -> DataFrame:
     """One wide row per well-formed message: all fields and keys of the six tables,
-    and for each table ``<table>_reason``, why its row doesn't load.
+    and for each table ``<table>_reason``, why its row doesn't load. ``value`` is the
+    payload if one of them doesn't.
 
     A row refers only to rows of its own message, so orphans are found without a join.
     """
@@ -134,7 +135,8 @@ def judged_weather(decoded: DataFrame) -> DataFrame:
         for parent in {fk.parent for fk in spec.foreign_keys}:
             reason = F.coalesce(reason, F.when(F.col(f"{parent}_reason").isNotNull(), ORPHANED))
         rows = rows.withColumn(f"{name}_reason", reason)
-    return rows
+    refused = F.coalesce(*[F.col(f"{name}_reason") for name in WEATHER_SPECS]).isNotNull()
+    return rows.withColumn("value", F.when(refused, F.col("value")))
 
 
 def declared_weather_tables(judged: DataFrame) -> dict[str, DataFrame]:
