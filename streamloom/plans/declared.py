@@ -25,7 +25,7 @@ from streamloom.plans.streams import WEATHER_TABLES, Run
 from streamloom.plans.weather import decode_weather, weather_parts, well_formed
 from streamloom.sinks.committed import CommittedTables
 from streamloom.sinks.tables import multi_table_write
-from streamloom.sources.topics import BROKER_SCHEMA, topic_source
+from streamloom.sources.topics import BROKER_SCHEMA, in_shares, topic_source
 from streamloom.specs import Rule, TableSpec, length_rules, write_order
 from streamloom.streaming.jobs import table_counts
 from streamloom.streaming.runner import run_available
@@ -167,7 +167,7 @@ def weather_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.setup(spark, {name: rows.schema for name, rows in empty.items()}, reset=True)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = judged_weather(decode_weather(batch)).persist()
+        judged = judged_weather(decode_weather(in_shares(batch))).persist()
         try:
             multi_table_write(declared_weather_tables(judged), {**WEATHER_SPECS, REFUSED: TableSpec(REFUSED, ())},
                               tables, batch_id)

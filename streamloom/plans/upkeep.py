@@ -16,7 +16,7 @@ from streamloom.operators.views import weather_view
 from streamloom.plans.streams import WEATHER_TABLES, InterruptedSink, Run
 from streamloom.plans.weather import decode_weather, split_weather, well_formed, without_spent_payloads
 from streamloom.sinks.committed import CommittedTables
-from streamloom.sources.topics import from_moment, start_offsets
+from streamloom.sources.topics import from_moment, in_shares, start_offsets
 from streamloom.specs import TableSpec
 from streamloom.streaming.runner import AUDIT_TABLE
 
@@ -77,7 +77,7 @@ def reload_from(tables: CommittedTables, messages: DataFrame, moment: datetime)
     well-formed messages were reloaded and kept, and how many stored temperatures there are now.
     """
     spark = messages.sparkSession
-    decoded = without_spent_payloads(decode_weather(from_moment(messages, moment))).persist()
+    decoded = without_spent_payloads(decode_weather(in_shares(from_moment(messages, moment)))).persist()
     try:
         tables.replace(split_weather(decoded), well_formed(decoded).select("msg_id"), RELOAD_BATCH)
     finally:

@@ -13,6 +13,10 @@ from streamloom.operators.views import weather_view
 from streamloom.plans.weather import (
     decode_weather, rejects_of_decoded, split_weather, weather_rejects_of, without_spent_payloads,
 )
+from streamloom.sinks.committed import CommittedTables
+from streamloom.sources import topics
+from streamloom.streaming.jobs import weather_handler
+from streamloom.streaming.runner import AUDIT_SCHEMA, AUDIT_TABLE
 from tests.conftest import messages
 
 # A made-up weather document in the API's shape.
@@ -106,3 +110,15 @@ def test_cascade_from_astro_keeps_parents(spark):
     counts = {n: df.count() for n, df in surviving.items()}
     assert counts == {"request": 4, "location": 4, "current_air_quality": 4, "current_astro": 2, "current": 2,
                       "datas": 2}
+
+
+def test_no_task_holds_a_large_row_group_alone(spark, monkeypatch, tmp_path):
+    stored, tables = str(tmp_path / "topic"), CommittedTables(str(tmp_path / "tables"))
+    messages(spark, [json.dumps(DOC)] * 400 + ["{broken", None]).coalesce(1).write.parquet(stored)  # one file, one row group
+    monkeypatch.setattr(topics, "HELD_BYTES", 50 * len(json.dumps(DOC)))
+    tables.setup(spark, {AUDIT_TABLE: AUDIT_SCHEMA})
+    weather_handler(tables)(topics.read_topic(spark, stored), 0)
+    shares = tables.read(spark, "location").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in shares) == 400
+    assert max(r["count"] for r in shares) <= 50
+    assert tables.read(spark, "rejects").count() == 2
