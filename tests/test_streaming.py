@@ -9,6 +9,7 @@ import json
 import os
 import random
 import tempfile
+import threading
 from collections import defaultdict
 
 import pytest
@@ -104,6 +105,24 @@ def test_stream_equals_batch_and_restart(spark, small_dir):
     assert resumed.count() == 30 and resumed.where("copies != 1").count() == 0
 
 
+def test_shares_of_a_topic_load_side_by_side(spark, small_dir):
+    run = streams.Run(spark, "customers", small_dir).publish(records_per_file=5, shares=2)
+    both, sizes, load = threading.Barrier(2, timeout=120), {}, run.handler()
+
+    def handle(batch, batch_id):
+        if batch_id < 2:  # the first batch of each stream waits for that of the other
+            both.wait()
+        load(batch, batch_id)
+        sizes[batch_id] = batch.count()
+
+    run.handler = lambda sink, aside: handle
+    run.run(files_per_batch=1)
+    assert sum(sizes.values()) == 40 and max(sizes.values()) <= 5
+    assert {r.batch_id: r.rows for r in run.read("audit").collect()} == sizes
+    assert run.read("customers").select("msg_id").distinct().count() == run.read("customers").count() == 39
+    assert [(r.detail, r.payload) for r in run.read("rejects").collect()] == [("invalid_json", "{broken")]
+
+
 def _brute_events():
     events = []
     for i, v in enumerate(_weather_values()):
