@@ -122,3 +122,11 @@ def test_no_task_holds_a_large_row_group_alone(spark, monkeypatch, tmp_path):
     assert sum(r["count"] for r in shares) == 400
     assert max(r["count"] for r in shares) <= 50
     assert tables.read(spark, "rejects").count() == 2
+
+
+def test_payloads_of_a_hundred_megabytes_are_dealt_out(spark):
+    value = F.repeat(F.lit("x"), 1 << 20).cast("binary")
+    large = spark.range(0, 100, 1, 1).select(value.alias("value"), F.lit("t").alias("topic"), F.lit(0).alias("partition"),
+                                             F.col("id").alias("offset"))
+    shares = topics.in_shares(large).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == 100 and max(r["count"] for r in shares) <= 64
