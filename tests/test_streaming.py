@@ -10,7 +10,7 @@ import os
 import random
 import tempfile
 import threading
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,6 +98,21 @@ def test_weather_restart_and_replay(spark, small_dir):
     assert folders == {t: (ok, ok) for t in streams.WEATHER_TABLES}
 
 
+def test_no_task_counts_the_copies_of_all_tables(spark, tmp_path):
+    run = streams.Run(spark, "weather", str(tmp_path))
+    for name in streams.WEATHER_TABLES:
+        run.tables.setup(spark, {name: "msg_id string"})
+        run.tables.write(spark.range(0, 1000, 1, 4).selectExpr("CAST(id AS STRING) AS msg_id"), name, 0)
+    smallest = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(smallest, "1b")  # few rows are dealt out like many
+    try:
+        tasks = Counter(r["task"] for r in streams._copies(run).withColumn("task", F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset(smallest)
+    total = 1000 * len(streams.WEATHER_TABLES)
+    assert tasks.total() == total and max(tasks.values()) < total / 2
+
+
 def test_stream_equals_batch_and_restart(spark, small_dir):
     rows = streams.stream_equals_batch_customers(spark, small_dir).collect()
     assert len(rows) == 39 and all(r.in_stream and r.in_batch and r.same_values for r in rows)
